@@ -303,3 +303,24 @@ def export_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         if export.is_empty():
             export.write(daily(spark, data_dir).select("coin_id", "price_date", "raw_json"))
     return export.read()
+
+
+def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily store as built by the incremental stream over the landing table.
+
+    The stream reads the landed table's files with a checkpoint of its own, so
+    running it again resumes where it stopped and only new files are merged.
+    """
+    from vellum.streaming.ingest import run_ingest
+
+    root = store_root(spark, data_dir, "price_stream")
+    with _BUILD_LOCK:
+        store = run_ingest(
+            spark,
+            data_dir,
+            f"{root}/store",
+            f"{root}/checkpoint",
+            glob=f"{SNAPSHOTS}.parquet",
+            files_per_trigger=1,
+        )
+    return store.daily().select("coin_id", "price_date", "price_usd", "volume_usd", "market_cap_usd")
