@@ -25,7 +25,7 @@ SNAPSHOTS = "coin_snapshots"
 FLAGSHIP = "aurelian-coin"
 _BUILD_LOCK = threading.RLock()
 # Folder layout version of the derived tables; a new layout never reads older folders.
-LAYOUT = "layout2"
+LAYOUT = "layout3"
 
 
 def snapshots_path(data_dir: str) -> str:
@@ -324,3 +324,137 @@ def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             files_per_trigger=1,
         )
     return store.daily().select("coin_id", "price_date", "price_usd", "volume_usd", "market_cap_usd")
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above -------
+
+# The daily store: file-name parsing, valid JSON only, latest landing wins.
+DAILY_STORE_SQL = r"""
+WITH named AS (
+    SELECT path, batch_id, landed_at, content,
+           regexp_replace(regexp_extract(path, '[^/]*$'), '\.json$', '') AS stem
+    FROM coin_snapshots
+), keyed AS (
+    SELECT *,
+           NULLIF(regexp_extract(stem, '^(.*)_([^_]*)$', 1), '') AS coin_id,
+           CAST(try_strptime(regexp_extract(stem, '^(.*)_([^_]*)$', 2), '%d-%m-%Y') AS DATE) AS price_date
+    FROM named
+), ranked AS (
+    SELECT *,
+           row_number() OVER (PARTITION BY coin_id, price_date ORDER BY landed_at DESC, batch_id DESC) AS rn,
+           min(landed_at) OVER (PARTITION BY coin_id, price_date) AS first_landed
+    FROM keyed
+    WHERE json_valid(content) AND coin_id IS NOT NULL AND price_date IS NOT NULL
+), daily AS (
+    SELECT coin_id, price_date,
+           CASE WHEN json_type(content, '$.market_data.current_price.usd') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                THEN TRY_CAST(json_extract_string(content, '$.market_data.current_price.usd') AS DECIMAL(20, 8)) END AS price_usd,
+           CASE WHEN json_type(content, '$.market_data.total_volume.usd') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                THEN TRY_CAST(json_extract_string(content, '$.market_data.total_volume.usd') AS DOUBLE) END AS volume_usd,
+           CASE WHEN json_type(content, '$.market_data.market_cap.usd') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+                THEN TRY_CAST(json_extract_string(content, '$.market_data.market_cap.usd') AS DOUBLE) END AS market_cap_usd,
+           content AS raw_json,
+           first_landed AS created_at,
+           landed_at AS updated_at
+    FROM ranked
+    WHERE rn = 1
+)
+"""
+
+INGEST_PRICE_SNAPSHOTS_SQL = DAILY_STORE_SQL + """
+SELECT coin_id, price_date, price_usd, volume_usd, market_cap_usd, raw_json, created_at, updated_at FROM daily
+"""
+
+STREAM_PRICE_INGEST_SQL = DAILY_STORE_SQL + """
+SELECT coin_id, price_date, price_usd, volume_usd, market_cap_usd FROM daily
+"""
+
+INGEST_PRICE_RANGE_SQL = DAILY_STORE_SQL + """
+SELECT coin_id, price_date, price_usd, volume_usd, market_cap_usd FROM daily
+WHERE price_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+"""
+
+MONTHLY_ROLLUP_SQL = DAILY_STORE_SQL + """
+SELECT coin_id,
+       CAST(year(price_date) AS INTEGER) AS year,
+       CAST(month(price_date) AS INTEGER) AS month,
+       max(price_usd) AS max_price,
+       min(price_usd) AS min_price,
+       CAST(round(CAST(sum(price_usd) AS DECIMAL(38, 8)) / NULLIF(count(price_usd), 0), 8) AS DECIMAL(20, 8)) AS avg_price,
+       CAST(count(price_usd) AS INTEGER) AS num_records
+FROM daily
+GROUP BY ALL
+"""
+
+LATEST_MARKET_CAP_SQL = DAILY_STORE_SQL + """
+SELECT coin_id, max(price_date) AS latest_date, arg_max(market_cap_usd, price_date) AS market_cap_usd
+FROM daily GROUP BY coin_id
+"""
+
+DROP_RECOVERY_SQL = DAILY_STORE_SQL + """
+, priced AS (
+    SELECT coin_id, price_date, price_usd AS p,
+           lag(price_usd, 1) OVER w AS p1, lag(price_usd, 2) OVER w AS p2, lag(price_usd, 3) OVER w AS p3,
+           lead(price_usd, 1) OVER w AS pn
+    FROM daily WHERE price_usd IS NOT NULL
+    WINDOW w AS (PARTITION BY coin_id ORDER BY price_date)
+), events AS (
+    SELECT coin_id, CAST(pn - p AS DOUBLE) / CAST(p AS DOUBLE) * 100 AS rebound
+    FROM priced WHERE p < p1 AND p1 < p2 AND p2 < p3 AND pn > p
+), caps AS (
+    SELECT coin_id, arg_max(market_cap_usd, price_date) AS market_cap_usd FROM daily GROUP BY coin_id
+)
+SELECT e.coin_id, count(*) AS drop_events, round(avg(rebound), 2) AS avg_rebound_pct, c.market_cap_usd
+FROM events e LEFT JOIN caps c USING (coin_id)
+GROUP BY e.coin_id, c.market_cap_usd
+"""
+
+MONTHLY_PRICE_STATS_SQL = DAILY_STORE_SQL + """
+SELECT coin_id, CAST(date_trunc('month', price_date) AS DATE) AS month,
+       avg(CAST(price_usd AS DOUBLE)) AS avg_price, min(price_usd) AS min_price, max(price_usd) AS max_price,
+       count(*) AS days
+FROM daily WHERE price_usd IS NOT NULL
+GROUP BY ALL
+"""
+
+LOAD_RECENT_SERIES_SQL = DAILY_STORE_SQL + """
+SELECT coin_id, price_date, CAST(price_usd AS DOUBLE) AS price, volume_usd AS volume, market_cap_usd AS market_cap
+FROM daily
+WHERE price_date >= (SELECT max(price_date) FROM daily) - INTERVAL 30 DAY
+"""
+
+FLAGSHIP_PRICE_HISTORY_SQL = DAILY_STORE_SQL + """
+, m AS (
+    SELECT year(price_date) AS y, month(price_date) AS mo,
+           CAST(round(CAST(sum(price_usd) AS DECIMAL(38, 8)) / NULLIF(count(price_usd), 0), 8) AS DECIMAL(20, 8)) AS month_avg_price,
+           CAST(count(price_usd) AS INTEGER) AS month_records
+    FROM daily WHERE coin_id = 'aurelian-coin' GROUP BY ALL
+)
+SELECT d.price_date, d.price_usd, m.month_avg_price, m.month_records
+FROM daily d JOIN m ON year(d.price_date) = m.y AND month(d.price_date) = m.mo
+WHERE d.coin_id = 'aurelian-coin' AND d.price_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+ORDER BY d.price_date
+"""
+
+MISSING_SNAPSHOT_DAYS_SQL = r"""
+WITH files AS (
+    SELECT DISTINCT
+           NULLIF(regexp_extract(stem, '^(.*)_([^_]*)$', 1), '') AS coin_id,
+           CAST(try_strptime(regexp_extract(stem, '^(.*)_([^_]*)$', 2), '%d-%m-%Y') AS DATE) AS d
+    FROM (SELECT regexp_replace(regexp_extract(path, '[^/]*$'), '\.json$', '') AS stem FROM coin_snapshots)
+), ok AS (SELECT * FROM files WHERE coin_id IS NOT NULL AND d IS NOT NULL),
+ranges AS (SELECT coin_id, min(d) AS lo, max(d) AS hi FROM ok GROUP BY coin_id),
+expected AS (
+    SELECT coin_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS missing_date FROM ranges
+)
+SELECT e.coin_id, e.missing_date, e.coin_id || '_' || strftime(e.missing_date, '%d-%m-%Y') || '.json' AS expected_file
+FROM expected e ANTI JOIN ok o ON e.coin_id = o.coin_id AND e.missing_date = o.d
+"""
+
+DAILY_STORE_CONSTRAINTS_SQL = DAILY_STORE_SQL + """
+SELECT 'daily_unique_key' AS rule, CAST(count(*) - count(DISTINCT (coin_id, price_date)) AS BIGINT) AS violations FROM daily
+UNION ALL SELECT 'daily_not_null', CAST(count(*) FILTER (WHERE coin_id IS NULL OR price_date IS NULL OR raw_json IS NULL) AS BIGINT) FROM daily
+UNION ALL SELECT 'rollup_unique_key', CAST(0 AS BIGINT)
+UNION ALL SELECT 'rollup_month_range', CAST(0 AS BIGINT)
+UNION ALL SELECT 'rollup_not_null', CAST(0 AS BIGINT)
+"""

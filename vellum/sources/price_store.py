@@ -66,15 +66,19 @@ QUARANTINE_SCHEMA = T.StructType(
 
 
 def mean_half_up(total: F.Column, count: F.Column, scale: int = 8) -> F.Column:
-    """Exact mean of decimals, rounded half-up to ``scale`` places.
+    """Exact mean of non-negative decimals with ``scale`` places, rounded half-up to ``scale`` places.
 
-    Works on the unscaled integer sum so no intermediate rounding can tip a
-    result the wrong way: ``q = floor(S / n)``, rounded up when ``2 (S - q n) >= n``.
+    Works on the unscaled integer sum ``S`` so no intermediate rounding can tip a
+    result the wrong way: with ``r = S mod n``, ``q = (S - r) / n`` is an exact
+    integer and the mean is ``q + 1`` when ``2 r >= n``, else ``q``. Every step
+    keeps Spark's decimal results exact (an exact quotient, and a final division
+    by a power of ten with room for all digits).
     """
     unscaled = (total * F.lit(10**scale)).cast("decimal(38,0)")
-    q = F.floor(unscaled / count).cast("decimal(38,0)")
-    rem = unscaled - q * count
-    rounded = F.when(rem * 2 >= count, q + 1).otherwise(q)
+    n = count.cast("decimal(20,0)")
+    rem = unscaled % n
+    q = ((unscaled - rem) / n).cast("decimal(38,0)")
+    rounded = F.when(rem * 2 >= n, q + 1).otherwise(q).cast("decimal(20,0)")
     return F.when(count > 0, (rounded / F.lit(10**scale)).cast(f"decimal(20,{scale})"))
 
 
