@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from vellum.functions.calendar import calendar_fields
 from vellum.operators import series
 from vellum.operators.profile import approx_quartiles, skew_report
-from vellum.plans.prices import series_rows
+from vellum.plans.prices import DAILY_STORE_SQL, series_rows
 from vellum.sources.tables import read_table
 
 KEY, TIME = "coin_id", "price_date"
@@ -172,3 +172,157 @@ def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate per-coin price quartiles with an exact count, one sketch per coin."""
     s = series_rows(spark, data_dir)
     return approx_quartiles(s, KEY, "price", accuracy=10000)
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above -------
+
+# The series with forward-filled price (pf), shared by several statements below.
+SERIES_SQL = DAILY_STORE_SQL + """
+, s AS (
+    SELECT coin_id, price_date, CAST(price_usd AS DOUBLE) AS price, volume_usd AS volume, market_cap_usd AS market_cap
+    FROM daily
+), f AS (
+    SELECT *, last_value(price IGNORE NULLS) OVER (PARTITION BY coin_id ORDER BY price_date
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pf
+    FROM s
+)
+"""
+
+DAILY_RETURNS_SQL = SERIES_SQL + """
+SELECT coin_id, price_date,
+       pf / NULLIF(lag(pf) OVER (PARTITION BY coin_id ORDER BY price_date), 0) - 1 AS daily_return
+FROM f
+"""
+
+FILL_SERIES_SQL = SERIES_SQL + """
+, g AS (
+    SELECT coin_id, price_date, pf AS price,
+           coalesce(last_value(volume IGNORE NULLS) OVER (PARTITION BY coin_id ORDER BY price_date
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                    first_value(volume IGNORE NULLS) OVER (PARTITION BY coin_id ORDER BY price_date
+                        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS volume,
+           market_cap
+    FROM f
+)
+SELECT * FROM g WHERE price IS NOT NULL
+"""
+
+ROLLING_PRICE_STATS_SQL = SERIES_SQL + """
+SELECT coin_id, price_date,
+       CASE WHEN count(price) OVER w7 = 7 THEN avg(price) OVER w7 END AS ma_7,
+       CASE WHEN count(price) OVER w7 = 7 THEN stddev_samp(price) OVER w7 END AS std_7,
+       CASE WHEN count(price) OVER w7 = 7 THEN min(price) OVER w7 END AS min_7,
+       CASE WHEN count(price) OVER w7 = 7 THEN max(price) OVER w7 END AS max_7,
+       CASE WHEN count(price) OVER w30 = 30 THEN avg(price) OVER w30 END AS ma_30,
+       CASE WHEN count(price) OVER w30 = 30 THEN stddev_samp(price) OVER w30 END AS std_30,
+       CASE WHEN count(price) OVER w30 = 30 THEN min(price) OVER w30 END AS min_30,
+       CASE WHEN count(price) OVER w30 = 30 THEN max(price) OVER w30 END AS max_30
+FROM s
+WINDOW w7 AS (PARTITION BY coin_id ORDER BY price_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+       w30 AS (PARTITION BY coin_id ORDER BY price_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+"""
+
+TREND_FEATURES_SQL = SERIES_SQL + """
+, p AS (SELECT *, CAST(row_number() OVER (PARTITION BY coin_id ORDER BY price_date) AS DOUBLE) AS pos FROM f)
+SELECT coin_id, price_date,
+       CASE WHEN count(price) OVER w8 = 8 THEN var_samp(price) OVER w8 END AS var_8,
+       CASE WHEN count(price) OVER w8 = 8 THEN regr_slope(price, pos) OVER w8 END AS slope_8,
+       pf / NULLIF(lag(pf, 7) OVER (PARTITION BY coin_id ORDER BY price_date), 0) - 1 AS change_7
+FROM p
+WINDOW w8 AS (PARTITION BY coin_id ORDER BY price_date ROWS BETWEEN 7 PRECEDING AND CURRENT ROW)
+"""
+
+VOLUME_FEATURES_SQL = SERIES_SQL + """
+, p AS (SELECT *, CAST(row_number() OVER (PARTITION BY coin_id ORDER BY price_date) AS DOUBLE) AS pos FROM s),
+m AS (
+    SELECT coin_id, price_date, volume,
+           CASE WHEN count(volume) OVER w7 = 7 THEN avg(volume) OVER w7 END AS volume_ma_7,
+           CASE WHEN count(volume) OVER w7 = 7 THEN regr_slope(volume, pos) OVER w7 END AS volume_slope_7
+    FROM p
+    WINDOW w7 AS (PARTITION BY coin_id ORDER BY price_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT coin_id, price_date, volume_ma_7, volume / NULLIF(volume_ma_7, 0) AS volume_ratio, volume_slope_7 FROM m
+"""
+
+LAG_ROWS_SQL = SERIES_SQL + """
+, l AS (
+    SELECT coin_id, price_date, price,
+           lag(price, 1) OVER w AS lag_1, lag(price, 2) OVER w AS lag_2, lag(price, 3) OVER w AS lag_3,
+           lag(price, 4) OVER w AS lag_4, lag(price, 5) OVER w AS lag_5, lag(price, 6) OVER w AS lag_6,
+           lag(price, 7) OVER w AS lag_7, lead(price, 1) OVER w AS target
+    FROM s WHERE price IS NOT NULL
+    WINDOW w AS (PARTITION BY coin_id ORDER BY price_date)
+), lagged AS (
+    SELECT * FROM l
+    WHERE lag_1 IS NOT NULL AND lag_2 IS NOT NULL AND lag_3 IS NOT NULL AND lag_4 IS NOT NULL
+      AND lag_5 IS NOT NULL AND lag_6 IS NOT NULL AND lag_7 IS NOT NULL AND target IS NOT NULL
+)
+"""
+
+LAG_FEATURES_SQL = LAG_ROWS_SQL + """
+SELECT * FROM lagged
+"""
+
+CALENDAR_HOLIDAY_FEATURES_SQL = SERIES_SQL + """
+SELECT coin_id, price_date,
+       CAST(isodow(price_date) - 1 AS INTEGER) AS day_of_week,
+       CASE WHEN isodow(price_date) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       CAST(weekofyear(price_date) AS INTEGER) AS iso_week,
+       CAST(month(price_date) AS INTEGER) AS month,
+       CAST(quarter(price_date) AS INTEGER) AS quarter,
+       CASE WHEN EXISTS (SELECT 1 FROM holiday_calendar h WHERE h.country_code = 'US' AND h.holiday_date = s.price_date)
+            THEN 1 ELSE 0 END AS is_holiday_us,
+       CASE WHEN EXISTS (SELECT 1 FROM holiday_calendar h WHERE h.country_code = 'CN' AND h.holiday_date = s.price_date)
+            THEN 1 ELSE 0 END AS is_holiday_cn
+FROM s
+"""
+
+REBASED_PRICES_SQL = SERIES_SQL + """
+SELECT coin_id, price_date,
+       price / NULLIF(first_value(price IGNORE NULLS) OVER (PARTITION BY coin_id ORDER BY price_date
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) * 100 AS rebased
+FROM s
+"""
+
+RISK_MONTHS_SQL = SERIES_SQL + """
+, r AS (
+    SELECT coin_id, price_date, CAST(date_trunc('month', price_date) AS DATE) AS month,
+           pf / NULLIF(lag(pf) OVER (PARTITION BY coin_id ORDER BY price_date), 0) - 1 AS ret
+    FROM f
+), d AS (
+    SELECT *, 1 - (1 + ret) * (1 + lead(ret) OVER (PARTITION BY coin_id, month ORDER BY price_date)) AS drop_
+    FROM r
+), months AS (
+    SELECT coin_id, month,
+           CASE WHEN max(drop_) >= 0.5 THEN 'High Risk' WHEN max(drop_) >= 0.2 THEN 'Medium Risk' ELSE 'Low Risk' END
+               AS risk_category,
+           count(*) AS days
+    FROM d GROUP BY coin_id, month
+)
+"""
+
+RISK_CATEGORIES_SQL = RISK_MONTHS_SQL + """
+SELECT coin_id, month, risk_category, days FROM months
+"""
+
+RISK_DISTRIBUTION_SQL = RISK_MONTHS_SQL + """
+, labels AS (SELECT * FROM (VALUES ('High Risk'), ('Medium Risk'), ('Low Risk')) t(risk_category)),
+coins AS (SELECT DISTINCT coin_id FROM months)
+SELECT c.coin_id, l.risk_category, CAST(coalesce(sum(m.days), 0) AS BIGINT) AS days
+FROM coins c CROSS JOIN labels l
+LEFT JOIN months m ON m.coin_id = c.coin_id AND m.risk_category = l.risk_category
+GROUP BY c.coin_id, l.risk_category
+"""
+
+PRICE_SKEW_REPORT_SQL = SERIES_SQL + """
+, long AS (
+    SELECT 'price' AS column_name, price AS v FROM s
+    UNION ALL SELECT 'volume', volume FROM s
+    UNION ALL SELECT 'market_cap', market_cap FROM s
+), m AS (SELECT column_name, avg(v) AS mu FROM long GROUP BY column_name),
+mom AS (
+    SELECT l.column_name, avg(power(v - mu, 2)) AS m2, avg(power(v - mu, 3)) AS m3
+    FROM long l JOIN m USING (column_name) WHERE v IS NOT NULL GROUP BY l.column_name
+), sk AS (SELECT column_name, CASE WHEN m2 > 0 THEN m3 / power(m2, 1.5) END AS skewness FROM mom)
+SELECT column_name, skewness, abs(skewness) AS abs_skewness, coalesce(abs(skewness) > 1.0, false) AS needs_log FROM sk
+"""
