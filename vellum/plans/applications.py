@@ -161,3 +161,33 @@ def approval_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     train.unpersist()
     out = [(t, i, float(means[j]), j == best, test_acc if j == best else None) for j, (t, i) in enumerate(points)]
     return spark.createDataFrame(out, "tol double, max_iter int, mean_accuracy double, is_best boolean, test_accuracy double")
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above -------
+
+APPLICATION_NUMERIC_SUMMARY_SQL = """
+WITH long AS (
+    SELECT 'c1' AS column_name, TRY_CAST(NULLIF(c1, '?') AS DOUBLE) AS v FROM card_applications
+    UNION ALL SELECT 'c2', c2 FROM card_applications
+    UNION ALL SELECT 'c7', c7 FROM card_applications
+    UNION ALL SELECT 'c10', CAST(c10 AS DOUBLE) FROM card_applications
+    UNION ALL SELECT 'c14', CAST(c14 AS DOUBLE) FROM card_applications
+)
+SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50, quantile_cont(v, 0.75) AS q75, max(v) AS max
+FROM long GROUP BY column_name
+"""
+
+APPROVAL_LABEL_BALANCE_SQL = """
+SELECT c15 AS label, count(*) AS applications, count(*) / sum(count(*)) OVER () AS share
+FROM card_applications GROUP BY c15
+"""
+
+APPLICATION_LOG_FEATURES_SQL = """
+SELECT application_id, c2, c7, c10, c14,
+       CASE WHEN (SELECT min(c2) FROM card_applications) >= 0 THEN ln(1 + c2) END AS c2_log,
+       CASE WHEN (SELECT min(c7) FROM card_applications) >= 0 THEN ln(1 + c7) END AS c7_log,
+       CASE WHEN (SELECT min(c10) FROM card_applications) >= 0 THEN ln(1 + c10) END AS c10_log,
+       CASE WHEN (SELECT min(c14) FROM card_applications) >= 0 THEN ln(1 + c14) END AS c14_log
+FROM card_applications
+"""

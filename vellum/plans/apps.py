@@ -94,3 +94,83 @@ def app_sample(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -
     key = F.xxhash64(F.lit(seed), *cols)
     tie = F.sha2(F.to_json(F.struct(*cols)), 256)
     return rows.orderBy(key, tie).limit(n)
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above -------
+
+CATALOG_SQL = """
+WITH catalog AS (
+    SELECT app, category, rating, reviews, size,
+           TRY_CAST(replace(replace(installs, '+', ''), ',', '') AS DOUBLE) AS installs,
+           app_type,
+           TRY_CAST(replace(price, '$', '') AS DOUBLE) AS price
+    FROM (SELECT DISTINCT * FROM app_listings)
+)
+"""
+
+APP_CATALOG_CLEAN_SQL = CATALOG_SQL + "SELECT * FROM catalog"
+
+APP_TABLE_SUMMARY_SQL = CATALOG_SQL + """
+SELECT count(*) AS apps, count(DISTINCT app) AS distinct_names, count(rating) AS rated,
+       avg(rating) AS mean_rating, min(rating) AS min_rating, max(rating) AS max_rating
+FROM catalog
+"""
+
+APP_CATEGORY_SUMMARY_SQL = CATALOG_SQL + """
+SELECT category, count(*) AS apps, avg(rating) AS mean_rating FROM catalog GROUP BY category
+"""
+
+APP_RATING_HISTOGRAM_SQL = CATALOG_SQL + """
+, v AS (SELECT rating AS x FROM catalog WHERE rating IS NOT NULL),
+b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 10 AS w FROM v),
+bins AS (SELECT CAST(i AS INTEGER) AS bin FROM range(1, 11) t(i)),
+binned AS (
+    SELECT CASE WHEN w = 0 THEN 1
+                ELSE 1 + (SELECT count(*) FROM range(1, 10) e(j) WHERE x >= lo + j * w) END AS bin
+    FROM v, b
+)
+SELECT bins.bin, lo + (bins.bin - 1) * w AS lower, CASE WHEN w = 0 THEN hi ELSE lo + bins.bin * w END AS upper,
+       (SELECT count(*) FROM binned WHERE binned.bin = bins.bin) AS apps
+FROM bins, b
+"""
+
+EXPENSIVE_APPS_SQL = CATALOG_SQL + """
+SELECT DISTINCT category, app, price FROM catalog WHERE price > 200
+"""
+
+
+def box_stats_sql(rows_sql: str, group: str, value: str, mean_name: str | None) -> str:
+    """Box statistics per group in DuckDB: quantile_cont quartiles, whiskers and outliers."""
+    mean = f", avg(v) AS {mean_name}" if mean_name else ""
+    mean_out = f", q.{mean_name}" if mean_name else ""
+    return rows_sql + f"""
+, r AS (SELECT {group} AS g, CAST({value} AS DOUBLE) AS v FROM rows WHERE {value} IS NOT NULL),
+q AS (
+    SELECT g, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+           quantile_cont(v, 0.75) AS q3{mean}
+    FROM r GROUP BY g
+), f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM q)
+SELECT f.g AS {group}, f.n, f.q1, f.median, f.q3,
+       min(CASE WHEN r.v >= f.lf THEN r.v END) AS lower_whisker,
+       max(CASE WHEN r.v <= f.uf THEN r.v END) AS upper_whisker,
+       count(*) FILTER (WHERE r.v < f.lf OR r.v > f.uf) AS outliers{mean_out.replace('q.', 'f.')}
+FROM f JOIN r ON r.g = f.g
+GROUP BY ALL
+"""
+
+
+POPULAR_CATEGORY_PRICES_SQL = box_stats_sql(
+    CATALOG_SQL
+    + """, rows AS (SELECT * FROM catalog WHERE category IN ('GAME', 'FAMILY', 'PHOTOGRAPHY', 'MEDICAL', 'TOOLS',
+                                                          'FINANCE', 'LIFESTYLE', 'BUSINESS') AND price < 100)""",
+    "category",
+    "price",
+    "mean_price",
+)
+
+INSTALLS_BY_TYPE_SQL = box_stats_sql(
+    CATALOG_SQL + ", rows AS (SELECT * FROM catalog WHERE app_type IN ('Paid', 'Free'))",
+    "app_type",
+    "installs",
+    "mean_installs",
+)

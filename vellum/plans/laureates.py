@@ -116,3 +116,61 @@ def age_trend_lowess(spark: SparkSession, data_dir: str) -> DataFrame:
     per_cat = charts.lowess(a.withColumn("scope", F.col("category")), "year", "age", by=["scope"])
     both = overall.unionByName(per_cat)
     return both.select("scope", F.col("year").cast("long").alias("year"), F.col("fitted").alias("fitted_age"), F.col("n").alias("rows"))
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above -------
+
+LAUREATE_SEX_COUNTS_SQL = """
+SELECT sex, count(*) AS winners FROM laureates WHERE sex IS NOT NULL GROUP BY sex
+"""
+
+TOP_BIRTH_COUNTRIES_SQL = """
+WITH c AS (
+    SELECT trim(birth_country) AS birth_country, count(*) AS winners
+    FROM laureates WHERE birth_country IS NOT NULL GROUP BY trim(birth_country)
+)
+SELECT CAST(row_number() OVER (ORDER BY winners DESC, birth_country) AS INTEGER) AS rank, birth_country, winners
+FROM c ORDER BY rank LIMIT 10
+"""
+
+DOMINANT_COUNTRY_SHARE_BY_DECADE_SQL = """
+SELECT CAST(floor(year / 10) * 10 AS BIGINT) AS decade,
+       avg(CASE WHEN trim(birth_country) = 'United Boix' THEN 1.0 ELSE 0.0 END) AS share,
+       count(*) AS winners
+FROM laureates GROUP BY 1
+"""
+
+FEMALE_SHARE_BY_DECADE_CATEGORY_SQL = """
+SELECT CAST(floor(year / 10) * 10 AS BIGINT) AS decade, category,
+       avg(CASE WHEN sex = 'Female' THEN 1.0 ELSE 0.0 END) AS share, count(*) AS winners
+FROM laureates GROUP BY 1, 2
+"""
+
+FIRST_FEMALE_WINNERS_SQL = """
+SELECT DISTINCT laureate_id, year, category, full_name FROM laureates
+WHERE sex = 'Female' AND year = (SELECT min(year) FROM laureates WHERE sex = 'Female')
+"""
+
+REPEAT_WINNERS_SQL = """
+SELECT full_name, laureate_id, year, category, prize_share, organization_name FROM laureates
+WHERE full_name IN (SELECT full_name FROM laureates GROUP BY full_name HAVING count(*) >= 2)
+"""
+
+AGES_SQL = """
+WITH a AS (
+    SELECT laureate_id, year, category, full_name,
+           CAST(year - year(CAST(try_strptime(birth_date, '%Y-%m-%d') AS DATE)) AS BIGINT) AS age,
+           row_number() OVER (PARTITION BY laureate_id, year, category ORDER BY full_name) AS rn
+    FROM laureates WHERE try_strptime(birth_date, '%Y-%m-%d') IS NOT NULL
+), ages AS (SELECT laureate_id, year, category, full_name, age FROM a WHERE rn = 1)
+"""
+
+LAUREATE_AGE_AT_AWARD_SQL = AGES_SQL + "SELECT * FROM ages"
+
+OLDEST_YOUNGEST_WINNERS_SQL = AGES_SQL + """
+SELECT * FROM (SELECT 'oldest' AS which, laureate_id, full_name, year, category, age FROM ages
+               ORDER BY age DESC, year, laureate_id, category LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'youngest', laureate_id, full_name, year, category, age FROM ages
+               ORDER BY age, year, laureate_id, category LIMIT 1)
+"""

@@ -70,3 +70,23 @@ def crop_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _fit_multinomial(train, test, ["n", "k", "ph"])
     q = M.per_class_quality(scored, "crop", "predicted_crop")
     return q.select(F.col("cls").alias("crop"), "support", "precision", "recall", "f1")
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above -------
+
+CROP_COUNTS_SQL = """
+SELECT crop, count(*) AS samples FROM soil_measures WHERE crop IS NOT NULL GROUP BY crop
+"""
+
+SOIL_CORRELATION_SQL = """
+WITH pairs AS (
+    SELECT a.name AS col_a, b.name AS col_b, a.v AS x, b.v AS y
+    FROM (SELECT sample_id, unnest(['n', 'p', 'k', 'ph']) AS name, unnest([n, p, k, ph]) AS v FROM soil_measures) a
+    JOIN (SELECT sample_id, unnest(['n', 'p', 'k', 'ph']) AS name, unnest([n, p, k, ph]) AS v FROM soil_measures) b
+      USING (sample_id)
+    WHERE a.v IS NOT NULL AND b.v IS NOT NULL
+)
+SELECT col_a, col_b,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
+FROM pairs GROUP BY col_a, col_b
+"""

@@ -118,3 +118,101 @@ def age_box_by_labor(spark: SparkSession, data_dir: str) -> DataFrame:
 def marital_shares_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each marital status among a year's respondents with a status."""
     return group_shares(survey(spark, data_dir), ["year"], "marital_status", "respondents")
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above -------
+
+LABOR_STATUS_RECODED_COUNTS_SQL = """
+SELECT CASE WHEN labor_status IN ('WORKING FULLTIME', 'WORKING PARTTIME') THEN 'EMPLOYED'
+            WHEN labor_status IN ('UNEMPL, LAID OFF', 'TEMP NOT WORKING') THEN 'UNEMPLOYED'
+            ELSE labor_status END AS labor_status,
+       count(*) AS respondents
+FROM survey_responses WHERE labor_status IS NOT NULL GROUP BY 1
+"""
+
+OPINION_LEVEL_COUNTS_SQL = """
+WITH long AS (
+    SELECT 'environment' AS column_name, environment AS v FROM survey_responses
+    UNION ALL SELECT 'law_enforcement', law_enforcement FROM survey_responses
+    UNION ALL SELECT 'drugs', drugs FROM survey_responses
+), levels AS (SELECT * FROM (VALUES ('TOO LITTLE', 1), ('ABOUT RIGHT', 2), ('TOO MUCH', 3)) t(level, level_rank)),
+cols AS (SELECT * FROM (VALUES ('environment'), ('law_enforcement'), ('drugs')) t(column_name))
+SELECT c.column_name, l.level, CAST(l.level_rank AS INTEGER) AS level_rank,
+       (SELECT count(*) FROM long WHERE long.column_name = c.column_name AND long.v = l.level) AS respondents
+FROM cols c CROSS JOIN levels l
+"""
+
+DEGREE_LAW_CELLS_SQL = """
+WITH r AS (
+    SELECT CASE WHEN degree IN ('LT HIGH SCHOOL', 'HIGH SCHOOL') THEN 'HIGH SCHOOL'
+                WHEN degree IN ('JUNIOR COLLEGE', 'BACHELOR', 'GRADUATE') THEN 'COLLEGE/UNIVERSITY' END AS degree,
+           CASE WHEN law_enforcement IN ('TOO LITTLE', 'ABOUT RIGHT', 'TOO MUCH') THEN law_enforcement END AS law
+    FROM survey_responses
+), d AS (SELECT * FROM (VALUES ('HIGH SCHOOL'), ('COLLEGE/UNIVERSITY')) t(degree)),
+l AS (SELECT * FROM (VALUES ('TOO LITTLE'), ('ABOUT RIGHT'), ('TOO MUCH')) t(law_enforcement)),
+cells AS (
+    SELECT d.degree, l.law_enforcement,
+           (SELECT count(*) FROM r WHERE r.degree = d.degree AND r.law = l.law_enforcement) AS respondents
+    FROM d CROSS JOIN l
+)
+"""
+
+DEGREE_LAW_CROSSTAB_SQL = DEGREE_LAW_CELLS_SQL + "SELECT * FROM cells"
+
+DEGREE_LAW_MOSAIC_SQL = DEGREE_LAW_CELLS_SQL + """
+SELECT degree, law_enforcement, respondents,
+       respondents / NULLIF(sum(respondents) OVER (), 0) AS joint_share,
+       respondents / NULLIF(sum(respondents) OVER (PARTITION BY degree), 0) AS conditional_share,
+       sum(respondents) OVER (PARTITION BY degree) / NULLIF(sum(respondents) OVER (), 0) AS degree_share
+FROM cells
+"""
+
+HOUSEHOLD_BY_DECADE_SQL = """
+WITH bins AS (
+    SELECT * FROM (VALUES (1970, 1979, '1970s'), (1979, 1989, '1980s'), (1989, 1999, '1990s'),
+                          (1999, 2009, '2000s'), (2009, 2019, '2010s')) t(lo, hi, decade)
+)
+SELECT b.decade, count(s.year) AS respondents, avg(s.household_size) AS mean_household_size
+FROM bins b LEFT JOIN survey_responses s ON s.year > b.lo AND s.year <= b.hi
+GROUP BY b.decade
+"""
+
+MARITAL_SHARES_BY_YEAR_SQL = """
+SELECT year, marital_status, count(*) AS respondents,
+       count(*) / sum(count(*)) OVER (PARTITION BY year) AS share
+FROM survey_responses WHERE marital_status IS NOT NULL GROUP BY year, marital_status
+"""
+
+SURVEY_LEVEL_DICTIONARY_SQL = """
+WITH long AS (
+    SELECT DISTINCT column_name, level FROM (
+        SELECT 'labor_status' AS column_name, labor_status AS level FROM survey_responses
+        UNION ALL SELECT 'self_employed', self_employed FROM survey_responses
+        UNION ALL SELECT 'marital_status', marital_status FROM survey_responses
+        UNION ALL SELECT 'degree', degree FROM survey_responses
+        UNION ALL SELECT 'environment', environment FROM survey_responses
+        UNION ALL SELECT 'law_enforcement', law_enforcement FROM survey_responses
+        UNION ALL SELECT 'drugs', drugs FROM survey_responses
+    ) WHERE level IS NOT NULL
+)
+SELECT column_name, level,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY level COLLATE "binary") - 1 AS INTEGER) AS code
+FROM long
+"""
+
+AGE_BOX_BY_LABOR_SQL = """
+WITH r AS (
+    SELECT CASE WHEN labor_status IN ('WORKING FULLTIME', 'WORKING PARTTIME') THEN 'EMPLOYED'
+                WHEN labor_status IN ('UNEMPL, LAID OFF', 'TEMP NOT WORKING') THEN 'UNEMPLOYED'
+                ELSE labor_status END AS g, age AS v
+    FROM survey_responses WHERE labor_status IS NOT NULL AND age IS NOT NULL
+), q AS (
+    SELECT g, count(*) AS n, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3
+    FROM r GROUP BY g
+), f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS uf FROM q)
+SELECT f.g AS labor_status, f.n, f.q1, f.median, f.q3,
+       min(CASE WHEN r.v >= f.lf THEN r.v END) AS lower_whisker,
+       max(CASE WHEN r.v <= f.uf THEN r.v END) AS upper_whisker,
+       count(*) FILTER (WHERE r.v < f.lf OR r.v > f.uf) AS outliers
+FROM f JOIN r ON r.g = f.g GROUP BY ALL
+"""
