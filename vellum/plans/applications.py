@@ -151,7 +151,9 @@ def approval_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     # Keep the listed order of the grid points whatever order the builder produced.
     grid = sorted(grid, key=lambda pm: points.index((pm[est.tol], pm[est.maxIter])))
     evaluator = MulticlassClassificationEvaluator(metricName="accuracy", labelCol="label", predictionCol="prediction")
-    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", parallelism=4, seed=SEED)
+    cv = CrossValidator(
+        estimator=est, estimatorParamMaps=grid, evaluator=evaluator, numFolds=5, foldCol="fold", parallelism=4, seed=SEED
+    )
     cv_model = cv.fit(train)
     means = list(cv_model.avgMetrics)
     best = max(range(len(means)), key=lambda i: (means[i], -i))

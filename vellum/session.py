@@ -7,7 +7,9 @@ import hashlib
 from pyspark.sql import SparkSession
 
 
-def local_session(app: str = "vellum", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app: str = "vellum", cores: int = 8, shuffle_partitions: int = 8, memory: str = "8g"
+) -> SparkSession:
     """A local session with the settings the library is tuned for.
 
     On a cluster, build the session from the cluster's own configuration instead;
@@ -16,6 +18,7 @@ def local_session(app: str = "vellum", cores: int = 8, shuffle_partitions: int =
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
