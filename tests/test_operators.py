@@ -105,18 +105,27 @@ def test_floored_running_total(spark):
     assert [r[0] for r in out.orderBy("t").select("balance").collect()] == [0.0, 3.0, 2.0, 0.0, 2.0]
 
 
-def test_floored_running_total_matches_loop(spark):
+@pytest.mark.parametrize("chunk_size", [None, 1, 7, 40])
+def test_floored_running_total_matches_loop(spark, chunk_size):
     rng = np.random.default_rng(7)
-    deltas = rng.integers(-5, 6, size=200).astype(float)
-    resets = rng.random(200) < 0.05
-    rows = [("u", i, float(x), bool(r)) for i, (x, r) in enumerate(zip(deltas, resets))]
+    rows = []
+    for key in ("u", "v"):
+        deltas = rng.integers(-5, 6, size=200).astype(float)
+        resets = rng.random(200) < 0.05
+        # Row 17 of each key has a missing delta, which counts as 0.
+        rows += [(key, i, None if i == 17 else float(x), bool(r)) for i, (x, r) in enumerate(zip(deltas, resets))]
+    want = {}
+    for key in ("u", "v"):
+        x = 0.0
+        for k, i, d_, r in [row for row in rows if row[0] == key]:
+            x = 0.0 if r else max(0.0, x + (d_ or 0.0))
+            want[(k, i)] = x
     df = spark.createDataFrame(rows, "k string, t int, delta double, reset boolean")
-    got = [r[0] for r in series.floored_running_total(df, "k", "t", "delta", F.col("reset")).orderBy("t").select("balance").collect()]
-    x, want = 0.0, []
-    for delta, reset in zip(deltas, resets):
-        x = 0.0 if reset else max(0.0, x + delta)
-        want.append(x)
-    assert got == pytest.approx(want)
+    chunk = None if chunk_size is None else F.floor(F.col("t") / chunk_size)
+    out = series.floored_running_total(df, "k", "t", "delta", F.col("reset"), chunk=chunk)
+    got = {(r["k"], r["t"]): r["balance"] for r in out.collect()}
+    assert got.keys() == want.keys()
+    assert [got[k] for k in sorted(got)] == pytest.approx([want[k] for k in sorted(want)])
 
 
 def test_bin_intervals_open_below(spark):
@@ -290,3 +299,14 @@ def test_no_python_udfs_in_feature_plans(spark):
     out = series.rolling_stats(series.volume_features(series.returns(df, "k", "t", "p"), "k", "t", "v"), "k", "t", "p")
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_ordered_rank_is_exact_within_groups(spark):
+    from vellum.operators.prep import ordered_rank
+
+    rows = [("big" if i % 10 else "small", i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, rid long")
+    out = ordered_rank(df, ["g"], "rid", seed=3, bits=4).collect()
+    for g in ("big", "small"):
+        ranks = sorted(r["rank"] for r in out if r["g"] == g)
+        assert ranks == list(range(len(ranks)))

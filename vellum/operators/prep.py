@@ -38,34 +38,56 @@ def temporal_split(df: DataFrame, time: str, tiebreak: Sequence[str], test_size:
     return ranked.withColumn("split", split).drop("_rank", "_before")
 
 
-def hash_split(df: DataFrame, id_col: str, test_fraction: float, seed: int = 42, buckets: int = 1 << 16) -> DataFrame:
+def _hash_bucket(seed: int, id_col: str, bits: int) -> tuple[Column, Column]:
+    h = F.xxhash64(F.lit(seed), F.col(id_col))
+    return h, F.shiftrightunsigned(h, 64 - bits)
+
+
+def hash_split(df: DataFrame, id_col: str, test_fraction: float, seed: int = 42, bits: int = 16) -> DataFrame:
     """Add ``split`` with exactly ``ceil(n * test_fraction)`` seeded ``test`` rows.
 
     Rows are ordered by a seeded hash of ``id_col`` (ties by the id), so the
-    split depends only on the seed and the data, never on partitioning. The
-    boundary is found from per-bucket counts of the hash's top bits (a small
-    table); only rows of the one boundary bucket are ranked.
+    split depends only on the seed and the data, never on partitioning. Rows are
+    counted per bucket of the hash's top ``bits`` bits (a small table), which
+    fixes the boundary bucket; only that bucket's rows are ranked, everything
+    else is decided by its bucket alone.
     """
     n = df.count()
     k = math.ceil(n * test_fraction)
-    h = F.xxhash64(F.lit(seed), F.col(id_col))
-    bits = int(math.log2(buckets))
-    bucket = F.shiftrightunsigned(h, 64 - bits)
+    h, bucket = _hash_bucket(seed, id_col, bits)
     hashed = df.withColumn("_h", h).withColumn("_b", bucket)
-    counts = hashed.groupBy("_b").count().orderBy("_b").collect()
-    taken, boundary, need = 0, None, 0
+    counts = hashed.groupBy("_b").count().orderBy("_b").collect()  # at most 2**bits small rows
+    taken, boundary, need = 0, -1, 0
     for row in counts:
-        if taken + row["count"] >= k:
+        if k > 0 and taken + row["count"] >= k:
             boundary, need = row["_b"], k - taken
             break
         taken += row["count"]
-    if boundary is None or k == 0:
-        boundary, need = -1, 0
-    in_boundary = F.col("_b") == boundary
-    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", id_col))
-    ranked = hashed.withColumn("_r", F.when(in_boundary, rank))
-    test = (F.col("_b") < boundary) | (in_boundary & (F.col("_r") <= need))
-    return ranked.withColumn("split", F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop("_h", "_b", "_r")
+    edge = hashed.filter(F.col("_b") == boundary)
+    # One bucket holds about n / 2**bits rows, so this window stays small.
+    edge = edge.withColumn("_test", F.row_number().over(Window.partitionBy("_b").orderBy("_h", id_col)) <= need)
+    rest = hashed.filter(F.col("_b") != boundary).withColumn("_test", F.col("_b") < boundary)
+    out = rest.unionByName(edge)
+    return out.withColumn("split", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))).drop(
+        "_h", "_b", "_test"
+    )
+
+
+def ordered_rank(df: DataFrame, by: Sequence[str], id_col: str, seed: int = 42, bits: int = 12, out: str = "rank") -> DataFrame:
+    """Exact 0-based position of each row within ``by`` in seeded hash order of ``id_col``.
+
+    Rows are numbered inside ``(by, hash bucket)`` partitions and offset by the
+    counts of earlier buckets, so even a group holding most rows is spread over
+    ``2**bits`` window partitions instead of one.
+    """
+    h, bucket = _hash_bucket(seed, id_col, bits)
+    hashed = df.withColumn("_h", h).withColumn("_b", bucket)
+    counts = hashed.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    inner = F.row_number().over(Window.partitionBy(*by, "_b").orderBy("_h", id_col)) - 1
+    ranked = hashed.withColumn("_r", inner).join(offsets, [*by, "_b"])
+    return ranked.withColumn(out, F.col("_off") + F.col("_r")).drop("_h", "_b", "_r", "_off")
 
 
 def fit_standard(train: DataFrame, cols: Sequence[str]) -> dict[str, tuple[float, float]]:

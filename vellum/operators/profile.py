@@ -40,21 +40,25 @@ def column_profile(df: DataFrame, missing_tokens: Mapping[str, Sequence[str]] |
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, interpolated quartiles and max per column.
 
-    Quartiles interpolate linearly between order statistics at ``p * (n - 1)``
-    (``percentile``, exact). The columns are unpivoted first so one grouped
-    aggregate serves them all.
+    Quartiles interpolate linearly between order statistics at ``p * (n - 1)``,
+    computed exactly from per-value counts (see ``charts.quantiles_from_counts``)
+    so no task buffers a whole column. The columns are unpivoted first so one
+    grouped aggregate serves them all.
     """
+    from vellum.operators.charts import quantiles_from_counts, value_counts_by
+
     long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], list(cols), "column_name", "v")
-    return long.groupBy("column_name").agg(
+    moments = long.groupBy("column_name").agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
-        F.percentile("v", 0.25).alias("q25"),
-        F.percentile("v", 0.5).alias("q50"),
-        F.percentile("v", 0.75).alias("q75"),
         F.max("v").alias("max"),
     )
+    q = quantiles_from_counts(value_counts_by(long, ["column_name"], "v"), ["column_name"], {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    return moments.join(q.drop("n"), "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max"
+    )
 
 
 def describe_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -191,19 +191,61 @@ def drop_recovery(df: DataFrame, key: str, time: str, value: str, drops: int = 3
     )
 
 
-def floored_running_total(df: DataFrame, key: str, time: str, delta: str, reset: Column, out: str = "balance") -> DataFrame:
+def floored_running_total(
+    df: DataFrame,
+    key: str,
+    time: str,
+    delta: str,
+    reset: Column,
+    out: str = "balance",
+    chunk: Column | None = None,
+) -> DataFrame:
     """Balance ``x[t] = max(0, x[t-1] + delta[t])`` per key, set to 0 on reset rows.
 
-    Closed form with two running window aggregates: rows are cut into segments at
-    resets, the reset row contributes 0, ``S`` is the running sum within the
-    segment and the floored balance is ``S - min(0, running min of S)``.
+    Closed form with running window aggregates. With prefix sums ``P`` of the
+    steps since the last reset (the reset row itself contributes 0) and incoming
+    balance ``x0``, ``x[t] = P[t] - min(-x0, min_{k<=t} P[k])``.
+
+    Without ``chunk`` each key is one window partition. With ``chunk`` (for
+    example the event day) a key's rows are split into chunks that are scanned
+    independently; each chunk acts on its incoming balance as
+    ``x -> max(x + s, c)`` (or as a constant after a reset), and those small
+    per-chunk summaries are composed in order per key to give every chunk its
+    incoming balance. A key holding a large share of all rows is then spread
+    over as many tasks as it has chunks.
     """
-    seg_w = _w(key, time).rowsBetween(Window.unboundedPreceding, 0)
-    with_seg = df.withColumn("_reset", F.coalesce(reset, F.lit(False))).withColumn(
-        "_seg", F.sum(F.col("_reset").cast("int")).over(seg_w)
-    )
-    run = Window.partitionBy(key, "_seg").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    if chunk is None:
+        chunk = F.lit(0)
+    rows = df.withColumn("_chunk", chunk).withColumn("_reset", F.coalesce(reset, F.lit(False)))
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_seg", F.sum(F.col("_reset").cast("int")).over(in_chunk))
     step = F.when(F.col("_reset"), F.lit(0.0)).otherwise(F.coalesce(F.col(delta).cast("double"), F.lit(0.0)))
-    with_sum = with_seg.withColumn("_step", step).withColumn("_s", F.sum("_step").over(run))
-    floor = F.least(F.lit(0.0), F.min("_s").over(run))
-    return with_sum.withColumn(out, F.col("_s") - floor).drop("_reset", "_seg", "_step", "_s")
+    run = Window.partitionBy(key, "_chunk", "_seg").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_step", step).withColumn("_p", F.sum("_step").over(run))
+    rows = rows.withColumn("_m", F.min("_p").over(run))
+
+    # One summary row per (key, chunk): out(x) = max(x + s, c), or the constant c after a reset.
+    last = F.max_by(F.struct("_p", "_m", "_seg"), time)
+    summary = rows.groupBy(key, "_chunk").agg(last.alias("_last"), F.max(F.col("_reset").cast("int")).alias("_has_reset"))
+    summary = summary.select(
+        key,
+        "_chunk",
+        (F.col("_has_reset") == 1).alias("_hr"),
+        F.when(F.col("_has_reset") == 1, F.lit(0.0)).otherwise(F.col("_last._p")).alias("_s"),
+        (F.col("_last._p") - F.least(F.lit(0.0), F.col("_last._m"))).alias("_c"),
+    )
+    by_chunk = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
+    summary = summary.withColumn("_cseg", F.sum(F.col("_hr").cast("int")).over(by_chunk))
+    seg_run = Window.partitionBy(key, "_cseg").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
+    summary = summary.withColumn("_t", F.sum("_s").over(seg_run))
+    summary = summary.withColumn("_a", F.max(F.col("_c") - F.col("_t")).over(seg_run))
+    base = F.when(F.col("_cseg") == 0, F.greatest(F.col("_a"), F.lit(0.0))).otherwise(F.col("_a"))
+    summary = summary.withColumn("_xout", F.col("_t") + base)
+    incoming = summary.select(
+        key, "_chunk", F.coalesce(F.lag("_xout").over(Window.partitionBy(key).orderBy("_chunk")), F.lit(0.0)).alias("_xin")
+    )
+    joined = rows.join(incoming, [key, "_chunk"])
+    value = F.when(F.col("_seg") == 0, F.col("_p") - F.least(-F.col("_xin"), F.col("_m"))).otherwise(
+        F.col("_p") - F.least(F.lit(0.0), F.col("_m"))
+    )
+    return joined.withColumn(out, value).drop("_chunk", "_reset", "_seg", "_step", "_p", "_m", "_xin")

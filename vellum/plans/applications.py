@@ -120,14 +120,11 @@ MAX_ITERS = [100, 150, 200]
 def stratified_folds(df: DataFrame, label: str, folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold`` 0..folds-1, dealing each class's rows round-robin in seeded hash order.
 
-    The row number is taken per class, so a class is one window partition; with a
-    binary label that is two partitions of the training rows.
+    Positions within a class come from ``prep.ordered_rank``, which numbers rows
+    per hash bucket, so a large class is not sorted in one task.
     """
-    from pyspark.sql import Window
-
-    order = F.xxhash64(F.lit(seed), F.col(ID))
-    w = Window.partitionBy(label).orderBy(order, F.col(ID))
-    return df.withColumn("fold", ((F.row_number().over(w) - 1) % folds).cast("int"))
+    ranked = prep.ordered_rank(df, [label], ID, seed, out="_pos")
+    return ranked.withColumn("fold", (F.col("_pos") % folds).cast("int")).drop("_pos")
 
 
 def approval_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,17 +27,18 @@ def floored_event_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.lit(0.0))
     )
     ev = ev.withColumn("delta", F.coalesce(delta, F.lit(0.0))).withColumn("_t", F.struct("ts", "event_id"))
-    out = series.floored_running_total(ev, "user_id", "_t", "delta", F.col("event_type").isin(*RESET_TYPES))
+    # Days are scanned independently and stitched together, so a user with a large
+    # share of all events is not one window partition.
+    out = series.floored_running_total(
+        ev, "user_id", "_t", "delta", F.col("event_type").isin(*RESET_TYPES), chunk=F.to_date("ts")
+    )
     return out.select("user_id", "event_id", "ts", "event_type", "delta", "balance")
 
 
 def balance_target_share(spark: SparkSession, data_dir: str, target: float = 100.0) -> DataFrame:
     """Share of users whose final balance is at or above ``target``."""
-    from pyspark.sql import Window
-
     b = floored_event_balance(spark, data_dir)
-    last = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("ts").desc(), F.col("event_id").desc()))
-    final = b.withColumn("_r", last).filter(F.col("_r") == 1)
+    final = b.groupBy("user_id").agg(F.max_by("balance", F.struct("ts", "event_id")).alias("balance"))
     return final.agg(
         F.count(F.lit(1)).alias("users"),
         F.avg((F.col("balance") >= target).cast("double")).alias("share_at_or_above"),

@@ -112,9 +112,9 @@ def age_trend_lowess(spark: SparkSession, data_dir: str) -> DataFrame:
     number of rows in the scope.
     """
     a = ages(spark, data_dir)
-    overall = charts.lowess(a.withColumn("scope", F.lit("all")), "year", "age", by=["scope"])
-    per_cat = charts.lowess(a.withColumn("scope", F.col("category")), "year", "age", by=["scope"])
-    both = overall.unionByName(per_cat)
+    # Each row appears once in scope "all" and once in its category; one fit covers both.
+    scoped = a.withColumn("scope", F.explode(F.array(F.lit("all"), F.col("category"))))
+    both = charts.lowess(scoped, "year", "age", by=["scope"])
     return both.select("scope", F.col("year").cast("long").alias("year"), F.col("fitted").alias("fitted_age"), F.col("n").alias("rows"))
 
 

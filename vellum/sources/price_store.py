@@ -60,7 +60,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
         T.StructField("landed_at", T.TimestampType()),
         T.StructField("reason", T.StringType()),
-        T.StructField("landed_day", T.DateType()),
+        T.StructField("landed_month", T.DateType()),
     ]
 )
 
@@ -113,7 +113,9 @@ class PriceStore:
             spark, f"{self.root}/daily", "month", DAILY_SCHEMA, cluster_by=("coin_id", "price_date")
         )
         self.rollup_table = VersionedTable(spark, f"{self.root}/rollup", "period", ROLLUP_SCHEMA, cluster_by=("coin_id",))
-        self.quarantine_table = VersionedTable(spark, f"{self.root}/quarantine", "landed_day", QUARANTINE_SCHEMA)
+        self.quarantine_table = VersionedTable(
+            spark, f"{self.root}/quarantine", "landed_month", QUARANTINE_SCHEMA, cluster_by=("path",)
+        )
 
     # -- reading ----------------------------------------------------------------------
     def daily(self) -> DataFrame:
@@ -154,21 +156,21 @@ class PriceStore:
         keys = parsed.groupBy().agg(
             F.collect_set("batch_id").alias("batches"),
             F.collect_set(F.when(F.col("valid"), month)).alias("months"),
-            F.collect_set(F.when(~F.col("valid"), F.to_date("landed_at"))).alias("bad_days"),
+            F.collect_set(F.when(~F.col("valid"), F.trunc(F.to_date("landed_at"), "month"))).alias("bad_months"),
         ).first()
         batch_ids = sorted(int(b) for b in keys["batches"])
         if not batch_ids:
             return {"batches": [], "months": []}
         months = sorted(m.isoformat() for m in keys["months"])
-        bad_days = sorted(d.isoformat() for d in keys["bad_days"])
+        bad_months = sorted(d.isoformat() for d in keys["bad_months"])
         applied = sorted(self.applied_batches() | set(batch_ids))
 
-        if bad_days:
-            bad = quarantined(parsed).withColumn("landed_day", F.to_date(F.col("landed_at")))
-            merged_bad = self.quarantine_table.read(bad_days).unionByName(bad).dropDuplicates(
+        if bad_months:
+            bad = quarantined(parsed).withColumn("landed_month", F.trunc(F.to_date(F.col("landed_at")), "month"))
+            merged_bad = self.quarantine_table.read(bad_months).unionByName(bad).dropDuplicates(
                 ["path", "landed_at", "batch_id"]
             )
-            self.quarantine_table.replace_partitions(merged_bad, bad_days)
+            self.quarantine_table.replace_partitions(merged_bad, bad_months)
 
         new = parsed.filter("valid").select(
             "coin_id",

@@ -64,6 +64,20 @@ def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer partitions.
+
+    A landing table stored as one large file is read by one task, and JSON
+    parsing is the costly step; a round-robin shuffle of those rows first lets
+    every core parse. A scan that already has enough partitions is left as is,
+    so large inputs never pay for the shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_landed(landed: DataFrame) -> DataFrame:
     """Parse landed rows into candidate daily rows, keeping every delivery.
 
@@ -75,7 +89,7 @@ def parse_landed(landed: DataFrame) -> DataFrame:
     coin, date = key_from_path(F.col("path"))
     doc = parse_json_or_null(F.col("content"))
     return (
-        landed.select("path", "batch_id", "landed_at", "content", doc.alias("_doc"))
+        spread(landed).select("path", "batch_id", "landed_at", "content", doc.alias("_doc"))
         .withColumn("coin_id", coin)
         .withColumn("price_date", date)
         .select(
