@@ -153,3 +153,31 @@ def test_flagship_history_prunes_months_and_pushes_coin_filter(spark):
     df = prices.flagship_price_history(spark, os.path.join(data_root(), "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "aurelian-coin" in plan
+
+
+def test_landed_files_are_read_whole_with_names(spark, scratch):
+    from vellum.sources.snapshots import parse_landed, read_landed_files
+
+    folder = os.path.join(scratch, "landing", "batch=000007")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "omega_x_05-03-2024.json"), "w") as fh:
+        fh.write(doc("omega_x", 3.5))
+    with open(os.path.join(folder, "broken_05-03-2024.json"), "w") as fh:
+        fh.write('{"id": "broken", "market_data": {')
+    parsed = {r["coin_id"]: r for r in parse_landed(read_landed_files(spark, os.path.join(scratch, "landing"))).collect()}
+    assert parsed["omega_x"]["valid"] and float(parsed["omega_x"]["price_usd"]) == 3.5
+    assert parsed["omega_x"]["batch_id"] == 7 and parsed["omega_x"]["price_date"] == dt.date(2024, 3, 5)
+    assert not parsed["broken"]["valid"]
+
+
+def test_load_series_modes(spark, scratch):
+    store = PriceStore(spark, os.path.join(scratch, "store"))
+    store.upsert(landed(spark, batch_one() + batch_two()))
+    everything = prices.load_series(store, days=None).count()
+    assert everything == 5
+    ranged = prices.load_series(store, start=dt.date(2024, 1, 2), end=dt.date(2024, 1, 31)).collect()
+    assert sorted(r["price_date"].day for r in ranged) == [2, 31]
+    recent = prices.load_series(store, days=30).collect()
+    assert {r["price_date"] for r in recent} == {dt.date(2024, 1, 31), dt.date(2024, 2, 3)}
+    alpha = prices.load_series(store, keys=["alpha-coin"], days=None).count()
+    assert alpha == 3

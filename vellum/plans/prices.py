@@ -179,31 +179,56 @@ def missing_snapshot_days(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- store reads ---------------------------------------------------------------------------------
 
 
-def load_recent_series(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Rows with ``price_date >= M - days`` for every coin, ``M`` the store's newest date.
-
-    ``M`` is read from the newest month partition only, and the date bound then
-    prunes partitions and row groups of the scan.
+def load_series(
+    store: PriceStore,
+    keys: list[str] | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    days: int | None = 30,
+) -> DataFrame:
+    """Daily series ``coin_id, price_date, price, volume, market_cap`` from the store.
+
+    Modes: with ``start`` and/or ``end`` the inclusive date range; otherwise, with
+    ``days``, rows with ``price_date >= M - days`` where ``M`` is the newest date of
+    the whole store (so ``days=30`` spans 31 dates); with neither, everything.
+    ``keys`` restricts coins. Bounds prune month partitions before the scan.
     """
-    store = price_store(spark, data_dir)
-    months = store.months()
-    if not months:
-        return series_rows(spark, data_dir).limit(0)
-    newest = store.daily_table.read([months[-1]]).agg(F.max("price_date")).first()[0]
-    lo = newest - dt.timedelta(days=days)
-    return (
-        store.daily()
-        .filter((F.col("month") >= F.lit(lo.replace(day=1))) & (F.col("price_date") >= F.lit(lo)))
-        .select(
-            "coin_id",
-            "price_date",
-            F.col("price_usd").cast("double").alias("price"),
-            F.col("volume_usd").alias("volume"),
-            F.col("market_cap_usd").alias("market_cap"),
-        )
+    rows = store.daily()
+    if start is not None or end is not None:
+        if start is not None:
+            rows = rows.filter((F.col("month") >= F.lit(start.replace(day=1))) & (F.col("price_date") >= F.lit(start)))
+        if end is not None:
+            rows = rows.filter((F.col("month") <= F.lit(end)) & (F.col("price_date") <= F.lit(end)))
+    elif days is not None:
+        months = store.months()
+        if not months:
+            rows = rows.limit(0)
+        else:
+            # The newest date lies in the newest month partition; read only that one.
+            newest = store.daily_table.read([months[-1]]).agg(F.max("price_date")).first()[0]
+            lo = newest - dt.timedelta(days=days)
+            rows = rows.filter((F.col("month") >= F.lit(lo.replace(day=1))) & (F.col("price_date") >= F.lit(lo)))
+    if keys is not None:
+        rows = rows.filter(F.col("coin_id").isin(*keys))
+    return rows.select(
+        "coin_id",
+        "price_date",
+        F.col("price_usd").cast("double").alias("price"),
+        F.col("volume_usd").alias("volume"),
+        F.col("market_cap_usd").alias("market_cap"),
     )
 
 
+def load_recent_series(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """The last ``days`` days of every coin, anchored at the store's newest date."""
+    return load_series(price_store(spark, data_dir), days=days)
+
+
+def quarantined_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed documents that yielded no daily row, with path, batch, landing time and reason."""
+    return price_store(spark, data_dir).quarantine().select("path", "batch_id", "landed_at", "reason")
+
+
 def latest_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market cap on each coin's newest stored day; NULL kept, no fallback to older days."""
     return (
