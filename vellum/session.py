@@ -62,15 +62,16 @@ def hadoop_fs(spark: SparkSession, path: str):
 
 
 def source_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short digest of a file or folder's path, sizes and modification times.
+    """A short digest of a file or folder's path, size and modification times.
 
-    Derived tables are kept under this digest, so a changed source never reuses
-    a table built from an older copy.
+    Derived tables are kept under this digest, so a changed source never reuses a
+    table built from an older copy. Only the path itself and its direct children
+    are examined (one listing call), never the whole tree.
     """
     fs, jpath = hadoop_fs(spark, path)
-    parts = [str(fs.makeQualified(jpath).toString())]
-    it = fs.listFiles(jpath, True)
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
+    status = fs.getFileStatus(jpath)
+    parts = [str(fs.makeQualified(jpath).toString()), f"{status.getLen()}:{status.getModificationTime()}"]
+    if status.isDirectory():
+        for st in fs.listStatus(jpath):
+            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
     return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
