@@ -181,3 +181,21 @@ def test_load_series_modes(spark, scratch):
     assert {r["price_date"] for r in recent} == {dt.date(2024, 1, 31), dt.date(2024, 2, 3)}
     alpha = prices.load_series(store, keys=["alpha-coin"], days=None).count()
     assert alpha == 3
+
+
+def test_racing_writers_never_mix_files(spark, scratch):
+    from pyspark.sql import types as T
+
+    from vellum.sources.versioned import ConcurrentWriteError, VersionedTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("part", T.StringType())])
+    root = os.path.join(scratch, "table")
+    first = VersionedTable(spark, root, "part", schema)
+    second = VersionedTable(spark, root, "part", schema)
+    # Both writers see version 0; the second one publishes after the first.
+    second_manifest = second.manifest()
+    first.replace_partitions(spark.createDataFrame([("a", "p1")], schema), ["p1"])
+    second.manifest = lambda: second_manifest
+    with pytest.raises(ConcurrentWriteError):
+        second.replace_partitions(spark.createDataFrame([("b", "p1")], schema), ["p1"])
+    assert [r["k"] for r in VersionedTable(spark, root, "part", schema).read().collect()] == ["a"]

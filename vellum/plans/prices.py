@@ -20,12 +20,13 @@ from vellum.session import checkpoint_root, source_fingerprint
 from vellum.sources.price_store import PriceStore
 from vellum.sources.snapshots import key_from_path, parse_landed
 from vellum.sources.tables import read_table
+from vellum.sources.versioned import ConcurrentWriteError
 
 SNAPSHOTS = "coin_snapshots"
 FLAGSHIP = "aurelian-coin"
 _BUILD_LOCK = threading.RLock()
 # Folder layout version of the derived tables; a new layout never reads older folders.
-LAYOUT = "layout5"
+LAYOUT = "layout6"
 
 
 def snapshots_path(data_dir: str) -> str:
@@ -49,7 +50,12 @@ def price_store(spark: SparkSession, data_dir: str) -> PriceStore:
     store = PriceStore(spark, store_root(spark, data_dir))
     with _BUILD_LOCK:
         if store.is_empty():
-            store.upsert(landed(spark, data_dir))
+            try:
+                store.upsert(landed(spark, data_dir))
+            except ConcurrentWriteError:
+                # Another process built the same store from the same source first.
+                if store.is_empty():
+                    raise
     return store
 
 

@@ -2,8 +2,12 @@
 
 Layout under ``root``::
 
-    data/<part>=<value>/v=<version>/part-*.parquet
-    _manifest/<version>.json      {"version": n, "partitions": {value: version, ...}, "meta": {...}}
+    data/<part>=<value>/v=<token>/part-*.parquet
+    _manifest/<version>.json      {"version": n, "partitions": {value: token, ...}, "meta": {...}}
+
+``token`` is the write's version number plus a random suffix, so two writers that
+race never put files into the same folder; only the manifest that is published
+first takes effect, and the other writer's files stay unreferenced.
 
 A write adds the new files of the touched partitions under a fresh version and then
 publishes a manifest naming, for every partition, the version to read. Readers only
@@ -16,6 +20,7 @@ from __future__ import annotations
 
 import json
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +31,10 @@ from vellum.session import hadoop_fs
 _LOCK = threading.Lock()
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer published the same table version first."""
+
+
 class VersionedTable:
     def __init__(
         self,
@@ -82,7 +91,7 @@ class VersionedTable:
 
     def _publish(self, manifest: dict) -> None:
         final = f"{self._manifest_dir()}/{manifest['version']:010d}.json"
-        tmp = f"{self._manifest_dir()}/_tmp-{manifest['version']:010d}.json"
+        tmp = f"{self._manifest_dir()}/_tmp-{manifest['version']:010d}-{uuid.uuid4().hex[:12]}.json"
         fs, tpath = hadoop_fs(self.spark, tmp)
         out = fs.create(tpath, True)
         try:
@@ -90,11 +99,11 @@ class VersionedTable:
         finally:
             out.close()
         _, fpath = hadoop_fs(self.spark, final)
-        if not fs.rename(tpath, fpath):
-            raise RuntimeError(f"could not publish manifest {final}; is another writer active?")
+        if fs.exists(fpath) or not fs.rename(tpath, fpath):
+            raise ConcurrentWriteError(f"manifest {final} already exists; another writer published first")
 
     # -- reading --------------------------------------------------------------------
-    def partitions(self) -> dict[str, int]:
+    def partitions(self) -> dict[str, str]:
         return dict(self.manifest()["partitions"])
 
     def read(self, only: list[str] | None = None) -> DataFrame:
@@ -107,7 +116,7 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         paths = [f"{self.root}/data/{self.partition_col}={k}/v={v}" for k, v in sorted(parts.items())]
         fields = [f for f in self.schema.fields if f.name not in self.nested]
-        fields.append(T.StructField("v", T.IntegerType()))
+        fields.append(T.StructField("v", T.StringType()))
         fields += [f for f in self.schema.fields if f.name in self.nested]
         read_schema = T.StructType(fields)
         df = self.spark.read.schema(read_schema).option("basePath", f"{self.root}/data").parquet(*paths)
@@ -124,7 +133,8 @@ class VersionedTable:
         with _LOCK:
             current = self.manifest()
             version = current["version"] + 1
-            out = rows.select(*self.schema.fieldNames()).withColumn("v", F.lit(version))
+            token = f"{version:08d}-{uuid.uuid4().hex[:12]}"
+            out = rows.select(*self.schema.fieldNames()).withColumn("v", F.lit(token))
             # Range partitioning keeps each task to a few neighbouring partitions, so a
             # partition is written as a handful of files while a large partition still
             # spreads over many tasks; sorting by ``cluster_by`` tightens row-group
@@ -137,19 +147,19 @@ class VersionedTable:
                 .partitionBy(self.partition_col, "v", *self.nested)
                 .parquet(f"{self.root}/data")
             )
-            written = self._written_partitions(version)
+            written = self._written_partitions(token)
             parts = dict(current["partitions"])
             for value in touched:
                 parts.pop(value, None)
             for value in written:
-                parts[value] = version
+                parts[value] = token
             merged_meta = dict(current.get("meta", {}))
             merged_meta.update(meta or {})
             manifest = {"version": version, "partitions": parts, "meta": merged_meta}
             self._publish(manifest)
             return manifest
 
-    def _written_partitions(self, version: int) -> list[str]:
+    def _written_partitions(self, token: str) -> list[str]:
         fs, path = hadoop_fs(self.spark, f"{self.root}/data")
         if not fs.exists(path):
             return []
@@ -159,7 +169,7 @@ class VersionedTable:
             name = st.getPath().getName()
             if not name.startswith(prefix):
                 continue
-            _, vpath = hadoop_fs(self.spark, f"{self.root}/data/{name}/v={version}")
+            _, vpath = hadoop_fs(self.spark, f"{self.root}/data/{name}/v={token}")
             if fs.exists(vpath):
                 found.append(self._unescape(name[len(prefix):]))
         return found
