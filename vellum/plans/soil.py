@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
@@ -54,10 +56,13 @@ def crop_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted F1 on test rows of a single-feature model per measurement, ranked."""
     rows = complete_split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
-    out = []
-    for f in FEATURES:
+    def screen(f):
         scored = _fit_multinomial(train, test, [f])
-        out.append((f, float(M.weighted_f1(scored, "crop", "predicted_crop").first()[0] or 0.0)))
+        return f, float(M.weighted_f1(scored, "crop", "predicted_crop").first()[0] or 0.0)
+
+    # One independent fit per measurement, submitted side by side.
+    with ThreadPoolExecutor(max_workers=len(FEATURES)) as pool:
+        out = list(pool.map(screen, FEATURES))
     rows.unpersist()
     df = spark.createDataFrame(out, "feature string, weighted_f1 double")
     return M.ranked(df, [], [F.col("weighted_f1").desc(), F.col("feature")])
