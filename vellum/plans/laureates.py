@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.operators import charts
+from vellum.operators import relational as R
 from vellum.sources.tables import read_table
 
 DOMINANT_COUNTRY = "United Boix"
@@ -66,8 +67,7 @@ def female_share_by_decade_category(spark: SparkSession, data_dir: str) -> DataF
 def first_female_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Female winners of the earliest year with one, ties kept."""
     fem = laureates(spark, data_dir).filter(F.col("sex") == "Female")
-    first = fem.agg(F.min("year").alias("year"))
-    return fem.join(first, "year", "left_semi").select("laureate_id", "year", "category", "full_name").distinct()
+    return R.rows_at_group_extreme(fem, [], "year", "min").select("laureate_id", "year", "category", "full_name").distinct()
 
 
 def repeat_winners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +77,7 @@ def repeat_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     name's rows are gathered into one window partition.
     """
     rows = laureates(spark, data_dir)
-    names = rows.groupBy("full_name").count().filter(F.col("count") >= 2).select("full_name")
-    return rows.join(names, "full_name", "left_semi").select(
+    return R.filter_groups(rows, ["full_name"], 2).select(
         "full_name", "laureate_id", "year", "category", "prize_share", "organization_name"
     )
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.functions.calendar import iso_timestamp, snapshot_file_name
+from vellum.operators import relational as R
 from vellum.operators import series
 from vellum.operators.profile import constraint_violations
 from vellum.session import checkpoint_root, source_fingerprint
@@ -237,21 +238,15 @@ def quarantined_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market cap on each coin's newest stored day; NULL kept, no fallback to older days."""
-    return (
-        daily(spark, data_dir)
-        .groupBy("coin_id")
-        .agg(
-            F.max("price_date").alias("latest_date"),
-            F.max_by("market_cap_usd", "price_date").alias("market_cap_usd"),
-        )
-    )
+    latest = R.latest_per_key(daily(spark, data_dir), ["coin_id"], "price_date", ["market_cap_usd"])
+    return latest.select("coin_id", F.col("latest_price_date").alias("latest_date"), "market_cap_usd")
 
 
 def drop_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-day falls followed by a rise per coin, mean rebound and latest market cap."""
     d = daily(spark, data_dir)
     events = series.drop_recovery(d.select("coin_id", "price_date", "price_usd"), "coin_id", "price_date", "price_usd")
-    caps = d.groupBy("coin_id").agg(F.max_by("market_cap_usd", "price_date").alias("market_cap_usd"))
+    caps = R.latest_per_key(d, ["coin_id"], "price_date", ["market_cap_usd"]).drop("latest_price_date")
     return events.join(caps, "coin_id", "left").select("coin_id", "drop_events", "avg_rebound_pct", "market_cap_usd")
 
 
