@@ -199,3 +199,22 @@ def test_racing_writers_never_mix_files(spark, scratch):
     with pytest.raises(ConcurrentWriteError):
         second.replace_partitions(spark.createDataFrame([("b", "p1")], schema), ["p1"])
     assert [r["k"] for r in VersionedTable(spark, root, "part", schema).read().collect()] == ["a"]
+
+
+def test_json_file_stream_resumes_after_stop(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(landing, "batch=000001"))
+    os.makedirs(os.path.join(landing, "batch=000002"))
+    with open(os.path.join(landing, "batch=000001", "alpha-coin_01-01-2024.json"), "w") as fh:
+        fh.write(doc("alpha-coin", 10.0))
+    root, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
+    store = run_ingest(spark, landing, root, ckpt, source="json", files_per_trigger=1)
+    assert [float(r["price_usd"]) for r in store.daily().collect()] == [10.0]
+    # A correction lands later under a new batch folder; the restarted stream picks it up.
+    path = os.path.join(landing, "batch=000002", "alpha-coin_01-01-2024.json")
+    with open(path, "w") as fh:
+        fh.write(doc("alpha-coin", 12.5))
+    os.utime(path, (dt.datetime(2030, 1, 1).timestamp(),) * 2)
+    store = run_ingest(spark, landing, root, ckpt, source="json", files_per_trigger=1)
+    rows = store.daily().collect()
+    assert len(rows) == 1 and float(rows[0]["price_usd"]) == 12.5 and rows[0]["batch_id"] == 2

@@ -41,6 +41,32 @@ def landed_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet"
     return reader.parquet(landing_dir)
 
 
+def landed_json_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of landed rows from ``*.json`` documents, each file read whole.
+
+    The batch id comes from a ``batch=N`` folder in the path (0 without one) and
+    the landing time is the file's modification time.
+    """
+    from pyspark.sql import functions as F
+
+    reader = spark.readStream.option("pathGlobFilter", "*.json").option("recursiveFileLookup", True)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    # ``wholetext`` must be the reader argument; as an option the text is still split into lines.
+    raw = reader.text(landing_dir, wholetext=True).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("content"),
+    )
+    batch = F.regexp_extract("path", r"batch=(\d+)", 1)
+    return raw.select(
+        "path",
+        F.when(batch != "", batch.cast("long")).otherwise(F.lit(0).cast("long")).alias("batch_id"),
+        "landed_at",
+        "content",
+    )
+
+
 def run_ingest(
     spark: SparkSession,
     landing_dir: str,
@@ -48,18 +74,25 @@ def run_ingest(
     checkpoint: str,
     glob: str = "*.parquet",
     files_per_trigger: int | None = None,
+    source: str = "parquet",
 ) -> PriceStore:
     """Process every file landed so far (``availableNow``), then stop; return the store.
 
-    Call again later to pick up new files: the checkpoint remembers what was done.
+    ``source`` is ``parquet`` for files of landed rows or ``json`` for a folder of
+    landed documents. Call again later to pick up new files: the checkpoint
+    remembers what was done.
     """
     store = PriceStore(spark, store_root)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         store.upsert(batch)
 
+    if source == "json":
+        stream = landed_json_stream(spark, landing_dir, files_per_trigger)
+    else:
+        stream = landed_stream(spark, landing_dir, glob, files_per_trigger)
     query = (
-        landed_stream(spark, landing_dir, glob, files_per_trigger)
+        stream
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
