@@ -174,3 +174,17 @@ INSTALLS_BY_TYPE_SQL = box_stats_sql(
     "installs",
     "mean_installs",
 )
+
+APP_SIZE_RATING_JOINT_SQL = CATALOG_SQL + """
+, rows AS (SELECT * FROM catalog WHERE rating IS NOT NULL AND size IS NOT NULL),
+kept AS (SELECT * FROM rows WHERE category IN (SELECT category FROM rows GROUP BY category HAVING count(*) >= 250)),
+b AS (
+    SELECT min(size) AS slo, (max(size) - min(size)) / 10 AS sw, min(rating) AS rlo, (max(rating) - min(rating)) / 10 AS rw
+    FROM kept
+), binned AS (
+    SELECT CAST(CASE WHEN sw = 0 THEN 1 ELSE 1 + (SELECT count(*) FROM range(1, 10) e(j) WHERE size >= slo + j * sw) END AS INTEGER) AS size_bin,
+           CAST(CASE WHEN rw = 0 THEN 1 ELSE 1 + (SELECT count(*) FROM range(1, 10) e(j) WHERE rating >= rlo + j * rw) END AS INTEGER) AS rating_bin
+    FROM kept, b
+)
+SELECT size_bin, rating_bin, count(*) AS apps FROM binned GROUP BY size_bin, rating_bin
+"""

@@ -484,3 +484,39 @@ UNION ALL SELECT 'rollup_unique_key', CAST(0 AS BIGINT)
 UNION ALL SELECT 'rollup_month_range', CAST(0 AS BIGINT)
 UNION ALL SELECT 'rollup_not_null', CAST(0 AS BIGINT)
 """
+
+SNAPSHOT_QUALITY_REPORT_SQL = r"""
+WITH named AS (
+    SELECT path, batch_id, landed_at, content, json_valid(content) AS ok,
+           regexp_replace(regexp_extract(path, '[^/]*$'), '\.json$', '') AS stem
+    FROM coin_snapshots
+), keyed AS (
+    SELECT *,
+           NULLIF(regexp_extract(stem, '^(.*)_([^_]*)$', 1), '') AS coin_id,
+           CAST(try_strptime(regexp_extract(stem, '^(.*)_([^_]*)$', 2), '%d-%m-%Y') AS DATE) AS price_date,
+           CASE WHEN ok THEN json_type(content, '$.market_data') END AS md,
+           CASE WHEN ok THEN json_type(content, '$.market_data.current_price.usd') END AS pt,
+           CASE WHEN ok THEN json_type(content, '$.market_data.total_volume.usd') END AS vt
+    FROM named
+), valid AS (
+    SELECT *, min(batch_id) OVER (PARTITION BY coin_id, price_date) AS first_batch
+    FROM keyed WHERE ok AND coin_id IS NOT NULL AND price_date IS NOT NULL
+)
+SELECT 'invalid_json' AS issue, count(*) FILTER (WHERE NOT ok) AS files FROM keyed
+UNION ALL SELECT 'no_market_data', count(*) FILTER (WHERE ok AND md IS DISTINCT FROM 'OBJECT') FROM keyed
+UNION ALL SELECT 'price_missing', count(*) FILTER (WHERE ok AND (pt IS NULL OR pt = 'NULL')) FROM keyed
+UNION ALL SELECT 'price_not_numeric',
+    count(*) FILTER (WHERE ok AND pt IS NOT NULL AND pt <> 'NULL' AND pt NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')) FROM keyed
+UNION ALL SELECT 'volume_missing',
+    count(*) FILTER (WHERE ok AND (vt IS NULL OR vt NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'))) FROM keyed
+UNION ALL SELECT 'repeated_delivery',
+    CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT path, landed_at, content FROM coin_snapshots)) AS BIGINT)
+    FROM coin_snapshots
+UNION ALL SELECT 'correction', count(*) FILTER (WHERE batch_id > first_batch) FROM valid
+"""
+
+EXPORT_SNAPSHOTS_SQL = DAILY_STORE_SQL + """
+SELECT coin_id, price_date, coin_id || '_' || strftime(price_date, '%d-%m-%Y') || '.json' AS file_name,
+       raw_json AS content
+FROM daily
+"""
