@@ -413,7 +413,7 @@ GROUP BY ALL
 """
 
 LATEST_MARKET_CAP_SQL = DAILY_STORE_SQL + """
-SELECT coin_id, max(price_date) AS latest_date, arg_max(market_cap_usd, price_date) AS market_cap_usd
+SELECT coin_id, max(price_date) AS latest_date, arg_max_null(market_cap_usd, price_date) AS market_cap_usd
 FROM daily GROUP BY coin_id
 """
 
@@ -428,7 +428,7 @@ DROP_RECOVERY_SQL = DAILY_STORE_SQL + """
     SELECT coin_id, CAST(pn - p AS DOUBLE) / CAST(p AS DOUBLE) * 100 AS rebound
     FROM priced WHERE p < p1 AND p1 < p2 AND p2 < p3 AND pn > p
 ), caps AS (
-    SELECT coin_id, arg_max(market_cap_usd, price_date) AS market_cap_usd FROM daily GROUP BY coin_id
+    SELECT coin_id, arg_max_null(market_cap_usd, price_date) AS market_cap_usd FROM daily GROUP BY coin_id
 )
 SELECT e.coin_id, count(*) AS drop_events, round(avg(rebound), 2) AS avg_rebound_pct, c.market_cap_usd
 FROM events e LEFT JOIN caps c USING (coin_id)
