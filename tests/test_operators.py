@@ -310,3 +310,15 @@ def test_ordered_rank_is_exact_within_groups(spark):
     for g in ("big", "small"):
         ranks = sorted(r["rank"] for r in out if r["g"] == g)
         assert ranks == list(range(len(ranks)))
+
+
+def test_app_sample_is_stable_distinct_and_exact(spark):
+    import os
+
+    from tests.conftest import data_root
+    from vellum.plans import apps
+
+    data_dir = os.path.join(data_root(), "odd")
+    a = [tuple(r) for r in apps.app_sample(spark, data_dir).collect()]
+    b = [tuple(r) for r in apps.app_sample(spark, data_dir).collect()]
+    assert len(a) == 5 and len(set(a)) == 5 and sorted(a, key=str) == sorted(b, key=str)

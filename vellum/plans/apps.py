@@ -89,7 +89,8 @@ def app_sample(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -
     input gives the same rows however the table is partitioned; ``limit`` after
     ``orderBy`` runs as a top-k without a full sort.
     """
-    rows = catalog(spark, data_dir).select("app", "category", "rating", "size", "installs", "app_type", "price")
+    # Distinct after the projection: rows that differed only in a dropped column coincide here.
+    rows = catalog(spark, data_dir).select("app", "category", "rating", "size", "installs", "app_type", "price").distinct()
     cols = [F.col(c) for c in rows.columns]
     key = F.xxhash64(F.lit(seed), *cols)
     tie = F.sha2(F.to_json(F.struct(*cols)), 256)
