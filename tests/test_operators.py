@@ -322,3 +322,11 @@ def test_app_sample_is_stable_distinct_and_exact(spark):
     a = [tuple(r) for r in apps.app_sample(spark, data_dir).collect()]
     b = [tuple(r) for r in apps.app_sample(spark, data_dir).collect()]
     assert len(a) == 5 and len(set(a)) == 5 and sorted(a, key=str) == sorted(b, key=str)
+
+
+def test_risk_label_matches_period_aggregate(spark):
+    prices = [100, 70, 45, 50, 52, 20, 21, 22, 23, 24]
+    df = series.returns(series_df(spark, prices, start=d(25)), "k", "t", "p", out="r").withColumn("m", F.trunc("t", "month"))
+    per_period = {r["m"]: r["risk_category"] for r in series.risk_by_period(df, "k", "t", "r", "m").collect()}
+    per_row = series.risk_label(df, "k", "t", "r", "m").collect()
+    assert all(row["risk_category"] == per_period[row["m"]] for row in per_row)

@@ -165,6 +165,32 @@ def risk_by_period(
     )
 
 
+def risk_label(
+    df: DataFrame,
+    key: str,
+    time: str,
+    ret: str,
+    period: str,
+    high: float = 0.5,
+    medium: float = 0.2,
+    out: str = "risk_category",
+) -> DataFrame:
+    """Every row labelled with its key-period's risk (as ``risk_by_period``, cumulative mode).
+
+    Computed with windows over ``(key, period)``, which reuse the exchange on
+    ``key``, so the label joins no aggregate back onto the rows.
+    """
+    nxt = F.lead(ret).over(_w([key, period], time))
+    drop = F.lit(1.0) - (F.lit(1.0) + F.col(ret)) * (F.lit(1.0) + nxt)
+    worst = F.max("_drop").over(Window.partitionBy(key, period))
+    label = (
+        F.when(worst >= high, F.lit(RISK_LEVELS[0]))
+        .when(worst >= medium, F.lit(RISK_LEVELS[1]))
+        .otherwise(F.lit(RISK_LEVELS[2]))
+    )
+    return df.withColumn("_drop", drop).withColumn(out, label).drop("_drop")
+
+
 def drop_recovery(df: DataFrame, key: str, time: str, value: str, drops: int = 3) -> DataFrame:
     """Events where ``drops`` consecutive falls end at ``t`` and ``t+1`` rises.
 

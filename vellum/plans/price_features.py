@@ -150,10 +150,7 @@ def series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     s = series_rows(spark, data_dir)
     out = series.returns(s, KEY, TIME, "price")
     out = out.withColumn("month_start", F.trunc(TIME, "month"))
-    risk = series.risk_by_period(out, KEY, TIME, "daily_return", "month_start").select(
-        KEY, "month_start", "risk_category"
-    )
-    out = out.join(risk, [KEY, "month_start"], "left").drop("month_start")
+    out = series.risk_label(out, KEY, TIME, "daily_return", "month_start").drop("month_start")
     out = series.trend_slope(out, KEY, TIME, "price", 8, out="trend_slope_8")
     out = series.rolling_variance(out, KEY, TIME, "price", 8, out="variance_8")
     out = series.volume_features(out, KEY, TIME, "volume", 7)
