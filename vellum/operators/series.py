@@ -191,14 +191,17 @@ def risk_label(
     return df.withColumn("_drop", drop).withColumn(out, label).drop("_drop")
 
 
-def drop_recovery(df: DataFrame, key: str, time: str, value: str, drops: int = 3) -> DataFrame:
+def drop_recovery(
+    df: DataFrame, key: str, time: str, value: str, drops: int = 3, carry: Sequence[str] = ()
+) -> DataFrame:
     """Events where ``drops`` consecutive falls end at ``t`` and ``t+1`` rises.
 
     NULL values are removed before neighbours are taken. The condition is
     ``p[t] < p[t-1] < ... < p[t-drops]`` and ``p[t+1] > p[t]``, all strict, so a
     longer fall counts once, at its bottom. Returns one row per key with at least
     one event: ``drop_events`` and ``avg_rebound_pct``, the mean of
-    ``(p[t+1] - p[t]) / p[t] * 100`` rounded half-up to 2 places.
+    ``(p[t+1] - p[t]) / p[t] * 100`` rounded half-up to 2 places. Columns in
+    ``carry`` must be constant per key and are passed through.
     """
     w = _w(key, time)
     s = df.filter(F.col(value).isNotNull())
@@ -209,11 +212,15 @@ def drop_recovery(df: DataFrame, key: str, time: str, value: str, drops: int = 3
     nxt = F.lead(value).over(w)
     cond = cond & (nxt > F.col(value))
     rebound = (nxt - F.col(value)).cast("double") / F.col(value).cast("double") * F.lit(100.0)
-    events = s.select(key, F.when(cond, rebound).alias("_rebound"), cond.alias("_event"))
+    events = s.select(key, *carry, F.when(cond, rebound).alias("_rebound"), cond.alias("_event"))
     return (
         events.filter(F.col("_event"))
         .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("drop_events"), F.round(F.avg("_rebound"), 2).alias("avg_rebound_pct"))
+        .agg(
+            F.count(F.lit(1)).alias("drop_events"),
+            F.round(F.avg("_rebound"), 2).alias("avg_rebound_pct"),
+            *[F.first(c).alias(c) for c in carry],
+        )
     )
 
 

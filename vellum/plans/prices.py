@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.calendar import iso_timestamp, snapshot_file_name
@@ -244,10 +244,15 @@ def latest_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-day falls followed by a rise per coin, mean rebound and latest market cap."""
-    d = daily(spark, data_dir)
-    events = series.drop_recovery(d.select("coin_id", "price_date", "price_usd"), "coin_id", "price_date", "price_usd")
-    caps = R.latest_per_key(d, ["coin_id"], "price_date", ["market_cap_usd"]).drop("latest_price_date")
-    return events.join(caps, "coin_id", "left").select("coin_id", "drop_events", "avg_rebound_pct", "market_cap_usd")
+    d = daily(spark, data_dir).select("coin_id", "price_date", "price_usd", "market_cap_usd")
+    # The newest row's market cap (NULL kept) from a whole-partition window over all
+    # rows, before NULL prices are dropped: one scan and one exchange on coin_id.
+    whole = Window.partitionBy("coin_id").orderBy("price_date").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    d = d.withColumn("market_cap_usd", F.last("market_cap_usd").over(whole))
+    events = series.drop_recovery(d, "coin_id", "price_date", "price_usd", carry=["market_cap_usd"])
+    return events.select("coin_id", "drop_events", "avg_rebound_pct", "market_cap_usd")
 
 
 def monthly_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
