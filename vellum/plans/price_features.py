@@ -323,3 +323,42 @@ mom AS (
 ), sk AS (SELECT column_name, CASE WHEN m2 > 0 THEN m3 / power(m2, 1.5) END AS skewness FROM mom)
 SELECT column_name, skewness, abs(skewness) AS abs_skewness, coalesce(abs(skewness) > 1.0, false) AS needs_log FROM sk
 """
+
+
+def risk_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a coin's monthly risk label moves from one level to another.
+
+    Consecutive months of a coin (by month, gaps allowed) form a transition
+    ``(from_risk, to_risk)``; counts are summed over coins, all nine pairs listed.
+    The window runs over one row per coin-month.
+    """
+    from pyspark.sql import Window
+
+    months = risk_months(spark, data_dir)
+    prev = F.lag("risk_category").over(Window.partitionBy(KEY).orderBy("month"))
+    moves = months.select(prev.alias("from_risk"), F.col("risk_category").alias("to_risk")).filter(
+        F.col("from_risk").isNotNull()
+    )
+    levels = series.RISK_LEVELS
+    aggs = [
+        F.count_if((F.col("from_risk") == a) & (F.col("to_risk") == b)).alias(f"c{i}{j}")
+        for i, a in enumerate(levels)
+        for j, b in enumerate(levels)
+    ]
+    cells = [
+        F.struct(F.lit(a).alias("from_risk"), F.lit(b).alias("to_risk"), F.col(f"c{i}{j}").alias("transitions"))
+        for i, a in enumerate(levels)
+        for j, b in enumerate(levels)
+    ]
+    return moves.agg(*aggs).select(F.explode(F.array(*cells)).alias("r")).select("r.*")
+
+
+RISK_TRANSITION_COUNTS_SQL = RISK_MONTHS_SQL + """
+, moves AS (
+    SELECT lag(risk_category) OVER (PARTITION BY coin_id ORDER BY month) AS from_risk, risk_category AS to_risk
+    FROM months
+), levels AS (SELECT * FROM (VALUES ('High Risk'), ('Medium Risk'), ('Low Risk')) t(l))
+SELECT a.l AS from_risk, b.l AS to_risk,
+       (SELECT count(*) FROM moves WHERE from_risk = a.l AND to_risk = b.l) AS transitions
+FROM levels a CROSS JOIN levels b
+"""
