@@ -144,6 +144,10 @@ class PriceStore:
         Returns ``{"batches": [...], "months": [...]}``. Safe to repeat: a replayed
         batch yields the same winners and creation times, so the rows do not change.
         """
+        # Cached for the length of the upsert: the touched months, the quarantine and
+        # the merge all read it, and each range-partitioned write runs its input twice
+        # (boundary sampling, then the write). A batch is one landing run; an initial
+        # load of a large landing area goes through the stream in bounded batches.
         parsed = parse_landed(landed).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return self._upsert_parsed(parsed)
