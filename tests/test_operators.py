@@ -330,3 +330,10 @@ def test_risk_label_matches_period_aggregate(spark):
     per_period = {r["m"]: r["risk_category"] for r in series.risk_by_period(df, "k", "t", "r", "m").collect()}
     per_row = series.risk_label(df, "k", "t", "r", "m").collect()
     assert all(row["risk_category"] == per_period[row["m"]] for row in per_row)
+
+
+def test_label_encode_sorted_with_missing_level(spark):
+    df = spark.createDataFrame([("b",), ("a",), (None,), ("b",)], "c string")
+    out = [r["c_encoded"] for r in C.label_encode(df, ["c"]).collect()]
+    # Sorted levels: a, b, nan.
+    assert out == [1, 0, 2, 1]

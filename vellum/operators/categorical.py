@@ -83,3 +83,23 @@ def level_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.simpleString() == "string" and f.name not in set(exclude)]
+
+
+MISSING_LEVEL = "nan"
+
+
+def label_encode(df: DataFrame, cols: Sequence[str], cap: int = 10_000) -> DataFrame:
+    """Add ``{col}_encoded``: the 0-based position of the value among the column's sorted levels.
+
+    A missing value is a level of its own, written ``nan``. Levels are found once
+    (capped at ``cap`` per column) and the encoding is then a projection.
+    """
+    out = df
+    for c in cols:
+        filled = F.coalesce(F.col(c).cast("string"), F.lit(MISSING_LEVEL))
+        levels = [r[0] for r in df.select(filled.alias("v")).distinct().orderBy("v").limit(cap + 1).collect()]
+        if len(levels) > cap:
+            raise ValueError(f"column {c} has more than {cap} levels")
+        position = F.array_position(F.array(*[F.lit(v) for v in levels]), filled) - 1
+        out = out.withColumn(f"{c}_encoded", position.cast("int"))
+    return out
