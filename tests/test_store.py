@@ -218,3 +218,17 @@ def test_json_file_stream_resumes_after_stop(spark, scratch):
     store = run_ingest(spark, landing, root, ckpt, source="json", files_per_trigger=1)
     rows = store.daily().collect()
     assert len(rows) == 1 and float(rows[0]["price_usd"]) == 12.5 and rows[0]["batch_id"] == 2
+
+
+def test_request_exports_union_by_name(spark, scratch):
+    from vellum.sources.tables import read_exports
+
+    folder = os.path.join(scratch, "pull_requests.parquet")
+    spark.createDataFrame([(1, "a", "2013-06-25T09:41:32Z")], "pid long, user string, date string").write.parquet(
+        os.path.join(folder, "export1")
+    )
+    spark.createDataFrame([("2014-01-01 00:00:00+00:00", 2, "b"), ("2013-06-25T09:41:32Z", 1, "a")], "date string, pid long, user string").write.parquet(
+        os.path.join(folder, "export2")
+    )
+    rows = sorted(tuple(r) for r in read_exports(spark, scratch, "pull_requests").select("pid", "user", "date").collect())
+    assert rows == [(1, "a", "2013-06-25T09:41:32Z"), (1, "a", "2013-06-25T09:41:32Z"), (2, "b", "2014-01-01 00:00:00+00:00")]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vellum.operators import models as M
 from vellum.operators import prep
 from vellum.operators.profile import column_profile, describe_numeric
-from vellum.sources.tables import read_table
+from vellum.sources.tables import read_positional
 
 LABEL = "c15"
 ID = "application_id"
@@ -25,7 +25,8 @@ SEED = 42
 
 
 def applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "card_applications")
+    """The header-less export, columns taken by position: the id, then ``c0..c15``."""
+    return read_positional(spark, data_dir, "card_applications", [ID, *[f"c{i}" for i in range(16)]])
 
 
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,40 @@ def read_jdbc(
         numPartitions=partitions,
         properties=props,
     )
+
+
+def read_positional(spark: SparkSession, data_dir: str, name: str, names: Sequence[str]) -> DataFrame:
+    """A table exported without a header: columns are taken by position and named ``names``.
+
+    Whatever the stored column names are, the i-th column becomes ``names[i]``.
+    """
+    df = read_table(spark, data_dir, name)
+    if len(df.columns) != len(names):
+        raise ValueError(f"{name} has {len(df.columns)} columns, expected {len(names)}")
+    return df.toDF(*names)
+
+
+def read_exports(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table delivered as one or more exports, unioned by column name.
+
+    ``{data_dir}/{name}.parquet`` may be a file (one export), a folder of part files
+    (one export), or a folder whose sub-folders are separate exports; the exports
+    are read separately and unioned by name, so an export with its columns in
+    another order, or missing one, still lines up.
+    """
+    from vellum.session import hadoop_fs
+
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    fs, jpath = hadoop_fs(spark, path)
+    status = fs.getFileStatus(jpath)
+    if not status.isDirectory():
+        return spark.read.parquet(path)
+    exports = [st.getPath().toString() for st in fs.listStatus(jpath) if st.isDirectory()]
+    parts = [spark.read.parquet(p) for p in sorted(exports)]
+    loose = [st for st in fs.listStatus(jpath) if st.isFile() and st.getPath().getName().endswith(".parquet")]
+    if loose or not parts:
+        parts.append(spark.read.option("pathGlobFilter", "*.parquet").parquet(path))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
