@@ -78,3 +78,14 @@ def test_crop_classifier_supports_sum_to_test_size(spark):
     test_rows = soil.complete_split(spark, data_dir).filter("split = 'test'").count()
     assert sum(r["support"] for r in out) == test_rows
     assert all(0.0 <= r["f1"] <= 1.0 for r in out)
+
+
+def test_second_save_keeps_the_first_model(spark, scratch):
+    df, _, _ = planted(spark, n=50)
+    first = M.linear_regression().fit(df)
+    second = M.linear_regression().fit(df.withColumn("label", F.col("label") * 2))
+    path = os.path.join(scratch, "ols")
+    assert M.save_model(spark, first, path, {"n": 1})
+    assert not M.save_model(spark, second, path, {"n": 2})
+    loaded, meta = M.load_model(spark, path)
+    assert meta == {"n": 1} and list(loaded.stages[0].coefficients) == pytest.approx(list(first.coefficients))
