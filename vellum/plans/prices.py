@@ -136,8 +136,8 @@ def snapshot_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many delivered files show each defect, before anything is stored.
 
     Three aggregates, no sort: defect flags in one pass, repeated deliveries as
-    group sizes per ``(path, landed_at, content)``, and corrections as valid rows
-    outside each key's first batch (from per key-and-batch counts).
+    group sizes per ``(path, landed_at, content digest)``, and corrections as
+    valid rows outside each key's first batch (from per key-and-batch counts).
     """
     parsed = parse_landed(landed(spark, data_dir))
     ok = ~F.col("invalid_json")
@@ -151,8 +151,10 @@ def snapshot_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = parsed.agg(*[F.count_if(c).alias(k) for k, c in flags.items()])
     defects = counts.unpivot([], list(flags), "issue", "files")
 
+    # Identical content is recognised by a SHA-256 digest, so the shuffle moves
+    # 32 bytes per delivery instead of the document.
     repeated = (
-        parsed.groupBy("path", "landed_at", "raw_json")
+        parsed.groupBy("path", "landed_at", F.sha2(F.col("raw_json"), 256).alias("_digest"))
         .count()
         .agg(F.sum(F.col("count") - 1).alias("files"))
         .select(F.lit("repeated_delivery").alias("issue"), F.coalesce("files", F.lit(0)).cast("long").alias("files"))
