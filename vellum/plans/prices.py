@@ -27,7 +27,7 @@ SNAPSHOTS = "coin_snapshots"
 FLAGSHIP = "aurelian-coin"
 _BUILD_LOCK = threading.RLock()
 # Folder layout version of the derived tables; a new layout never reads older folders.
-LAYOUT = "layout7"
+LAYOUT = "layout8"
 
 
 def snapshots_path(data_dir: str) -> str:
