@@ -89,3 +89,24 @@ def test_second_save_keeps_the_first_model(spark, scratch):
     assert not M.save_model(spark, second, path, {"n": 2})
     loaded, meta = M.load_model(spark, path)
     assert meta == {"n": 1} and list(loaded.stages[0].coefficients) == pytest.approx(list(first.coefficients))
+
+
+def test_forecast_dataset_is_scaled_on_train_rows_only(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from vellum.plans import forecast
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    data, meta = forecast.stored_dataset(spark, data_dir)
+    n = data.count()
+    train = data.filter(F.col("split") == "train")
+    assert train.count() == int(n * 0.8)
+    assert meta["features"] == forecast.feature_names() and meta["scaling"] == "standard"
+    arr = train.select(vector_to_array("features").alias("a"))
+    k = len(meta["features"])
+    stats = arr.select(*[F.col("a")[i].alias(f"f{i}") for i in range(k)]).agg(
+        *[F.avg(f"f{i}").alias(f"m{i}") for i in range(k)], *[F.stddev_pop(f"f{i}").alias(f"s{i}") for i in range(k)]
+    ).first()
+    for i in range(k):
+        assert stats[f"m{i}"] == pytest.approx(0.0, abs=1e-6)
+        assert stats[f"s{i}"] == pytest.approx(1.0, rel=1e-6) or stats[f"s{i}"] == pytest.approx(0.0, abs=1e-9)
