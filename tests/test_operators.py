@@ -337,3 +337,31 @@ def test_label_encode_sorted_with_missing_level(spark):
     out = [r["c_encoded"] for r in C.label_encode(df, ["c"]).collect()]
     # Sorted levels: a, b, nan.
     assert out == [1, 0, 2, 1]
+
+
+def test_robust_lowess_matches_numpy_reference(spark):
+    rng = np.random.default_rng(5)
+    xs = np.arange(21, dtype=float)
+    ys = 0.5 * xs + rng.normal(scale=0.5, size=21)
+    ys[[4, 13]] += 15.0  # two outliers the robustness steps should discount
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(xs, ys)], "x double, y double")
+    got = {r["x"]: r["fitted"] for r in charts.lowess(df, "x", "y", frac=0.5, iters=2).collect()}
+
+    def fit(weights):
+        k = math.ceil(0.5 * len(xs))
+        out = []
+        for x0 in xs:
+            dist = np.abs(xs - x0)
+            h = np.sort(dist)[k - 1]
+            w = np.where(dist / h < 1, (1 - (dist / h) ** 3) ** 3, 0.0) * weights
+            A = np.vstack([np.ones_like(xs), xs - x0]).T * np.sqrt(w)[:, None]
+            out.append(np.linalg.lstsq(A, ys * np.sqrt(w), rcond=None)[0][0])
+        return np.array(out)
+
+    fitted = fit(np.ones_like(xs))
+    for _ in range(2):
+        r = np.abs(ys - fitted)
+        s = np.sort(r)[math.ceil(0.5 * len(r)) - 1]  # the sketch's median: smallest value with half at or below
+        u = r / (6 * s)
+        fitted = fit(np.where(np.abs(u) < 1, (1 - u**2) ** 2, 0.0))
+    assert [got[x] for x in xs] == pytest.approx(list(fitted), rel=1e-6, abs=1e-9)

@@ -172,42 +172,44 @@ def lowess(df: DataFrame, x: str, y: str, by: Sequence[str] = (), frac: float =
     step reweights rows by the bisquare of their residual over six times the
     median absolute residual (approximate median).
 
-    Rows are reduced to sufficient statistics per ``(group, x)`` before the
-    grid join, so that join pairs distinct x values of a group, never rows.
+    Rows are reduced to weighted sums per ``(group, x)`` before the grid join, so
+    that join pairs distinct x values of a group, never rows. The rows are
+    checkpointed once; each robustness step reads them with the previous fit (a
+    small checkpointed table), so the plan does not grow with the iterations.
     Returns ``by..., x, fitted, n``.
     """
     by = list(by)
-    rows = df.select(*by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).dropna(
-        subset=["_x", "_y"]
-    )
-    rows = rows.withColumn("_rw", F.lit(1.0))
     checkpoint_root(df.sparkSession)
-    fitted = None
-    for step in range(iters + 1):
-        if step > 0:
-            res = rows.join(fitted.select(*by, "_x", "fitted"), [*by, "_x"]).withColumn(
-                "_r", F.abs(F.col("_y") - F.col("fitted"))
-            )
-            med = res.groupBy(*by).agg(F.percentile_approx("_r", 0.5, 10000).alias("_mad")) if by else res.groupBy().agg(
-                F.percentile_approx("_r", 0.5, 10000).alias("_mad")
-            )
-            res = res.join(med, by) if by else res.join(med)
-            u = F.try_divide(F.col("_r"), F.lit(6.0) * F.col("_mad"))
-            bisq = F.when(F.col("_mad") == 0, F.lit(1.0)).when(F.abs(u) < 1, F.pow(F.lit(1.0) - u * u, 2)).otherwise(0.0)
-            # Each pass reads the previous one twice; a checkpoint keeps the plan flat.
-            rows = res.select(*by, "_x", "_y", bisq.alias("_rw")).checkpoint(eager=True)
-        fitted = _lowess_pass(rows, by, frac)
-        if step < iters:
-            fitted = fitted.checkpoint(eager=True)
+    base = (
+        df.select(*by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
+        .dropna(subset=["_x", "_y"])
+        .checkpoint(eager=True)
+    )
+    fitted = _lowess_pass(_weighted_sums(base.withColumn("_rw", F.lit(1.0)), by), by, frac)
+    for _ in range(iters):
+        fitted = fitted.checkpoint(eager=True)
+        res = base.join(fitted.select(*by, "_x", "fitted"), [*by, "_x"]).withColumn(
+            "_r", F.abs(F.col("_y") - F.col("fitted"))
+        )
+        g = res.groupBy(*by) if by else res.groupBy()
+        med = g.agg(F.percentile_approx("_r", 0.5, 10000).alias("_mad"))
+        res = res.join(med, by) if by else res.join(med)
+        u = F.try_divide(F.col("_r"), F.lit(6.0) * F.col("_mad"))
+        bisq = F.when(F.col("_mad") == 0, F.lit(1.0)).when(F.abs(u) < 1, F.pow(F.lit(1.0) - u * u, 2)).otherwise(0.0)
+        fitted = _lowess_pass(_weighted_sums(res.withColumn("_rw", bisq), by), by, frac)
     return fitted.select(*by, F.col("_x").alias(x), "fitted", "n")
 
 
-def _lowess_pass(rows: DataFrame, by: list[str], frac: float) -> DataFrame:
-    stats = rows.groupBy(*by, "_x").agg(
+def _weighted_sums(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Per ``(group, x)``: row count, sum of robustness weights and of weighted y."""
+    return rows.groupBy(*by, "_x").agg(
         F.count(F.lit(1)).alias("_c"),
         F.sum("_rw").alias("_w0"),
         F.sum(F.col("_rw") * F.col("_y")).alias("_wy"),
     )
+
+
+def _lowess_pass(stats: DataFrame, by: list[str], frac: float) -> DataFrame:
     n = F.sum("_c").over(Window.partitionBy(*by))
     stats = stats.withColumn("n", n)
     grid = stats.select(*by, F.col("_x").alias("_x0"), "n")
