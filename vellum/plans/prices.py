@@ -50,12 +50,12 @@ def price_store(spark: SparkSession, data_dir: str) -> PriceStore:
     """
     store = PriceStore(spark, store_root(spark, data_dir))
     with _BUILD_LOCK:
-        if store.is_empty():
+        if not store.is_built():
             try:
                 store.upsert(landed(spark, data_dir))
             except ConcurrentWriteError:
                 # Another process built the same store from the same source first.
-                if store.is_empty():
+                if not store.is_built():
                     raise
     return store
 
@@ -124,7 +124,7 @@ def ingest_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
     root = f"{store_root(spark, data_dir, 'price_range')}/{RANGE_START}_{RANGE_END}"
     store = PriceStore(spark, root)
     with _BUILD_LOCK:
-        if store.is_empty():
+        if not store.is_built():
             ingest_range(spark, landed(spark, data_dir), root, RANGE_START, RANGE_END)
     return store.daily().select("coin_id", "price_date", "price_usd", "volume_usd", "market_cap_usd")
 

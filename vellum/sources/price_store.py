@@ -137,6 +137,10 @@ class PriceStore:
     def is_empty(self) -> bool:
         return not self.daily_table.partitions()
 
+    def is_built(self) -> bool:
+        """True once an upsert has published the daily table, even if it holds no rows."""
+        return self.daily_table.manifest()["version"] > 0
+
     # -- writing ----------------------------------------------------------------------
     def upsert(self, landed: DataFrame) -> dict:
         """Merge landed deliveries ``(path, batch_id, landed_at, content)`` into the store.
