@@ -110,3 +110,25 @@ def test_forecast_dataset_is_scaled_on_train_rows_only(spark):
     for i in range(k):
         assert stats[f"m{i}"] == pytest.approx(0.0, abs=1e-6)
         assert stats[f"s{i}"] == pytest.approx(1.0, rel=1e-6) or stats[f"s{i}"] == pytest.approx(0.0, abs=1e-9)
+
+
+def test_forecast_family_laws(spark):
+    from vellum.plans import forecast
+
+    data_dir = os.path.join(data_root(), "sf0.001")
+    metrics = forecast.forecast_next_price(spark, data_dir).collect()
+    assert sorted(r["model"] for r in metrics) == sorted(forecast.MODEL_NAMES)
+    for r in metrics:
+        assert r["rmse"] >= r["mae"] >= 0 and r["r2"] <= 1
+    assert [r["mape"] for r in metrics] == sorted(r["mape"] for r in metrics)
+    flags = forecast.model_comparison(spark, data_dir).collect()
+    for col in ("best_rmse", "best_mae", "best_r2", "best_mape"):
+        assert sum(r[col] for r in flags) >= 1
+    data, _ = forecast.stored_dataset(spark, data_dir)
+    n_test = data.filter("split = 'test'").count()
+    per_coin = forecast.forecast_by_coin(spark, data_dir).collect()
+    for name in forecast.MODEL_NAMES:
+        assert sum(r["rows"] for r in per_coin if r["model"] == name) == n_test
+    importances = forecast.forecast_feature_importance(spark, data_dir).collect()
+    for name in ("random_forest", "gradient_boosting", "gradient_boosting_deep"):
+        assert sum(r["importance"] for r in importances if r["model"] == name) == pytest.approx(1.0, abs=1e-9)
