@@ -30,6 +30,8 @@ SIMILARITY = 75
 #: The signature: chunks of b-bit hashes. All pairs that differ in at most CHUNKS * (CHUNK_ERRORS + 1) - 1 = 15 of
 #: the 32 places are found; a pair at the least similarity differs in 8 on average and is missed once in 45,000 times.
 CHUNKS, CHUNK_SIZE, CHUNK_ERRORS, BITS = 8, 4, 1, 20
+#: Sets on either side of a block that is compared at once.
+COMPARED_SETS = 1000
 SEEDS = mix(np.arange(1, CHUNKS * CHUNK_SIZE + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -112,23 +114,60 @@ def pivot_pairs(members: DataFrame) -> DataFrame:
     return beside.filter((F.col("node") != F.col("pivot.node")) & alike_in_size("size", "pivot.size")).select(*ordered("node", "pivot.node")).distinct()
 
 
-def remaining_pairs(members: DataFrame, components: DataFrame, compared: DataFrame) -> DataFrame:
-    """Pairs that share a key, are not connected yet and were not compared.
+def open_keys(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``key, node, component, outside`` for keys whose sets are not all connected or compared yet.
 
-    Only sets outside a key's largest component are paired, so a connected group gives no pairs.
+    ``outside`` marks sets beyond a key's largest component, ``n`` and ``n_outside`` count both. A key
+    of two sets had its only pair compared, and of keys with the very same sets one is enough.
     """
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("key").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("parts")).filter("parts > 1")
-    open_ = stored(placed.join(largest, "key"))
-    outside = open_.filter("component != largest").select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "size", "component")))
-    return (
-        open_.join(outside, "key")
-        .filter((F.col("component") != F.col("other_component")) & alike_in_size("size", "other_size"))
-        .select(*ordered("node", "other_node"))
-        .distinct()
-        .join(compared, ["a", "b"], "left_anti")
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("node"), 20)).alias("sets"))
+    largest = F.struct("n", "component")
+    keys = parts.groupBy("key").agg(
+        F.max(largest)["component"].alias("largest"), F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("n_outside"), F.sum("sets").alias("sets")
     )
+    keys = keys.filter("n > 2 and n_outside > 0").groupBy("sets", "n").agg(F.min(F.struct("key", "largest", "n_outside")).alias("kept"))
+    return placed.join(keys.select("n", "kept.*"), "key").select("key", "node", "component", (F.col("component") != F.col("largest")).alias("outside"), "n", "n_outside")
+
+
+def remaining_links(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between components (``a``, ``b``) that the pivots did not show.
+
+    Every set outside a key's largest component is compared with all sets of the key, in blocks of
+    bounded size. A block gives the components that are linked, never the pairs of sets.
+    """
+    rows = stored(open_keys(members, components))
+    blocks = lambda n: F.ceil(F.col(n) / COMPARED_SETS).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("node"), blocks(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    outside = rows.filter("outside").select("key", "node", "component", F.lit(True).alias("asks"), own("n_outside").alias("row"), every("n").alias("column"))
+    inside = rows.select("key", "node", "component", F.lit(False).alias("asks"), own("n").alias("column"), every("n_outside").alias("row"))
+    grid = outside.unionByName(inside).join(sets, "node")
+    return grid.groupBy("key", "row", "column").applyInArrow(linked_components, "a long, b long").distinct()
+
+
+def linked_components(block: pa.Table) -> pa.Table:
+    """The components of the asking sets of a block beside those of the sets that they are similar to."""
+    block = block.combine_chunks()
+    asks, components = block["asks"].to_numpy(), block["component"].to_numpy()
+    lists = block["shingles"].chunk(0)
+    starts, values = lists.offsets.to_numpy() - lists.offsets[0].as_py(), lists.flatten().to_numpy()
+    sizes = np.diff(starts)
+    answers = np.flatnonzero(~asks)
+    # An inverted index: for every shingle, the answering sets that hold it.
+    held = np.repeat(~asks, sizes)
+    order = np.argsort(values[held], kind="stable")
+    index, holders = values[held][order], np.repeat(np.arange(len(sizes)), sizes)[held][order]
+    links = set()
+    for i in np.flatnonzero(asks):
+        own = values[starts[i] : starts[i + 1]]
+        first, last = np.searchsorted(index, own), np.searchsorted(index, own, "right")
+        n = last - first
+        shared = np.bincount(holders[np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)], minlength=len(sizes))[answers]
+        similar = 100 * shared >= SIMILARITY * (len(own) + sizes[answers] - shared)
+        links.update((int(components[i]), int(c)) for c in np.unique(components[answers[similar]]) if c != components[i])
+    pairs = np.array(sorted(links), np.int64).reshape(-1, 2)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -150,12 +189,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     wanted = members.select("doc_id").distinct().hint("shuffle_hash")
     sets = stored(map_texts(docs.join(wanted, "doc_id", "left_semi"), [], named_sets, "node long, shingles array<long>").dropDuplicates(["node"]))
-    compared = stored(pivot_pairs(members))
-    components = stored(connected_components(confirmed(compared, sets)))
-    links = confirmed(remaining_pairs(members, components, compared), sets)
-    component_of = lambda end: components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
-    joined = links.join(component_of("a"), "a", "left").join(component_of("b"), "b", "left")
-    merged = connected_components(joined.select(F.coalesce("a_component", "a").alias("a"), F.coalesce("b_component", "b").alias("b")))
+    components = stored(connected_components(confirmed(pivot_pairs(members), sets)))
+    merged = connected_components(remaining_links(members, components, sets))
     return with_components(sketched, distinct, components, merged)
 
 
