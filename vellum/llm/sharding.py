@@ -17,8 +17,8 @@ RANGES = 4096
 def shard_evenly(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "source") -> DataFrame:
     """``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, 2, ... within a shard).
 
-    Shards differ by one row at most, and so do a stratum's rows, give or take one for each cut. Null
-    strata form a stratum. Rows with the same ``doc_id`` stand together; which of them comes first is
+    Shards differ by one row at most. Their rows of a stratum are off its even share by no more than two
+    plus the number of strata, however large it is. Null strata form a stratum. Rows with the same ``doc_id`` stand together; which of them comes first is
     open only where they are equal. Columns of ``docs`` that are called ``shard`` or ``slot`` are replaced.
     """
     columns = [c for c in docs.columns if c not in ("shard", "slot")]
