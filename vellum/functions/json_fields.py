@@ -10,13 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END = "~end~"
 # Variant type names that stand for JSON numbers.
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def parse_json_or_null(text: Column) -> Column:
-    """VARIANT of ``text``, or NULL when ``text`` is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of ``text``, or NULL when ``text`` is not exactly one valid JSON value.
+
+    Spark's parser stops after the first complete value. Parsed as the first element of
+    a list with a known second one, text that goes on after its value is found out.
+    Keys may repeat if the session sets ``spark.sql.variant.allowDuplicateKeys``.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
+    second, third = F.try_variant_get(listed, "$[1]", "string"), F.try_variant_get(listed, "$[2]", "variant")
+    return F.when((second == _END) & third.isNull(), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def is_json_number(variant: Column, path: str) -> Column:

@@ -14,7 +14,9 @@ def clean_numeric(col: Column, chars: str = "+,$") -> Column:
     ``'10,000+'`` gives 10000.0 and ``'$2.99'`` 2.99; text that is still not a
     number gives NULL rather than failing the job.
     """
-    return F.translate(col.cast("string"), chars, "").try_cast("double")
+    text = F.translate(col.cast("string"), chars, "")
+    # The cast alone would also read "10d" and "1f", which end in a type letter.
+    return F.when(~text.rlike(r"[dDfF]\s*$"), text.try_cast("double"))
 
 
 def strip_sentinel(col: Column, tokens: Iterable[str] = ("?",)) -> Column:

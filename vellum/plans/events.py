@@ -17,10 +17,10 @@ def floored_event_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running balance per user: purchases add their value, errors subtract it,
     the balance is floored at zero after every event and restarts at 0 on signup.
 
-    Events are ordered by time, then event id. Computed with running window sums
+    Events are ordered by time, then event id; an event delivered twice counts once. Computed with running window sums
     per user (no per-row Python).
     """
-    ev = read_table(spark, data_dir, "events").filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    ev = read_table(spark, data_dir, "events").filter(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).distinct()
     delta = (
         F.when(F.col("event_type").isin(*CREDIT_TYPES), F.col("value"))
         .when(F.col("event_type").isin(*DEBIT_TYPES), -F.col("value"))

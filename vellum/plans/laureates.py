@@ -16,6 +16,11 @@ def laureates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "laureates")
 
 
+def trimmed(col: str) -> F.Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
+
+
 def decade(col: str = "year") -> F.Column:
     return (F.floor(F.col(col) / 10) * 10).cast("long")
 
@@ -28,7 +33,7 @@ def laureate_sex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_birth_countries(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most common trimmed birth countries, ranked (ties by name)."""
-    c = F.trim(F.col("birth_country"))
+    c = trimmed("birth_country")
     counts = (
         laureates(spark, data_dir)
         .filter(F.col("birth_country").isNotNull())
@@ -46,7 +51,7 @@ def top_birth_countries(spark: SparkSession, data_dir: str, n: int = 10) -> Data
 
 def dominant_country_share_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each decade's rows born in the dominant country (NULL counts as not)."""
-    born = F.coalesce(F.trim(F.col("birth_country")) == DOMINANT_COUNTRY, F.lit(False))
+    born = F.coalesce(trimmed("birth_country") == DOMINANT_COUNTRY, F.lit(False))
     return (
         laureates(spark, data_dir)
         .groupBy(decade().alias("decade"))

@@ -1,13 +1,14 @@
 """Landed price documents, the daily store and its monthly roll-up.
 
 The store is built from the ``coin_snapshots`` table by ``PriceStore.upsert``
-under the session's shared checkpoint folder, keyed by a fingerprint of the
-source, so every job in this module shares one parse of the documents.
+under the session's shared checkpoint folder and kept up to date with it, so every
+job in this module shares one parse of the documents.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import threading
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,7 +28,7 @@ SNAPSHOTS = "coin_snapshots"
 FLAGSHIP = "aurelian-coin"
 _BUILD_LOCK = threading.RLock()
 # Folder layout version of the derived tables; a new layout never reads older folders.
-LAYOUT = "layout8"
+LAYOUT = "layout9"
 
 
 def snapshots_path(data_dir: str) -> str:
@@ -42,21 +43,28 @@ def store_root(spark: SparkSession, data_dir: str, kind: str = "price_store") ->
     return f"{checkpoint_root(spark)}/vellum/{LAYOUT}/{kind}/{source_fingerprint(spark, snapshots_path(data_dir))}"
 
 
+def lasting_root(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """The folder of a store that outlives changes of its landing table."""
+    name = hashlib.sha1(snapshots_path(data_dir).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/vellum/{LAYOUT}/{kind}/{name}"
+
+
 def price_store(spark: SparkSession, data_dir: str) -> PriceStore:
-    """The daily store built from every landed document of ``data_dir``.
+    """The daily store of every landed document of ``data_dir``, brought up to date.
 
-    Built on first use and reused afterwards; the source fingerprint in its path
-    means a changed landing table gets a store of its own.
+    Only files that landed since the last call are merged. Rows of a file that was changed or
+    removed cannot be told apart in the store, so then a new one is built from all files.
     """
-    store = PriceStore(spark, store_root(spark, data_dir))
+    landing, root = snapshots_path(data_dir), lasting_root(spark, data_dir, "price_store")
     with _BUILD_LOCK:
-        if not store.is_built():
-            try:
-                store.upsert(landed(spark, data_dir))
-            except ConcurrentWriteError:
-                # Another process built the same store from the same source first.
-                if not store.is_built():
-                    raise
+        build = 0
+        while (store := PriceStore(spark, f"{root}/build={build}")).lost_files(landing):
+            build += 1
+        try:
+            store.ingest(landing)
+        except ConcurrentWriteError:
+            # Another process merged the same files first; what it left is merged here.
+            store.ingest(landing)
     return store
 
 
@@ -350,11 +358,10 @@ def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     with _BUILD_LOCK:
         store = run_ingest(
             spark,
-            data_dir,
+            snapshots_path(data_dir),
             f"{root}/store",
             f"{root}/checkpoint",
-            glob=f"{SNAPSHOTS}.parquet",
-            files_per_trigger=1,
+            files_per_trigger=200,
         )
     return store.daily().select("coin_id", "price_date", "price_usd", "volume_usd", "market_cap_usd")
 

@@ -33,8 +33,9 @@ def soil_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_matrix(soil(spark, data_dir), FEATURES)
 
 
-def complete_split(spark: SparkSession, data_dir: str, test_fraction: float = 0.2) -> DataFrame:
-    rows = soil(spark, data_dir).dropna(subset=[*FEATURES, "crop"])
+def complete_split(spark: SparkSession, data_dir: str, features: list[str], test_fraction: float = 0.2) -> DataFrame:
+    """Samples with a crop and all of ``features``, split into ``train`` and ``test``."""
+    rows = soil(spark, data_dir).dropna(subset=[*features, "crop"])
     return prep.hash_split(rows, ID, test_fraction, SEED)
 
 
@@ -54,7 +55,7 @@ def _fit_multinomial(train: DataFrame, test: DataFrame, features: list[str]) ->
 
 def crop_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted F1 on test rows of a single-feature model per measurement, ranked."""
-    rows = complete_split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = complete_split(spark, data_dir, FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     def screen(f):
         scored = _fit_multinomial(train, test, [f])
@@ -70,9 +71,10 @@ def crop_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crop_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-crop support, precision, recall and F1 of a model on n, k and ph."""
-    rows = complete_split(spark, data_dir)
+    features = ["n", "k", "ph"]
+    rows = complete_split(spark, data_dir, features)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
-    scored = _fit_multinomial(train, test, ["n", "k", "ph"])
+    scored = _fit_multinomial(train, test, features)
     q = M.per_class_quality(scored, "crop", "predicted_crop")
     return q.select(F.col("cls").alias("crop"), "support", "precision", "recall", "f1")
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def local_session(
@@ -34,9 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that jobs use for checkpoints and derived tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). When
-    neither is set, fall back to a folder under the SQL warehouse, which on a
-    cluster is shared storage, and register it as the checkpoint folder so that
-    ``DataFrame.checkpoint()`` works.
+    neither is set, a local session uses a folder under its SQL warehouse; on a
+    cluster that folder may lie on one machine, so there the setting is required.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None)
@@ -46,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             # The context appends a random child folder; its parent is the root.
             root = current.rstrip("/").rsplit("/", 1)[0]
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_vellum_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
@@ -61,17 +63,20 @@ def hadoop_fs(spark: SparkSession, path: str):
     return fs, jpath
 
 
-def source_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short digest of a file or folder's path, size and modification times.
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path, length, modified`` of every file of a stored table, at any depth, listed without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select("path", "length", F.col("modificationTime").alias("modified"))
+
+
+def source_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short digest of all files of the given tables.
 
     Derived tables are kept under this digest, so a changed source never reuses a
-    table built from an older copy. Only the path itself and its direct children
-    are examined (one listing call), never the whole tree.
+    table built from an older copy, however deep the changed file lies.
     """
-    fs, jpath = hadoop_fs(spark, path)
-    status = fs.getFileStatus(jpath)
-    parts = [str(fs.makeQualified(jpath).toString()), f"{status.getLen()}:{status.getModificationTime()}"]
-    if status.isDirectory():
-        for st in fs.listStatus(jpath):
-            parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
+    digest = hashlib.sha1()
+    for path in paths:
+        mark = F.xxhash64("path", "length", "modified").cast("decimal(38, 0)")
+        digest.update(repr((path, *stored_files(spark, path).agg(F.count("*"), F.sum(mark)).first())).encode())
+    return digest.hexdigest()[:16]

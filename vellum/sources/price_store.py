@@ -1,12 +1,14 @@
 """The daily price store and its monthly roll-up.
 
-Two versioned tables (see ``vellum.sources.versioned``) under one root:
+Versioned tables (see ``vellum.sources.versioned``) under one root:
 
 - ``daily``   one row per ``(coin_id, price_date)``, partitioned by ``month``
               (first day of the month of ``price_date``).
 - ``rollup``  one row per ``(coin_id, year, month)`` with max, min and mean of
               the non-NULL prices and their count, partitioned by ``period``.
 - ``quarantine`` every delivery that yielded no row, with its path and reason.
+- ``files``   the landed files that the store holds. A file is entered last, after
+              the other tables, so a merge that was interrupted is done again.
 
 ``upsert`` merges a batch of landed deliveries: it re-reads only the months the
 batch touches, keeps the latest valid landing per key, rewrites those months, and
@@ -18,11 +20,14 @@ the same store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vellum.session import stored_files
 from vellum.sources.snapshots import merge_candidates, parse_landed, quarantined
 from vellum.sources.versioned import VersionedTable
 
@@ -65,8 +70,18 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("modified", T.TimestampType()),
+        T.StructField("taken", T.StringType()),
+    ]
+)
+
+
 def mean_half_up(total: F.Column, count: F.Column, scale: int = 8) -> F.Column:
-    """Exact mean of non-negative decimals with ``scale`` places, rounded half-up to ``scale`` places.
+    """Exact mean of decimals with ``scale`` places, rounded half-up (away from zero) to ``scale`` places.
 
     Works on the unscaled integer sum ``S`` so no intermediate rounding can tip a
     result the wrong way: with ``r = S mod n``, ``q = (S - r) / n`` is an exact
@@ -74,12 +89,13 @@ def mean_half_up(total: F.Column, count: F.Column, scale: int = 8) -> F.Column:
     keeps Spark's decimal results exact (an exact quotient, and a final division
     by a power of ten with room for all digits).
     """
-    unscaled = (total * F.lit(10**scale)).cast("decimal(38,0)")
+    unscaled = (F.abs(total) * F.lit(10**scale)).cast("decimal(38,0)")
     n = count.cast("decimal(20,0)")
     rem = unscaled % n
     q = ((unscaled - rem) / n).cast("decimal(38,0)")
     rounded = F.when(rem * 2 >= n, q + 1).otherwise(q).cast("decimal(20,0)")
-    return F.when(count > 0, (rounded / F.lit(10**scale)).cast(f"decimal(20,{scale})"))
+    mean = (rounded / F.lit(10**scale)).cast(f"decimal(20,{scale})")
+    return F.when(count > 0, F.when(total < 0, -mean).otherwise(mean))
 
 
 def monthly_rollup(daily: DataFrame) -> DataFrame:
@@ -116,6 +132,7 @@ class PriceStore:
         self.quarantine_table = VersionedTable(
             spark, f"{self.root}/quarantine", "landed_month", QUARANTINE_SCHEMA, cluster_by=("path",)
         )
+        self.files_table = VersionedTable(spark, f"{self.root}/files", "taken", FILES_SCHEMA, cluster_by=("path",))
 
     # -- reading ----------------------------------------------------------------------
     def daily(self) -> DataFrame:
@@ -131,17 +148,38 @@ class PriceStore:
     def months(self) -> list[str]:
         return sorted(self.daily_table.partitions())
 
-    def applied_batches(self) -> set[int]:
-        return set(self.daily_table.manifest()["meta"].get("applied_batches", []))
-
     def is_empty(self) -> bool:
         return not self.daily_table.partitions()
 
     def is_built(self) -> bool:
-        """True once an upsert has published the daily table, even if it holds no rows."""
-        return self.daily_table.manifest()["version"] > 0
+        """True once an upsert has published the roll-up, its last table, even if it holds no rows."""
+        return self.rollup_table.manifest()["version"] > 0
+
+    def lost_files(self, landing: str) -> bool:
+        """Whether a file that the store holds was changed or removed since."""
+        held = self.files_table.read().drop("taken")
+        return not held.join(stored_files(self.spark, landing), held.columns, "left_anti").isEmpty()
 
     # -- writing ----------------------------------------------------------------------
+    def ingest(self, landing: str, files_per_batch: int = 200) -> int:
+        """Merge the files of a landing table that the store does not hold yet, and return their number.
+
+        Files may lie at any depth. They are taken oldest first, in batches that bound what
+        one merge rewrites and holds.
+        """
+        columns = FILES_SCHEMA.fieldNames()[:3]
+        done = 0
+        while True:
+            files = stored_files(self.spark, landing).filter("path like '%.parquet'")
+            new = files.join(self.files_table.read(), columns, "left_anti").orderBy("modified", "path").limit(files_per_batch).collect()
+            if not new:
+                return done
+            self.upsert(self.spark.read.parquet(*[f.path for f in new]).select("path", "batch_id", "landed_at", "content"))
+            taken = uuid.uuid4().hex
+            rows = self.spark.createDataFrame([(*f, taken) for f in new], FILES_SCHEMA)
+            self.files_table.replace_partitions(rows, [taken])
+            done += len(new)
+
     def upsert(self, landed: DataFrame) -> dict:
         """Merge landed deliveries ``(path, batch_id, landed_at, content)`` into the store.
 
@@ -150,8 +188,7 @@ class PriceStore:
         """
         # Cached for the length of the upsert: the touched months, the quarantine and
         # the merge all read it, and each range-partitioned write runs its input twice
-        # (boundary sampling, then the write). A batch is one landing run; an initial
-        # load of a large landing area goes through the stream in bounded batches.
+        # (boundary sampling, then the write). Batches are bounded by ``ingest`` and the stream.
         parsed = parse_landed(landed).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return self._upsert_parsed(parsed)
@@ -171,7 +208,6 @@ class PriceStore:
             return {"batches": [], "months": []}
         months = sorted(m.isoformat() for m in keys["months"])
         bad_months = sorted(d.isoformat() for d in keys["bad_months"])
-        applied = sorted(self.applied_batches() | set(batch_ids))
 
         if bad_months:
             bad = quarantined(parsed).withColumn("landed_month", F.trunc(F.to_date(F.col("landed_at")), "month"))
@@ -193,9 +229,7 @@ class PriceStore:
         )
         existing = self.daily_table.read(months).drop("month")
         merged = merge_candidates(existing.unionByName(new)).withColumn("month", month)
-        self.daily_table.replace_partitions(merged, months, {"applied_batches": applied})
-        if not months:
-            return {"batches": batch_ids, "months": []}
+        self.daily_table.replace_partitions(merged, months)
 
         # Recompute the roll-up of exactly the coin-months the batch touched, from the
         # daily months just written (a stored table, so no lineage back to the merge).

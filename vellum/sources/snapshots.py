@@ -86,6 +86,8 @@ def parse_landed(landed: DataFrame) -> DataFrame:
     defect flags ``has_market_data, price_present, price_numeric, volume_numeric``.
     ``valid`` is false for content that is not JSON or a name that does not parse.
     """
+    # JSON allows a key to repeat; the last value counts.
+    landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     coin, date = key_from_path(F.col("path"))
     doc = parse_json_or_null(F.col("content"))
     return (
