@@ -334,9 +334,16 @@ def test_risk_label_matches_period_aggregate(spark):
 
 def test_label_encode_sorted_with_missing_level(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("b",)], "c string")
-    out = [r["c_encoded"] for r in C.label_encode(df, ["c"]).collect()]
-    # Sorted levels: a, b, nan.
-    assert out == [1, 0, 2, 1]
+    out = [(r["c"], r["c_encoded"]) for r in C.label_encode(df, ["c"]).collect()]
+    # Sorted levels: a, b, nan. Rows of a join come in any order.
+    assert sorted(out, key=str) == [("a", 0), ("b", 1), ("b", 1), (None, 2)]
+
+
+def test_label_encode_takes_any_number_of_levels(spark):
+    df = spark.range(20_000).select(F.concat(F.lit("é"), F.reverse(F.col("id").cast("string")), F.lit("\n")).alias("c"))
+    levels = sorted({r["c"] for r in df.collect()}, key=str.encode)
+    out = {r["c"]: r["c_encoded"] for r in C.label_encode(df, ["c"]).collect()}
+    assert out == {level: k for k, level in enumerate(levels)}
 
 
 def test_robust_lowess_matches_numpy_reference(spark):

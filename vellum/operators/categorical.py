@@ -72,13 +72,16 @@ def level_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column_name, level, code)``: each column's distinct non-NULL values with their
     0-based position in ascending binary string order.
 
-    Distinct levels are found first; the numbering window then runs per column
-    over those levels only.
+    Levels are numbered within their first two characters, after those of all earlier
+    beginnings, so that no task sorts a whole column of free text.
     """
     long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], list(cols), "column_name", "level")
-    levels = long.filter(F.col("level").isNotNull()).distinct()
-    code = F.row_number().over(Window.partitionBy("column_name").orderBy("level")) - 1
-    return levels.withColumn("code", code.cast("int"))
+    levels = long.filter(F.col("level").isNotNull()).distinct().withColumn("_start", F.substring("level", 1, 2))
+    before = Window.partitionBy("column_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = levels.groupBy("column_name", "_start").agg(F.count("*").alias("_n")).withColumn("_earlier", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    place = F.row_number().over(Window.partitionBy("column_name", "_start").orderBy("level")) - 1
+    numbered = levels.join(earlier, ["column_name", "_start"]).withColumn("code", (F.col("_earlier") + place).cast("int"))
+    return numbered.select("column_name", "level", "code")
 
 
 def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -88,18 +91,15 @@ def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 MISSING_LEVEL = "nan"
 
 
-def label_encode(df: DataFrame, cols: Sequence[str], cap: int = 10_000) -> DataFrame:
+def label_encode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Add ``{col}_encoded``: the 0-based position of the value among the column's sorted levels.
 
-    A missing value is a level of its own, written ``nan``. Levels are found once
-    (capped at ``cap`` per column) and the encoding is then a projection.
+    A missing value is a level of its own, written ``nan``. Codes are joined to the rows, so
+    a column may have any number of levels.
     """
     out = df
     for c in cols:
         filled = F.coalesce(F.col(c).cast("string"), F.lit(MISSING_LEVEL))
-        levels = [r[0] for r in df.select(filled.alias("v")).distinct().orderBy("v").limit(cap + 1).collect()]
-        if len(levels) > cap:
-            raise ValueError(f"column {c} has more than {cap} levels")
-        position = F.array_position(F.array(*[F.lit(v) for v in levels]), filled) - 1
-        out = out.withColumn(f"{c}_encoded", position.cast("int"))
+        codes = level_dictionary(df.select(filled.alias(c)), [c]).select(F.col("level").alias("_level"), F.col("code").alias(f"{c}_encoded"))
+        out = out.join(codes, filled == F.col("_level")).drop("_level")
     return out

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from vellum.operators import models as M
 from vellum.operators import prep
+from vellum.operators.categorical import label_encode
 from vellum.operators.profile import column_profile, describe_numeric
-from vellum.sources.tables import read_positional
+from vellum.sources.tables import read_headerless, read_positional
 
 LABEL = "c15"
 ID = "application_id"
@@ -66,6 +67,29 @@ def application_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.log1p_columns(df, ["c2", "c7", "c10", "c14"])
 
 
+FILE_SCHEMA = ", ".join(
+    [f"{ID} long", *(f"c{i} {dict(c2='double', c7='double', c10='long', c14='long').get(f'c{i}', 'string')}" for i in range(16))]
+)
+
+
+def application_file(spark: SparkSession, path: str) -> DataFrame:
+    """A header-less CSV export as a typed table whose categories are codes.
+
+    ``?`` marks a missing value. ``c1`` and ``c13`` hold plain decimal numbers as text; anything
+    else there is NULL. Every other text column becomes ``{col}_encoded``, where a missing value
+    is the level ``nan``.
+    """
+    rows = read_headerless(spark, path, schema=FILE_SCHEMA, names=[ID, *(f"c{i}" for i in range(16))])
+    text = [f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"]
+    rows = prep.sentinel_to_null(rows, text)
+    for c in TEXT_NUMBERS:
+        bare = F.regexp_replace(c, r"^\s+|\s+$", "")
+        rows = rows.withColumn(c, F.when(bare.rlike(r"^[+-]?[0-9]+([.][0-9]+)?$"), bare.try_cast("double")))
+    coded = [c for c in text if c not in TEXT_NUMBERS]
+    order = [ID, *(f"c{i}_encoded" if f"c{i}" in coded else f"c{i}" for i in range(16))]
+    return label_encode(rows, coded).select(*order)
+
+
 # -- classifier -------------------------------------------------------------------------------------
 
 

@@ -12,21 +12,30 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Every field is quoted, so text keeps its commas, quotes, line breaks and outer blanks, and empty
+#: text stays apart from a missing value, which is written as this.
+CSV_NULL = "\\N"
+CSV_OPTIONS = {"escape": '"', "multiLine": True, "nullValue": CSV_NULL, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    """Export a table as CSV files that ``read_csv`` and ``read_headerless`` read back unchanged."""
+    df.write.options(**CSV_OPTIONS, quoteAll=True, emptyValue="").csv(path, header=header)
+
+
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """CSV with a header row, quoted fields holding commas, UTF-8.
+    """CSV with a header row, UTF-8; quoted fields may hold commas and line breaks.
 
     Pass ``schema`` in production; without it types are inferred, which costs an
     extra pass over the files.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", False)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+    reader = spark.read.options(**CSV_OPTIONS, header=True)
+    return reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", True).csv(path)
 
 
 def read_headerless(spark: SparkSession, path: str, names: Sequence[str] | None = None, schema=None) -> DataFrame:
     """CSV without a header: columns are positional and get ``names`` (default ``c0..cN``)."""
-    reader = spark.read.option("header", False).option("escape", '"')
+    reader = spark.read.options(**CSV_OPTIONS, header=False)
     df = reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", True).csv(path)
     if names is None:
         names = [f"c{i}" for i in range(len(df.columns))]
