@@ -75,8 +75,10 @@ def test_scaling_is_fitted_on_train_rows_only(spark):
 def test_crop_classifier_supports_sum_to_test_size(spark):
     data_dir = os.path.join(data_root(), "sf0.001")
     out = soil.crop_classifier(spark, data_dir).collect()
-    test_rows = soil.complete_split(spark, data_dir).filter("split = 'test'").count()
-    assert sum(r["support"] for r in out) == test_rows
+    split = soil.complete_split(spark, data_dir, ["n", "k", "ph"])
+    usable = soil.soil(spark, data_dir).filter("n is not null and k is not null and ph is not null and crop is not null")
+    assert split.count() == usable.count()
+    assert sum(r["support"] for r in out) == split.filter("split = 'test'").count()
     assert all(0.0 <= r["f1"] <= 1.0 for r in out)
 
 

@@ -37,7 +37,10 @@ class SnapshotExport:
         return not self.table.partitions()
 
     def write(self, docs: DataFrame) -> None:
-        """Write ``(coin_id, price_date, raw_json)`` rows; later writes of a key replace earlier ones."""
+        """Write ``(coin_id, price_date, raw_json)`` rows, one for each coin and day.
+
+        Later writes of a coin and day replace earlier ones.
+        """
         month = F.trunc("price_date", "month")
         months = sorted(r[0].isoformat() for r in docs.select(month).distinct().collect())
         if not months:
@@ -48,16 +51,10 @@ class SnapshotExport:
             F.col("raw_json").alias("content"),
             "price_date",
             month.alias("month"),
-            F.lit(1).alias("_order"),
-        )
-        old = self.table.read(months).withColumn("_order", F.lit(0))
-        keep = F.max_by(F.struct("file_name", "content"), "_order")
-        merged = (
-            old.unionByName(new)
-            .groupBy("coin_id", "price_date", "month")
-            .agg(keep.alias("_k"))
-            .select("coin_id", "_k.file_name", "_k.content", "price_date", "month")
         )
+        # Days that are written again lose their old document; no document is grouped or sorted for it.
+        kept = self.table.read(months).join(new.select("coin_id", "price_date"), ["coin_id", "price_date"], "left_anti")
+        merged = kept.unionByName(new)
         self.table.replace_partitions(merged, months)
 
     def read(self) -> DataFrame:
