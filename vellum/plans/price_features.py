@@ -8,13 +8,13 @@ the busiest coin.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.calendar import calendar_fields
 from vellum.operators import series
 from vellum.operators.profile import approx_quartiles, skew_report
-from vellum.plans.prices import DAILY_STORE_SQL, series_rows
+from vellum.plans.prices import DAILY_STORE_SQL, FLAGSHIP, series_rows
 from vellum.sources.tables import read_table
 
 KEY, TIME = "coin_id", "price_date"
@@ -26,6 +26,34 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.returns(s, KEY, TIME, "price").select(KEY, TIME, "daily_return")
 
 
+def market_context_features(spark: SparkSession, data_dir: str, dates: int = 30) -> DataFrame:
+    """Each coin-day beside the market: its total value, the flagship's share, and how closely the coin follows the flagship.
+
+    The correlation of daily returns covers the latest ``dates`` days on which both have one.
+    """
+    rows = series.returns(series_rows(spark, data_dir), KEY, TIME, "price")
+    flagship = F.col(KEY) == FLAGSHIP
+    market = rows.groupBy(TIME).agg(
+        F.sum("market_cap").alias("market_cap_total"),
+        F.max(F.when(flagship, F.col("market_cap"))).alias("_flagship_cap"),
+        F.max(F.when(flagship, F.col("daily_return"))).alias("_flagship_return"),
+    )
+    both = F.col("daily_return").isNotNull() & F.col("_flagship_return").isNotNull()
+    joined = rows.join(market, TIME).withColumn("_both", both)
+    recent = Window.partitionBy(KEY, "_both").orderBy(TIME).rowsBetween(1 - dates, 0)
+    varies = (F.min("daily_return").over(recent) < F.max("daily_return").over(recent)) & (
+        F.min("_flagship_return").over(recent) < F.max("_flagship_return").over(recent)
+    )
+    close = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("daily_return", "_flagship_return").over(recent)))
+    known = F.when((F.count("*").over(recent) == dates) & varies, close)
+    # A struct carries an undefined correlation forward too.
+    latest = joined.withColumn("_corr", F.when(F.col("_both"), F.struct(known.alias("value"))))
+    return latest.select(
+        KEY, TIME, "market_cap_total", F.try_divide("_flagship_cap", "market_cap_total").alias("flagship_share"),
+        series.forward_filled("_corr", KEY, TIME)["value"].alias("flagship_corr_30"),
+    )
+
+
 def fill_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices carried forward, volume filled both ways, rows still without price dropped."""
     s = series_rows(spark, data_dir)
@@ -191,6 +219,28 @@ SELECT coin_id, price_date,
 FROM f
 """
 
+MARKET_CONTEXT_FEATURES_SQL = SERIES_SQL + """
+, r AS (
+    SELECT coin_id, price_date, market_cap,
+           pf / NULLIF(lag(pf) OVER (PARTITION BY coin_id ORDER BY price_date), 0) - 1 AS ret
+    FROM f
+), market AS (
+    SELECT price_date, sum(market_cap) AS total, max(market_cap) FILTER (coin_id = 'aurelian-coin') AS cap,
+           max(ret) FILTER (coin_id = 'aurelian-coin') AS flagship
+    FROM r GROUP BY price_date
+), known AS (
+    SELECT r.coin_id, r.price_date,
+           CASE WHEN count(*) OVER w = 30 AND min(ret) OVER w < max(ret) OVER w AND min(flagship) OVER w < max(flagship) OVER w
+                THEN corr(ret, flagship) OVER w END AS follows
+    FROM r JOIN market USING (price_date)
+    WHERE ret IS NOT NULL AND flagship IS NOT NULL
+    WINDOW w AS (PARTITION BY r.coin_id ORDER BY r.price_date ROWS 29 PRECEDING)
+)
+SELECT r.coin_id, r.price_date, total AS market_cap_total, cap / NULLIF(total, 0) AS flagship_share, follows AS flagship_corr_30
+FROM r JOIN market m ON m.price_date = r.price_date
+ASOF LEFT JOIN known k ON k.coin_id = r.coin_id AND k.price_date <= r.price_date
+"""
+
 FILL_SERIES_SQL = SERIES_SQL + """
 , g AS (
     SELECT coin_id, price_date, pf AS price,
