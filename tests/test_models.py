@@ -63,7 +63,7 @@ def test_approval_classifier_counts_sum_to_test_size(spark):
 
 def test_scaling_is_fitted_on_train_rows_only(spark):
     data_dir = os.path.join(data_root(), "sf0.001")
-    rows, names = applications.prepared(spark, data_dir)
+    rows = applications.prepared(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
     from pyspark.ml.functions import vector_to_array
 

@@ -138,9 +138,19 @@ def test_bin_intervals_open_below(spark):
 def test_one_hot_unseen_level_gives_zeros(spark):
     train = spark.createDataFrame([("a",), ("b",)], "c string")
     test = spark.createDataFrame([("c",), (None,)], "c string")
-    levels = prep.fit_levels(train, ["c"])
-    out = prep.one_hot(test, levels).collect()
+    out = prep.one_hot(test, {"c": ["a", "b"]}).collect()
     assert [(r["c_a"], r["c_b"]) for r in out] == [(0, 0), (0, 0)]
+    vectors, sizes = prep.one_hot_vectors(test, train, ["c"])
+    assert sizes == {"c": 2} and [list(r["c_vector"].toArray()) for r in vectors.collect()] == [[0, 0], [0, 0]]
+
+
+@pytest.mark.parametrize("drop_first", [False, True])
+def test_one_hot_vectors_of_many_levels(spark, drop_first):
+    rows = spark.range(20_000).select(F.format_string("%05d", "id").alias("c"), "id", F.lit(None).cast("string").alias("none"))
+    out, sizes = prep.one_hot_vectors(rows, rows, ["c", "none"], drop_first)
+    assert sizes == {"c": 20_000 - drop_first} and "none_vector" not in out.columns
+    places = {r["id"]: list(r["c_vector"].indices) for r in out.select("id", "c_vector").collect()}
+    assert places == {i: [i - drop_first] if i >= drop_first else [] for i in range(20_000)}
 
 
 def test_standard_scaling_population_std(spark):
@@ -251,6 +261,15 @@ def test_hash_split_exact_and_stable(spark):
     assert len(ta) == math.ceil(1001 * 0.33) and ta == tb
 
 
+def test_time_periods_match_positions(spark):
+    rows = [(f"c{i:02}", None if day == 0 else d(day)) for day in range(6) for i in range(7 * day % 5 + 1)]
+    place = {key: i for i, key in enumerate(sorted(rows, key=lambda r: (r[1] is not None, r[1] or d(1), r[0])))}
+    df = spark.createDataFrame(rows, "k string, t date").repartition(5)
+    for starts in ([], [0], [3, 4, 5], [2, 11, len(rows) - 1, len(rows)]):
+        got = prep.time_periods(df, "t", ["k"], starts).collect()
+        assert {(r.k, r.t): r.period for r in got} == {key: sum(i >= s for s in starts) for key, i in place.items()}
+
+
 def test_temporal_split_cut_in_double_precision(spark):
     rows = [(f"c{i % 3}", d(1) + dt.timedelta(days=i // 3)) for i in range(90)]
     out = prep.temporal_split(spark.createDataFrame(rows, "k string, t date"), "t", ["k"], 0.3)

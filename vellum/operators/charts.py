@@ -77,16 +77,23 @@ def joint_histogram(df: DataFrame, x: str, y: str, bins: int = 10, count_name: s
 # -- quantiles and box plots ------------------------------------------------------------------
 
 
-def value_counts_by(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
-    """``(by..., v, c)`` with running positions ``start`` (0-based) and ``stop`` and group size ``n``."""
-    vc = df.filter(F.col(col).isNotNull()).groupBy(*by, F.col(col).cast("double").alias("v")).agg(
-        F.count(F.lit(1)).alias("c")
-    )
-    w = Window.partitionBy(*by).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    stop = F.sum("c").over(w)
-    return vc.withColumn("stop", stop).withColumn("start", F.col("stop") - F.col("c")).withColumn(
-        "n", F.sum("c").over(Window.partitionBy(*by))
-    )
+def value_counts_by(df: DataFrame, by: Sequence[str], col: str, ranges: int = 64) -> DataFrame:
+    """``(by..., v, c)`` with running positions ``start`` (0-based) and ``stop`` and group size ``n``.
+
+    Each group's values are cut into ranges of about equal size. A value is numbered within its range,
+    after the rows of all lower ranges, so that no task sorts a whole column.
+    """
+    counts = df.filter(F.col(col).isNotNull()).groupBy(*by, F.col(col).cast("double").alias("v")).agg(F.count("*").alias("c"))
+    # Groups are compared as a struct, in which NULL keys are equal.
+    counts = counts.withColumn("_group", F.struct(*by, F.lit(0).alias("_all")))
+    bounds = counts.groupBy("_group").agg(F.percentile_approx("v", [i / ranges for i in range(1, ranges)], 1000).alias("_bounds"))
+    ranged = counts.join(bounds, "_group").withColumn("_range", F.size(F.filter("_bounds", lambda bound: bound < F.col("v"))))
+    sizes = ranged.groupBy("_group", "_range").agg(F.sum("c").alias("_rows"))
+    lower = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_range")) - F.col("_rows")
+    sizes = sizes.select("_group", "_range", lower.alias("_lower"), F.sum("_rows").over(Window.partitionBy("_group")).alias("n"))
+    inside = F.sum("c").over(Window.partitionBy("_group", "_range").orderBy("v"))
+    placed = ranged.withColumn("_inside", inside).join(sizes, ["_group", "_range"]).withColumn("stop", F.col("_lower") + F.col("_inside"))
+    return placed.select(*by, "v", "c", "stop", (F.col("stop") - F.col("c")).alias("start"), "n")
 
 
 def _order_stat(pos: Column) -> Column:

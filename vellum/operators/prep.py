@@ -1,41 +1,58 @@
 """Preparing tables for models: splits, imputation, encoding and scaling.
 
 Fitted steps compute a few statistics with one aggregate over the training rows
-(a handful of numbers or a capped level list comes back to the driver) and then
-apply them to any rows as a plain projection, so train and test are transformed
-identically and nothing is fitted on test rows.
+(a handful of numbers comes back to the driver) and then apply them to any rows as a
+plain projection, so train and test are transformed identically and nothing is
+fitted on test rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import add, or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 10_000
+from vellum.operators.categorical import level_dictionary
 
 
-def temporal_split(df: DataFrame, time: str, tiebreak: Sequence[str], test_size: float = 0.2) -> DataFrame:
-    """Add ``split``: the first ``int(n * (1 - test_size))`` rows by time are ``train``.
+def row_at(df: DataFrame, time: str, tiebreak: Sequence[str], positions: Sequence[int]) -> list[Row]:
+    """The rows at the given 0-based positions in order of ``time``, then ``tiebreak``; those past the end are left out.
 
-    Rows are ordered by ``time`` then ``tiebreak``. Rather than numbering all rows in
-    one task, rows are counted per time value (a small table), the running count
-    before each value is taken over that table, and rows are ranked only within
-    their own time value.
+    Rows are counted per time value, so only those of the time values that hold a position are sorted.
     """
-    n = df.count()
-    cut = int(n * (1.0 - test_size))
-    per_time = df.groupBy(time).agg(F.count(F.lit(1)).alias("_c"))
+    counts = df.groupBy(time).agg(F.count("*").alias("_n"))
     # The window runs over one row per distinct time value, not over the rows.
-    before = per_time.select(
-        time, (F.sum("_c").over(Window.orderBy(time).rowsBetween(Window.unboundedPreceding, -1))).alias("_before")
-    ).fillna(0, subset=["_before"])
-    rank = F.row_number().over(Window.partitionBy(time).orderBy(*tiebreak))
-    ranked = df.withColumn("_rank", rank).join(before, time, "left")
-    split = F.when(F.col("_before") + F.col("_rank") <= cut, F.lit("train")).otherwise(F.lit("test"))
-    return ranked.withColumn("split", split).drop("_rank", "_before")
+    before = F.sum("_n").over(Window.orderBy(time).rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")
+    holds = reduce(or_, [(F.col("_first") <= p) & (p < F.col("_first") + F.col("_n")) for p in positions], F.lit(False))
+    found = []
+    for held in counts.withColumn("_first", before).filter(holds).orderBy("_first").collect():
+        rows = df.filter(F.col(time).eqNullSafe(F.lit(held[time]))).select(time, *tiebreak).orderBy(*tiebreak)
+        found += [rows.offset(p - held._first).first() for p in sorted(positions) if held._first <= p < held._first + held._n]
+    return found
+
+
+def time_periods(df: DataFrame, time: str, tiebreak: Sequence[str], starts: Sequence[int], out: str = "period") -> DataFrame:
+    """Add the period of every row: how many of the positions ``starts`` it has reached in order of ``time``, then ``tiebreak``.
+
+    ``time`` and ``tiebreak`` together tell rows apart. Rows are compared with the first row of each period,
+    so none is moved or numbered.
+    """
+    keys = [time, *tiebreak]
+    value = lambda row: F.struct(*[F.lit(row[c]).cast(df.schema[c].dataType).alias(c) for c in keys])
+    reached = [(F.struct(*keys) >= value(row)).cast("int") for row in row_at(df, time, tiebreak, starts)]
+    return df.withColumn(out, reduce(add, reached, F.lit(0)))
+
+
+def temporal_split(df: DataFrame, time: str, tiebreak: Sequence[str], test_size: float = 0.2) -> DataFrame:
+    """Add ``split``: the first ``int(n * (1 - test_size))`` rows by ``time``, then ``tiebreak``, are ``train``."""
+    cut = int(df.count() * (1.0 - test_size))
+    periods = time_periods(df, time, tiebreak, [cut], "_period")
+    return periods.withColumn("split", F.when(F.col("_period") == 0, "train").otherwise("test")).drop("_period")
 
 
 def _hash_bucket(seed: int, id_col: str, bits: int) -> tuple[Column, Column]:
@@ -143,15 +160,26 @@ def fill(df: DataFrame, values: dict) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in values.items() if v is not None})
 
 
-def fit_levels(train: DataFrame, cols: Sequence[str], cap: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Sorted distinct non-NULL levels per column; fails beyond ``cap`` levels."""
-    out = {}
-    for c in cols:
-        levels = [r[0] for r in train.select(c).where(F.col(c).isNotNull()).distinct().orderBy(c).limit(cap + 1).collect()]
-        if len(levels) > cap:
-            raise ValueError(f"column {c} has more than {cap} levels; pass levels explicitly")
-        out[c] = levels
-    return out
+def one_hot_vectors(df: DataFrame, train: DataFrame, cols: Sequence[str], drop_first: bool = False) -> tuple[DataFrame, dict[str, int]]:
+    """Add ``{col}_vector``: a sparse vector with a place for each of the column's levels in ``train``, in binary order.
+
+    Other values and NULL give zeros, and so does the first level with ``drop_first``. Levels are numbered
+    in a table that is joined to the rows, so a column may have any number. Also returns the length of each
+    vector; a column without a place to fill gets none.
+    """
+    levels = level_dictionary(train, cols).withColumn("code", F.col("code") - int(drop_first)).filter("code >= 0")
+    sizes = {r.column_name: r["count"] for r in levels.groupBy("column_name").count().collect()}
+    sizes = {c: sizes[c] for c in cols if c in sizes}
+    if not sizes:
+        return df, {}
+    for c, size in sizes.items():
+        codes = levels.filter(F.col("column_name") == c).select(F.col("level").alias("_level"), F.col("code").alias("_code"))
+        # A code past the last level stands for none of them.
+        code = F.coalesce("_code", F.lit(size)).cast("double")
+        df = df.join(codes, F.col(c).cast("string") == F.col("_level"), "left").withColumn(f"_{c}_code", code).drop("_level", "_code")
+    encoder = OneHotEncoder(inputCols=[f"_{c}_code" for c in sizes], outputCols=[f"{c}_vector" for c in sizes], handleInvalid="keep")
+    largest = df.sparkSession.createDataFrame([[size - 1.0 for size in sizes.values()]], [f"_{c}_code" for c in sizes])
+    return encoder.fit(largest).transform(df).drop(*encoder.getInputCols()), sizes
 
 
 def one_hot(df: DataFrame, levels: dict[str, list[str]], drop_first: bool = False, keep_source: bool = False) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 
 def _w(key: str | Sequence[str], time: str) -> Window:
@@ -103,7 +105,33 @@ def volume_features(df: DataFrame, key: str, time: str, volume: str, window: int
     return trend_slope(out, key, time, volume, window, out=f"{volume}_slope_{window}")
 
 
-def lag_features(df: DataFrame, key: str, time: str, value: str, lags: int = 7, target: str = "target") -> DataFrame:
+def momentum(df: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """Add ``rsi_14``, ``macd`` and ``macd_signal`` of a series without gaps.
+
+    An exponential average follows from the one before it, which no window frame expresses, so each
+    key's series is walked as a whole: one row per day, over the exchange that windows on ``key`` use.
+    The relative strength needs 14 changes; it is NULL before, and while the value has never moved.
+    """
+
+    def smooth(values: pd.Series, alpha: float) -> pd.Series:
+        return values.ewm(alpha=alpha, adjust=False).mean()
+
+    def strength(changes: pd.Series, n: int = 14) -> pd.Series:
+        # The first average is the plain mean of n changes.
+        return smooth(pd.concat([changes.iloc[1 : n + 1].rolling(n).mean().iloc[n - 1 :], changes.iloc[n + 1 :]]), 1 / n)
+
+    def walk(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(time, ignore_index=True)
+        macd = smooth(rows[value], 2 / 13) - smooth(rows[value], 2 / 27)
+        change = rows[value].diff()
+        up, down = strength(change.clip(lower=0)), strength(-change.clip(upper=0))
+        return rows.assign(rsi_14=100 * up / (up + down).where(up + down > 0), macd=macd, macd_signal=smooth(macd, 2 / 10))
+
+    added = [StructField(name, DoubleType()) for name in ("rsi_14", "macd", "macd_signal")]
+    return df.groupBy(key).applyInPandas(walk, StructType(df.schema.fields + added))
+
+
+def lag_features(df: DataFrame, key: str | Sequence[str], time: str, value: str, lags: int = 7, target: str = "target") -> DataFrame:
     """Lags 1..``lags`` of ``value`` and the next row's value as ``target``."""
     w = _w(key, time)
     cols = {f"lag_{k}": F.lag(value, k).over(w) for k in range(1, lags + 1)}

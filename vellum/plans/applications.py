@@ -8,6 +8,7 @@ numbers as text.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,35 +94,24 @@ def application_file(spark: SparkSession, path: str) -> DataFrame:
 # -- classifier -------------------------------------------------------------------------------------
 
 
-def prepared(spark: SparkSession, data_dir: str, test_fraction: float = 0.33):
-    """Split, then impute, one-hot encode and min-max scale with train-only statistics.
+def prepared(spark: SparkSession, data_dir: str, test_fraction: float = 0.33) -> DataFrame:
+    """Split, then impute, scale and one-hot encode with the statistics and levels of the training rows.
 
-    Returns ``(rows, feature_names)`` where rows hold ``split``, ``label`` (1.0 for
-    approved), the label text and the ``features`` vector.
+    Rows hold ``split``, ``label`` (1.0 for approved), the label text and the ``features`` vector:
+    numbers scaled to 0..1, then a 0/1 place for each level of every text column.
     """
-    df = cleaned(spark, data_dir)
-    df = prep.hash_split(df, ID, test_fraction, SEED)
-    numeric = [f.name for f in df.schema.fields if f.name not in (ID, LABEL, "split") and f.dataType.simpleString() in ("double", "bigint", "int")]
-    text = [f.name for f in df.schema.fields if f.name not in (ID, LABEL, "split") and f.dataType.simpleString() == "string"]
-    train = df.filter(F.col("split") == "train")
-    df = prep.fill(df, prep.fit_means(train, numeric))
-    df = prep.fill(df, prep.fit_modes(train, text))
-    train = df.filter(F.col("split") == "train")
-    levels = prep.fit_levels(train, text)
-    df = prep.one_hot(df, levels)
-    dummies = [f"{c}_{lv}" for c, lvs in levels.items() for lv in lvs]
-    names = numeric + dummies
-    df = df.withColumns({c: F.col(c).cast("double") for c in names})
-    train = df.filter(F.col("split") == "train")
-    df = prep.apply_minmax(df, prep.fit_minmax(train, names))
-    rows = df.select(
-        ID,
-        "split",
-        F.col(LABEL).alias("label_text"),
-        F.when(F.col(LABEL) == "+", 1.0).otherwise(0.0).alias("label"),
-        prep.vector(names).alias("features"),
+    df = prep.hash_split(cleaned(spark, data_dir), ID, test_fraction, SEED)
+    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields if f.name not in (ID, LABEL, "split")}
+    numeric = [c for c, kind in fields.items() if kind in ("double", "bigint", "int")]
+    text = [c for c, kind in fields.items() if kind == "string"]
+    train = df.filter("split = 'train'")
+    df = prep.fill(df, prep.fit_means(train, numeric) | prep.fit_modes(train, text))
+    train = df.filter("split = 'train'")
+    df = prep.apply_minmax(df, prep.fit_minmax(train, numeric)).withColumn("numbers", prep.vector(numeric))
+    df, sizes = prep.one_hot_vectors(df, train, text)
+    return VectorAssembler(inputCols=["numbers", *(f"{c}_vector" for c in sizes)], outputCol="features").transform(df).select(
+        ID, "split", F.col(LABEL).alias("label_text"), (F.col(LABEL) == "+").cast("double").alias("label"), "features"
     )
-    return rows, names
 
 
 def _text_prediction(col: str) -> F.Column:
@@ -130,7 +120,7 @@ def _text_prediction(col: str) -> F.Column:
 
 def approval_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out confusion matrix of an L2 logistic regression (C = 1)."""
-    rows, _ = prepared(spark, data_dir)
+    rows = prepared(spark, data_dir)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.filter(F.col("split") == "train")
     model = M.logistic_regression(train.count(), C=1.0).fit(train)
@@ -163,7 +153,7 @@ def approval_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.evaluation import MulticlassClassificationEvaluator
     from pyspark.ml.tuning import CrossValidator
 
-    rows, _ = prepared(spark, data_dir)
+    rows = prepared(spark, data_dir)
     train = stratified_folds(rows.filter(F.col("split") == "train"), "label", 5).persist(StorageLevel.MEMORY_AND_DISK)
     test = rows.filter(F.col("split") == "test")
     n_train = train.count()

@@ -8,6 +8,8 @@ the busiest coin.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -168,23 +170,58 @@ def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select(KEY, stacked.alias("r")).select(KEY, "r.risk_category", "r.days")
 
 
-def series_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full feature table per coin-day.
+#: Columns of the feature table by group. None of them looks ahead.
+FEATURE_GROUPS = {
+    "returns": ["daily_return"],
+    "lags": [f"lag_{k}" for k in range(1, 8)],
+    "trend": ["var_8", "slope_8", "change_7"],
+    "volume": ["volume_ma_7", "volume_ratio", "volume_slope_7"],
+    "statistics": [f"{name}_{n}" for n in (7, 30) for name in ("ma", "std", "min", "max")],
+    "calendar": ["day_of_week", "is_weekend", "iso_week", "month", "quarter"],
+    "holidays": ["is_holiday_us", "is_holiday_cn"],
+}
+
+
+def feature_columns(groups: Iterable[str]) -> list[str]:
+    return [c for g in groups for c in FEATURE_GROUPS[g]]
+
+
+def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every coin-day with the columns of all feature groups, its month's risk label and the next price as ``target``.
 
-    Returns, risk label of the month, 8-row variance and slope, calendar fields,
-    volume features, holiday flags and 7/30-row price statistics, chained over one
-    exchange on ``coin_id``.
+    All windows run over one exchange on ``coin_id``. Spark leaves out those whose columns are not selected.
     """
-    s = series_rows(spark, data_dir)
-    out = series.returns(s, KEY, TIME, "price")
-    out = out.withColumn("month_start", F.trunc(TIME, "month"))
-    out = series.risk_label(out, KEY, TIME, "daily_return", "month_start").drop("month_start")
-    out = series.trend_slope(out, KEY, TIME, "price", 8, out="trend_slope_8")
-    out = series.rolling_variance(out, KEY, TIME, "price", 8, out="variance_8")
+    out = series.returns(series_rows(spark, data_dir), KEY, TIME, "price")
+    out = series.risk_label(out.withColumn("_month", F.trunc(TIME, "month")), KEY, TIME, "daily_return", "_month")
+    out = series.rolling_variance(out, KEY, TIME, "price", 8, out="var_8")
+    out = series.trend_slope(out, KEY, TIME, "price", 8, out="slope_8")
+    out = series.change_over(out, KEY, TIME, "price", 7, out="change_7")
     out = series.volume_features(out, KEY, TIME, "volume", 7)
-    out = with_calendar(out, holiday_flags(spark, data_dir))
     out = series.rolling_stats(out, KEY, TIME, "price", (7, 30))
-    return out
+    # Lags and target skip days without a price.
+    out = series.lag_features(out.withColumn("_priced", F.col("price").isNotNull()), [KEY, "_priced"], TIME, "price", 7)
+    return with_calendar(out.drop("_month", "_priced"), holiday_flags(spark, data_dir))
+
+
+def series_features(spark: SparkSession, data_dir: str, groups: Iterable[str] = tuple(FEATURE_GROUPS)) -> DataFrame:
+    """The feature table per coin-day: the series, the risk label of the month, and the chosen feature groups."""
+    return feature_table(spark, data_dir).select(KEY, TIME, "price", "volume", "market_cap", "risk_category", *feature_columns(groups))
+
+
+def forecast_rows(spark: SparkSession, data_dir: str, groups: Iterable[str]) -> DataFrame:
+    """``price``, the chosen feature groups and the next price as ``target``, for coin-days that have them all."""
+    return feature_table(spark, data_dir).select(KEY, TIME, "price", *feature_columns(groups), "target").dropna()
+
+
+def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative strength, moving-average convergence and Bollinger bands of each coin's priced days."""
+    rows = series_rows(spark, data_dir).select(KEY, TIME, "price").filter("price is not null")
+    middle = series.guarded(F.avg("price"), "price", KEY, TIME, 20)
+    width = 2 * series.guarded(F.stddev_pop("price"), "price", KEY, TIME, 20)
+    banded = rows.select("*", middle.alias("band_mid"), (middle + width).alias("band_upper"), (middle - width).alias("band_lower"))
+    return series.momentum(banded, KEY, TIME, "price").select(
+        KEY, TIME, "rsi_14", "macd", "macd_signal", "band_mid", "band_upper", "band_lower"
+    )
 
 
 def price_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +256,30 @@ SELECT coin_id, price_date,
 FROM f
 """
 
+TECHNICAL_INDICATORS_SQL = SERIES_SQL.replace("WITH", "WITH RECURSIVE", 1) + """
+, n AS (
+    SELECT coin_id, price_date, price, row_number() OVER w AS i, price - lag(price) OVER w AS change,
+           CASE WHEN count(*) OVER b = 20 THEN avg(price) OVER b END AS mid,
+           CASE WHEN count(*) OVER b = 20 THEN 2 * stddev_pop(price) OVER b END AS width
+    FROM s WHERE price IS NOT NULL
+    WINDOW w AS (PARTITION BY coin_id ORDER BY price_date), b AS (PARTITION BY coin_id ORDER BY price_date ROWS 19 PRECEDING)
+), seed AS (
+    SELECT coin_id, avg(greatest(change, 0)) AS up, avg(greatest(-change, 0)) AS down FROM n WHERE i BETWEEN 2 AND 15 GROUP BY coin_id
+), walk AS (
+    SELECT coin_id, i, price AS fast, price AS slow, CAST(0 AS DOUBLE) AS signal, CAST(NULL AS DOUBLE) AS up, CAST(NULL AS DOUBLE) AS down
+    FROM n WHERE i = 1
+    UNION ALL
+    SELECT n.coin_id, n.i, fast + (price - fast) * 2 / 13, slow + (price - slow) * 2 / 27,
+           signal + (fast + (price - fast) * 2 / 13 - slow - (price - slow) * 2 / 27 - signal) * 2 / 10,
+           CASE WHEN n.i = 15 THEN seed.up ELSE (13 * walk.up + greatest(change, 0)) / 14 END,
+           CASE WHEN n.i = 15 THEN seed.down ELSE (13 * walk.down + greatest(-change, 0)) / 14 END
+    FROM walk JOIN n ON n.coin_id = walk.coin_id AND n.i = walk.i + 1 JOIN seed ON seed.coin_id = n.coin_id
+)
+SELECT coin_id, price_date, 100 * up / NULLIF(up + down, 0) AS rsi_14, fast - slow AS macd, signal AS macd_signal,
+       mid AS band_mid, mid + width AS band_upper, mid - width AS band_lower
+FROM n JOIN walk USING (coin_id, i)
+"""
+
 MARKET_CONTEXT_FEATURES_SQL = SERIES_SQL + """
 , r AS (
     SELECT coin_id, price_date, market_cap,
