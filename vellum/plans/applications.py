@@ -17,6 +17,7 @@ from vellum.operators import models as M
 from vellum.operators import prep
 from vellum.operators.categorical import label_encode
 from vellum.operators.profile import column_profile, describe_numeric
+from vellum.session import checkpoint_root
 from vellum.sources.tables import read_headerless, read_positional
 
 LABEL = "c15"
@@ -109,9 +110,12 @@ def prepared(spark: SparkSession, data_dir: str, test_fraction: float = 0.33) ->
     train = df.filter("split = 'train'")
     df = prep.apply_minmax(df, prep.fit_minmax(train, numeric)).withColumn("numbers", prep.vector(numeric))
     df, sizes = prep.one_hot_vectors(df, train, text)
-    return VectorAssembler(inputCols=["numbers", *(f"{c}_vector" for c in sizes)], outputCol="features").transform(df).select(
+    rows = VectorAssembler(inputCols=["numbers", *(f"{c}_vector" for c in sizes)], outputCol="features").transform(df).select(
         ID, "split", F.col(LABEL).alias("label_text"), (F.col(LABEL) == "+").cast("double").alias("label"), "features"
     )
+    # Models read the rows many times; stored rows carry none of the joins above into each fit.
+    checkpoint_root(spark)
+    return rows.checkpoint()
 
 
 def _text_prediction(col: str) -> F.Column:
@@ -154,7 +158,7 @@ def approval_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.tuning import CrossValidator
 
     rows = prepared(spark, data_dir)
-    train = stratified_folds(rows.filter(F.col("split") == "train"), "label", 5).persist(StorageLevel.MEMORY_AND_DISK)
+    train = stratified_folds(rows.filter(F.col("split") == "train"), "label", 5).checkpoint().persist(StorageLevel.MEMORY_AND_DISK)
     test = rows.filter(F.col("split") == "test")
     n_train = train.count()
     est = M.logistic_regression(int(n_train * 4 / 5), C=1.0)
