@@ -59,6 +59,19 @@ def test_repetitions_follow_a_poisson_distribution(spark):
     assert chances[1000.0][-1] == pytest.approx(1) and chances[1000.0][1000] == pytest.approx(0.508, abs=0.002) and chances[0.0] == [1.0]
 
 
+def test_rows_without_an_id_reach_their_weight(spark):
+    """One source has ids, one has none, and one has neither ids nor different texts."""
+    rows = [document(i, words(i, 20), "en", "named") for i in range(2000)]
+    rows += [document(None, words(5000 + i, 20), "en", "nameless") for i in range(2000)] + [document(None, words(1, 20), "en", "equal")] * 2000
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = mixing.mix_sources(docs, mixing.tempered_rates(docs, 1.0)).select("source", "text", "copy").collect()
+    shares = Counter(r.source for r in mixed)
+    assert all(shares[s] == pytest.approx(2000, rel=0.1) for s in ("named", "nameless", "equal"))
+    assert {r.copy for r in mixed if r.source == "equal"} >= {1, 2, 3}
+    changes = sum(a.source != b.source for a, b in zip(mixed, mixed[1:]))
+    assert changes == pytest.approx(len(mixed) * 2 / 3, rel=0.1)
+
+
 def test_mixing_odd_rows(spark):
     docs = odd_documents(spark)
     out = mixing.mix_sources(docs, mixing.tempered_rates(docs, 1.0))

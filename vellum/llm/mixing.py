@@ -2,7 +2,8 @@
 
 Every source has a repetition rate: its target share of the mixture over its share of the corpus.
 A document is repeated as often as a Poisson variable with that mean says, drawn by inverting the
-distribution at a point that a hash of the document's id fixes. Copies are then shuffled globally.
+distribution at a point that a hash of the document's id fixes. A document without an id is drawn by
+its content and its number among equal ones. Copies are then shuffled globally.
 """
 
 from __future__ import annotations
@@ -57,17 +58,28 @@ def with_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     return docs.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(SALTS)).cast("int")).join(salted, ["source_name", "salt"])
 
 
+def told_apart(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """``row``, a struct of ``columns``, and ``own``: null beside a ``doc_id``, else a hash that no two rows share."""
+    row = F.struct(*columns).alias("row")
+    named = docs.filter(F.col("doc_id").isNotNull()).select(row, F.lit(None).cast("long").alias("own"))
+    equal = docs.filter(F.col("doc_id").isNull()).select(row).groupBy("row").agg(F.count("*").alias("n"))
+    numbered = equal.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))).alias("number"))
+    return named.union(numbered.select("row", F.xxhash64(F.to_json("row"), "number")))
+
+
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """The columns of ``docs`` and ``copy``, a row for every repetition (from 1), in random order.
 
     ``rates`` has ``source_name`` and ``rate``. Null sources count as a source. Rows with the same
-    ``doc_id`` are repeated equally often. A column of ``docs`` that is called ``copy`` is replaced.
+    ``doc_id`` are repeated equally often, rows without one each on their own. A column of ``docs`` that is called ``copy`` is replaced.
     """
     columns = [c for c in docs.columns if c != "copy"]
-    rows = docs.select(source_name().alias("source_name"), F.struct(*columns).alias("row"), F.xxhash64(F.lit(seed), "doc_id").alias("draw"))
+    # A hash passes over nulls, so of doc_id and own it takes the one that a row has.
+    draw = F.xxhash64(F.lit(seed), "row.doc_id", "own").alias("draw")
+    rows = told_apart(docs, columns).select(source_name("row.source").alias("source_name"), "row", "own", draw)
     point = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
     times = F.size(F.filter("chances", lambda chance: chance <= point))
     repeated = with_rates(rows, stored(with_distribution(rates))).withColumn("times", times).filter("times > 0")
-    copies = repeated.select("row", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
-    place = copies.withColumn("place", F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy"))
+    copies = repeated.select("row", "own", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
+    place = copies.withColumn("place", F.xxhash64(F.lit(seed + 1), "row.doc_id", "own", "copy"))
     return place.repartition("place").sortWithinPartitions("place").select("row.*", "copy")
