@@ -66,6 +66,13 @@ def test_one_document_of_each_group_stays(spark):
     assert nd.drop_near_duplicates(no_documents(spark)).count() == 0
 
 
+def test_only_similar_texts_with_the_same_id_remove_each_other(spark):
+    copy = lambda seed, edit: words(seed, 100) + edit
+    rows = [(1, copy(1, "")), (2, copy(1, " more")), (2, copy(2, "")), (3, copy(3, "")), (3, copy(4, "")), (3, copy(4, "")), (4, copy(5, "")), (4, copy(5, " more"))]
+    left = nd.drop_near_duplicates(spark.createDataFrame([document(*row) for row in rows], SCHEMA)).collect()
+    assert sorted((r.doc_id, r.text.removesuffix(" more")) for r in left) == sorted([rows[0], rows[2], rows[3], rows[4], rows[6]])
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, k) for k in range(101, 140)] + [(7, 7), (2, 1)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

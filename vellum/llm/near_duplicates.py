@@ -218,14 +218,17 @@ def with_components(sketched: DataFrame, distinct: DataFrame, components: DataFr
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of every group of near duplicates, with all its columns.
 
-    That is the one with the smallest ``doc_id``; of repeated rows one stays. Rows without ``doc_id``
-    all stay.
+    That is the one with the smallest ``doc_id``; of rows with the same id and text one stays. Different
+    texts with the same id are different documents. Rows without ``doc_id`` all stay.
     """
-    dropped = near_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
     columns = [f"_{i}" for i in range(len(docs.columns))]
-    doc_id = columns[docs.columns.index("doc_id")]
-    rows = docs.toDF(*columns)
-    single = Window.partitionBy(doc_id).orderBy(F.xxhash64(*columns))
-    left = rows.filter(F.col(doc_id).isNotNull()).join(dropped, F.col(doc_id) == F.col("_dropped"), "left_anti")
-    once = left.withColumn("_row", F.row_number().over(single)).filter("_row = 1").drop("_row")
-    return once.union(rows.filter(F.col(doc_id).isNull())).toDF(*docs.columns)
+    doc_id, text = (F.col(columns[docs.columns.index(c)]) for c in ("doc_id", "text"))
+    # Ids may repeat, so documents are told apart by their text too.
+    name = F.when(doc_id.isNotNull(), F.struct(doc_id.alias("doc_id"), F.xxhash64(text).alias("text")))
+    rows = docs.toDF(*columns).withColumn("_name", name)
+    groups = near_duplicates(rows.select(F.col("_name").alias("doc_id"), text.alias("text")))
+    dropped = groups.filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    single = Window.partitionBy("_name").orderBy(F.xxhash64(*columns))
+    left = rows.filter(doc_id.isNotNull()).join(dropped, F.col("_name") == F.col("_dropped"), "left_anti")
+    once = left.withColumn("_row", F.row_number().over(single)).filter("_row = 1")
+    return once.select(*columns).union(rows.filter(doc_id.isNull()).select(*columns)).toDF(*docs.columns)
