@@ -101,3 +101,10 @@ def test_shared_lines_match_a_plain_loop(spark):
     got = [(r.doc_id or 0, r.n_lines, r.n_dropped, r.kept_text) for r in drop_shared_lines(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert sorted(got) == sorted(want) and sum(w[2] for w in want) > 50
     assert drop_shared_lines(no_documents(spark)).count() == 0
+
+
+def test_texts_with_the_same_id_lose_their_own_lines(spark):
+    shared, own = words(1, 12), [words(s, 12) for s in (2, 3)]
+    rows = [document(1, f"{shared}\n{own[0]}"), document(1, f"{own[1]}\n{shared}")] + [document(i, shared) for i in range(2, 7)]
+    got = drop_shared_lines(spark.createDataFrame(rows, SCHEMA)).filter("doc_id = 1").collect()
+    assert sorted((r.n_dropped, r.kept_text) for r in got) == sorted((1, text) for text in own)

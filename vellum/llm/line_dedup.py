@@ -2,7 +2,7 @@
 
 Lines are compared by hashes of their keys: trimmed, with A-Z in lower case. Hashes are partitioned by
 range together with the document, so one very common line spreads over many tasks; each task counts
-its documents in a stream, and the counts of a line are added up. The result is a compressed bitmap of
+its distinct documents, and the counts of a line are added up. The result is a compressed bitmap of
 dropped lines for each document, not text. Every shared line stays in the last document that holds it.
 """
 
@@ -31,23 +31,28 @@ def line_key(line: Column) -> Column:
     return F.when(F.octet_length(key) == F.length(key), F.lower(key)).otherwise(F.translate(key, UPPER, LOWER))
 
 
+def text_hash() -> Column:
+    """Tells texts with the same ``doc_id`` apart."""
+    return F.xxhash64("text").alias("text_hash")
+
+
 def shared_line_bitmaps(docs: DataFrame) -> DataFrame:
-    """``doc_id, dropped`` for documents that lose a line: a map from n to 64 bits for lines 64n to 64n + 63.
+    """``doc_id, text_hash, dropped`` for texts that lose a line: a map from n to 64 bits for lines 64n to 64n + 63.
 
     Blocks of lines that are all kept are left out of the map.
     """
-    lines = docs.filter("doc_id is not null").select("doc_id", F.posexplode(text_lines()).alias("line", "text"))
+    lines = docs.filter("doc_id is not null").select("doc_id", text_hash(), F.posexplode(text_lines()).alias("line", "text"))
     long = lines.filter(F.length(F.btrim("text", F.lit(BLANKS))) >= LEAST_LENGTH).withColumn("key", line_key(F.col("text")))
     # Two hashes make 128 bits: different lines never meet in practice.
-    hashed = stored(long.select("doc_id", "line", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check")))
+    hashed = stored(long.select("doc_id", "text_hash", "line", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check")))
 
     spread = hashed.select("hash", "check", "doc_id").repartitionByRange("hash", "check", "doc_id").distinct()
     holders = spread.groupBy("hash", "check").agg(F.count("*").alias("holders"), F.max("doc_id").alias("last"))
     shared = holders.filter(F.col("holders") >= LEAST_DOCUMENTS).drop("holders")
     dropped = hashed.join(shared, ["hash", "check"]).filter("doc_id < last")
     bit = F.expr("shiftleft(1L, line % 64)")
-    blocks = dropped.groupBy("doc_id", F.expr("cast(line div 64 as int)").alias("block")).agg(F.bit_or(bit).alias("bits"))
-    return blocks.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("dropped"))
+    blocks = dropped.groupBy("doc_id", "text_hash", F.expr("cast(line div 64 as int)").alias("block")).agg(F.bit_or(bit).alias("bits"))
+    return blocks.groupBy("doc_id", "text_hash").agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("dropped"))
 
 
 def kept_lines(lines: Column, dropped: Column) -> Column:
@@ -60,11 +65,11 @@ def drop_shared_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, n_lines, n_dropped, kept_text`` for every row of ``docs``.
 
     A line with a key of at least 40 characters that at least five documents hold stays only in the
-    document with the largest ``doc_id`` among them. Repeated rows of a document count once and lose the
-    same lines; a row without ``doc_id`` loses none. A null text is read as one empty line.
+    document with the largest ``doc_id`` among them. Rows with the same ``doc_id`` count once; each loses
+    the shared lines of its own text. A row without ``doc_id`` loses none. A null text is read as one empty line.
     """
     # Bitmaps are far smaller than texts, so they are the side to hash.
-    joined = docs.select("doc_id", "text").join(shared_line_bitmaps(docs).hint("shuffle_hash"), "doc_id", "left")
+    joined = docs.select("doc_id", "text", text_hash()).join(shared_line_bitmaps(docs).hint("shuffle_hash"), ["doc_id", "text_hash"], "left")
     count = F.aggregate(F.map_values("dropped"), F.lit(0).cast("long"), lambda n, bits: n + F.bit_count(bits))
     kept = F.when(F.col("dropped").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept_lines(text_lines(), F.col("dropped")), "\n"))
     return joined.select("doc_id", F.size(text_lines()).cast("long").alias("n_lines"), F.coalesce(count, F.lit(0)).alias("n_dropped"), kept.alias("kept_text"))
