@@ -53,6 +53,16 @@ def test_every_benchmark_passage_is_found(spark):
     assert left.columns == docs.columns and left.filter("doc_id >= 1000").count() == 60
 
 
+def test_a_piece_of_a_long_item_is_found(spark):
+    item = words(1, 280).split()
+    items = [(1, " ".join(item[:270]) + "\n" + " ".join(item[270:])), (2, words(2, 67))]
+    quote = lambda start, n: f"{words(3, 90)} {' '.join(item[start : start + n])} {words(4, 90)}"
+    tail = " ".join(items[1][1].split()[64:])
+    docs = [document(k, quote(30 * k, 128)) for k in range(5)] + [document(10, quote(3, 20)), document(11, f"{words(5, 90)} {tail}")]
+    found = leaked_items(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, ITEMS)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, 1) for k in range(5)]
+
+
 def test_leaks_of_odd_and_empty_tables(spark):
     nothing = spark.createDataFrame([], ITEMS)
     one = spark.createDataFrame([(1, words(2, 60))], ITEMS)

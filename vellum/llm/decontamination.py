@@ -4,7 +4,8 @@ Test items form a BM25 index whose scores are shares: 1 means that a passage has
 item. All passages of all documents are queried. As in block-max WAND, items lie in blocks with the
 highest weight of each term in a block, and a block is scored only where those bounds could reach the
 threshold. Terms that most items share are left out of the first bound and allowed for by a constant.
-Every item found is then verified: its question and its answer must both overlap the document.
+Every item found is then verified: its question and its answer must both overlap the document, or, of
+an item of several pieces, what a piece that was found holds of them.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ class Index(NamedTuple):
     ids: list[int]
     questions: list[np.ndarray]  # hashed word triples of every item's question and answer
     answers: list[np.ndarray]
+    parts: dict[int, tuple[np.ndarray, np.ndarray]]  # the same for every piece of an item of several pieces
 
 
 def plain_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -55,10 +57,15 @@ def plain_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def triples(texts: pa.Array) -> list[np.ndarray]:
     """The set of hashed word triples of every text."""
+    return [np.unique(found) for found in triples_in_order(texts)]
+
+
+def triples_in_order(texts: pa.Array) -> list[np.ndarray]:
+    """The hashed word triples of every text, one for each word but the last two."""
     terms, codes, starts = plain_terms(texts)
     words = split_words(pa.array([], pa.string()))._replace(codes=codes, starts=starts, vocabulary=terms)
     hashes, ends = shingles(words, word_hashes(terms), 3)
-    return [np.unique(hashes[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+    return [hashes[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
 
 def build_index(ids: list[int], texts: list[str], k1: float = 1.2, b: float = 0.75) -> Index:
@@ -83,13 +90,34 @@ def build_index(ids: list[int], texts: list[str], k1: float = 1.2, b: float = 0.
     np.maximum.at(bounds, place, weight)
     owner = (key // (len(pieces) // BLOCK + 1)).astype(int)
     parts = [question_and_answer(text) for text in texts]
+    item_of = np.array([i for i, _ in pieces], int)
     return Index(
-        terms, np.array([i for i, _ in pieces], int), weights, np.searchsorted(owner, np.arange(len(terms) + 1)),
+        terms, item_of, weights, np.searchsorted(owner, np.arange(len(terms) + 1)),
         (key % (len(pieces) // BLOCK + 1)).astype(int), bounds, common, slack, ids,
         *(triples(pa.array(part, pa.string())) for part in (zip(*parts) if parts else ([], []))),
+        piece_triples(texts, item_of),
     )
 
 
+def piece_triples(texts: list[str], item_of: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For every piece of an item of several: the word triples that it holds of the question and of the answer.
+
+    A last piece that is short begins earlier here, since a few words alone prove nothing.
+    """
+    half, found = PASSAGE // 2, {}
+    first = np.searchsorted(item_of, np.arange(len(texts) + 1))
+    several = np.flatnonzero(np.diff(first) > 1)
+    for i, runs in zip(several, triples_in_order(pa.array([texts[i] for i in several], pa.string()))):
+        question = texts[i].strip().rpartition("\n")[0]
+        # Triples that reach into the answer belong to it.
+        answer = max(0, len(split_words(pa.array([question])).codes) - 2) if question else len(runs)
+        for k in range(first[i], first[i + 1]):
+            start = min((k - first[i]) * half, len(runs) + 2 - half)
+            stop = start + half - 2
+            found[int(k)] = np.unique(runs[start : min(stop, answer)]), np.unique(runs[max(start, answer) : stop])
+    return found
+
+
 def question_and_answer(text: str) -> tuple[str, str]:
     """An item's text before its last line break, and the rest; all of it and nothing without one.
 
@@ -149,6 +177,7 @@ def find_leaks(index: Index, texts: pa.Array) -> list[list[dict]]:
     known = pc.fill_null(pc.index_in(terms, index.terms), -1).to_numpy(zero_copy_only=False)
     codes = known[codes] if len(codes) else codes
     best: dict[tuple[int, int], float] = {}
+    scored: dict[tuple[int, int], set[int]] = {}
     for i, begin, end, block in candidates(index, codes, starts):
         present = set(codes[begin:end].tolist())
         for piece in range(block * BLOCK, min((block + 1) * BLOCK, len(index.item_of))):
@@ -156,13 +185,16 @@ def find_leaks(index: Index, texts: pa.Array) -> list[list[dict]]:
             if score >= LEAST_SCORE:
                 key = (i, int(index.item_of[piece]))
                 best[key] = max(score, best.get(key, 0.0))
+                if piece in index.parts:
+                    scored.setdefault(key, set()).add(piece)
     leaks: list[list[dict]] = [[] for _ in range(len(texts))]
     suspects = sorted({i for i, _ in best})
     sets = dict(zip(suspects, triples(texts.take(pa.array(suspects, pa.int64()))) if suspects else []))
     overlap = lambda part, whole: float(np.isin(part, whole).mean()) if len(part) else 1.0
     for (i, item), score in sorted(best.items()):
         question, answer = overlap(index.questions[item], sets[i]), overlap(index.answers[item], sets[i])
-        if min(question, answer) >= LEAST_OVERLAP:
+        pieces = (index.parts[piece] for piece in scored.get((i, item), ()))
+        if min(question, answer) >= LEAST_OVERLAP or any(min(overlap(q, sets[i]), overlap(a, sets[i])) >= LEAST_OVERLAP for q, a in pieces):
             leaks[i].append({"item_id": index.ids[item], "score": score, "question_overlap": question, "answer_overlap": answer})
     return leaks
 
@@ -186,7 +218,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, score, question_overlap, answer_overlap`` for every document that holds an item.
 
     An item's question is its text up to the last line break and its answer the rest; without a line
-    break all of it is the question. Null and empty texts hold nothing; repeated rows give repeated
+    break all of it is the question. Overlaps are shares of the whole question and answer; of an item
+    longer than half a passage, a document may hold a piece only. Null and empty texts hold nothing; repeated rows give repeated
     results; other columns are ignored. An empty benchmark gives no rows.
     """
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
