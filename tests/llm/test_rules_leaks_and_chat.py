@@ -2,6 +2,7 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.llm.rows import SCHEMA, document, no_documents, odd_documents, odd_rows, words
 from vellum.llm.chat_format import END, START, fit_roles, format_transcripts
@@ -35,6 +36,16 @@ def test_thresholds_adapt_to_the_source(spark):
     assert [i for i in range(150) if not kept[1000 + i]] == [0, 30, 60, 90, 120]
 
 
+def test_a_small_source_keeps_its_usual_texts(spark):
+    """What a source keeps hardly depends on how many documents it has; a single odd document proves nothing."""
+    marked = lambda i: " ".join(f"${w}" for w in words(i, 50).split())
+    sizes = {"one": 1, "few": 20, "some": 60, "most": 99, "many": 100}
+    rows = [document(i, marked(i), "en", source) for source, n in sizes.items() for i in range(n)]
+    rows += [document(1000 + i, words(i, 50), "en", "prose") for i in range(1200)]
+    kept = judge_quality(spark.createDataFrame(rows, SCHEMA).withColumn("doc_id", F.col("source"))).filter("kept").groupBy("doc_id").count()
+    assert {r.doc_id: r["count"] for r in kept.collect()} == {"few": 20, "some": 60, "most": 99, "many": 100, "prose": 1200}
+
+
 def test_rules_on_odd_rows(spark):
     rows = judge_quality(odd_documents(spark)).collect()
     assert len(rows) == len(odd_rows()) and all(r.base_failed and not r.kept for r in rows if r.doc_id in (1, 2, 3, 4))

@@ -2,8 +2,9 @@
 
 What is unusual differs between languages and sources, so fixed cut-offs drop good text of one and
 keep junk of another. Here every (language, source) pair has quantile sketches of a few measures of
-its documents; small pairs use the merged sketch of their language, and small languages that of the
-whole corpus. A document fails when a measure lies far outside the middle half of its group.
+its documents. Their quartiles are blended with those of the language, and a language's with those of
+the whole corpus, by the number of documents: the fewer a group has, the less it decides itself. A
+document fails when a measure lies far outside the middle half of its group.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from vellum.llm.words import map_texts, shingles, split_words, word_hashes
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
-#: Documents that a group needs for quartiles of its own.
-LEAST_DOCUMENTS = 100
+#: Documents of a group that weigh as much as all that is known from the larger group around it.
+PRIOR_DOCUMENTS = 10
 #: How many interquartile ranges a measure may lie outside the quartiles.
 FENCE = 3.0
 #: Measures of a document, and the least range that counts, so that uniform groups tolerate small differences.
@@ -87,20 +88,20 @@ def thresholds(measured: DataFrame) -> DataFrame:
     pairs = by_pair.select("lang", "source", F.struct("n", *MEASURES).alias("pair"))
     languages = level(by_lang, "language").withColumnRenamed("lang", "of_lang")
     joined = pairs.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(level(overall, "overall"))
-    group = (
-        F.when(F.col("pair.n") >= LEAST_DOCUMENTS, F.col("pair"))
-        .when(F.col("language.n") >= LEAST_DOCUMENTS, F.col("language"))
-        .otherwise(F.col("overall"))
-    )
-    return joined.select("lang", "source", group.alias("group")).select("lang", "source", *[
+    return joined.select("lang", "source", *[
         bound.alias(f"{name}_{side}") for name, (_, least) in MEASURES.items() for side, bound in fences(name, least).items()
     ])
 
 
 def fences(name: str, least: float) -> dict[str, Column]:
-    """The lowest and highest allowed value of a measure, from the quartiles of its group."""
-    lower, upper = (F.kll_sketch_get_quantile_double(F.col(f"group.{name}"), F.lit(q)) for q in (0.25, 0.75))
-    slack = FENCE * F.greatest(upper - lower, F.lit(least))
+    """The lowest and highest allowed value of a measure, from the blended quartiles of its group."""
+    quartiles = lambda group: [F.kll_sketch_get_quantile_double(F.col(f"{group}.{name}"), F.lit(q)) for q in (0.25, 0.75)]
+    weight = lambda group: F.col(f"{group}.n") / (F.col(f"{group}.n") + PRIOR_DOCUMENTS)
+    blend = lambda group, around: [weight(group) * own + (1 - weight(group)) * other for own, other in zip(quartiles(group), around)]
+    lower, upper = blend("pair", blend("language", quartiles("overall")))
+    # Where a group differs from the one around it, a blend of both is as wide as they are apart.
+    apart = [weight("pair") * F.abs(own - blended) for own, blended in zip(quartiles("pair"), (lower, upper))]
+    slack = FENCE * F.greatest(upper - lower, F.lit(least), *apart)
     return {"lowest": lower - slack, "highest": upper + slack}
 
 
