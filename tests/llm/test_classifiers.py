@@ -1,10 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.rows import SCHEMA, document, no_documents, odd_documents, words
-from vellum.llm.language_id import identify_language
+from vellum.llm.language_id import fit_languages, identify_language
 from vellum.llm.quality_classifier import score_quality
 from vellum.llm.toxicity import Passage, drop_toxic, maximal_segments, toxic_documents
 
@@ -42,6 +43,16 @@ def test_language_on_held_out_documents(corpus):
     assert np.mean([r.lang_pred == ("en" if r.doc_id % 3 else "fr") for r in rows]) > 0.95
 
 
+def test_a_rare_language_is_learned(spark):
+    """One document in a hundred is French, and the sample has fewer documents than that."""
+    text = lambda i, lang: " ".join(w for k, word in enumerate(words(i, 40).split()) for w in (word, COMMON[lang][(i + k) % 8]))
+    rows = [document(i, text(i, lang), lang) for i in range(6000) for lang in ["en" if i % 100 else "fr"]]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = fit_languages(docs, 3, 1, limit=60)
+    predicted, _ = model.predict(pa.array([text(i, lang) for i in range(9000, 9050) for lang in ("en", "fr")]))
+    assert np.mean([got == want for got, want in zip(predicted, ["en", "fr"] * 50)]) > 0.95
+
+
 def test_toxicity_on_held_out_documents(corpus):
     rows = [r for r in toxic_documents(*corpus).collect() if r.held_out]
     assert np.mean([r.predicted == (r.doc_id % 5 == 0) for r in rows]) > 0.95

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLE_DOCUMENTS = 4_000
+#: Documents of each label that a sample of every label has at least, if there are so many.
+LEAST_OF_LABEL = 200
 
 
 def fold(doc_id: Column, folds: int) -> Column:
@@ -44,3 +48,32 @@ def sample_labelled(
         .select("text", "label")
         .toArrow()
     )
+
+
+def sample_every_label(docs: DataFrame, label: str, folds: int, fold_out: int, limit: int = SAMPLE_DOCUMENTS, least: int = LEAST_OF_LABEL) -> pa.Table:
+    """``text`` and ``label`` of about ``limit`` documents, with ``least`` of every label that has so many.
+
+    That is the sample of ``sample_labelled``; labels with fewer than ``least`` documents in it are taken
+    from the whole corpus instead, ``least`` of each at most.
+    """
+    common = sample_labelled(docs, docs, label, folds, fold_out, limit)
+    counts = common["label"].value_counts().to_pylist()
+    enough = [count["values"] for count in counts if count["counts"] >= least]
+    common = common.filter(pc.is_in(common["label"], pa.array(enough, common["label"].type)))
+    order = F.xxhash64("doc_id")
+    place = F.row_number().over(Window.partitionBy("label").orderBy(order, "doc_id", F.xxhash64("text")))
+    rare = (
+        docs.select("doc_id", F.col("text").cast("string").alias("text"), F.col(label).alias("label"))
+        .filter(F.col("text").isNotNull() & F.col("label").isNotNull() & (fold(F.col("doc_id"), folds) != fold_out))
+        .filter(~F.col("label").isin(enough))
+        .withColumn("place", place)
+        .filter(F.col("place") <= least)
+        .orderBy("place", "label")
+        .select("text", "label")
+        .toArrow()
+    )
+    if not len(rare):
+        return common
+    # In random order, so that no label comes last.
+    shuffled = np.random.default_rng(0).permutation(len(common) + len(rare))
+    return pa.concat_tables([common, rare.cast(common.schema)]).take(shuffled)

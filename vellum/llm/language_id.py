@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vellum.llm.labelled import SAMPLE_DOCUMENTS, fold, held_out, sample_labelled
+from vellum.llm.labelled import SAMPLE_DOCUMENTS, fold, held_out, sample_every_label
 from vellum.llm.ngrams import Features, softmax
 from vellum.llm.words import fold_texts, map_texts, sliced_words, split_words
 
@@ -99,10 +99,11 @@ def train(
 def fit_languages(docs: DataFrame, folds: int, fold_out: int, limit: int = SAMPLE_DOCUMENTS) -> LanguageModel | None:
     """A model of the languages that ``docs`` names outside the held-out fold.
 
-    Document frequencies come from all those documents, weights from ``limit`` of them at most.
+    Document frequencies come from all those documents, weights from about
+    ``limit`` of them, among which no language is missing.
     """
     learnable = docs.filter(F.col("lang").isNotNull() & (fold(F.col("doc_id"), folds) != fold_out))
-    sample = sample_labelled(docs, docs, "lang", folds, fold_out, limit)
+    sample = sample_every_label(docs, "lang", folds, fold_out, limit)
     return train(sample["text"].combine_chunks(), sample["label"].to_pylist(), inverse_document_frequency(learnable))
 
 
