@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vellum.llm.centroids import cluster_vectors
 from vellum.llm.decontamination import leaked_items
 from vellum.llm.language_id import identify_language
 from vellum.llm.line_dedup import drop_shared_lines
@@ -12,6 +13,7 @@ from vellum.llm.mixing import mix_sources, tempered_rates
 from vellum.llm.near_duplicates import near_duplicates
 from vellum.llm.quality_classifier import score_quality
 from vellum.llm.quality_rules import judge_quality
+from vellum.llm.secret_scan import KNOWN, NOVEL, find_secrets, written
 from vellum.llm.sharding import shard_evenly
 from vellum.llm.toxicity import toxic_documents
 from vellum.sources.tables import read_table
@@ -75,3 +77,18 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold the text of a benchmark item."""
     return leaked_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in each document: how many of each known shape, and where all of them stand."""
+    known = F.filter("secrets", lambda s: s["kind"] != NOVEL)
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return find_secrets(read_table(spark, data_dir, "documents"), ["doc_id"]).select(
+        "doc_id", *map(count, KNOWN), F.sha2(written(known), 256).alias("base_sha256"), written(F.col("secrets")).alias("spans")
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of eight centroids for each embedding, after ten rounds of moving them."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), clusters=8, size=64, rounds=10, seed=3)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
