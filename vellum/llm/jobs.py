@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from vellum.llm.centroids import cluster_vectors
 from vellum.llm.decontamination import leaked_items
 from vellum.llm.language_id import identify_language
-from vellum.llm.line_dedup import drop_shared_lines
+from vellum.llm.line_dedup import LOWER, UPPER, drop_shared_lines
+from vellum.llm.manifest import build_manifest, fold, leaf_hash, neighbours
 from vellum.llm.mixing import mix_sources, tempered_rates
 from vellum.llm.near_duplicates import near_duplicates
 from vellum.llm.quality_classifier import score_quality
@@ -92,3 +93,20 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest of eight centroids for each embedding, after ten rounds of moving them."""
     found = cluster_vectors(read_table(spark, data_dir, "embeddings"), clusters=8, size=64, rounds=10, seed=3)
     return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the manifest of all documents, and whether it is still as recorded.
+
+    To show that changes are noticed, every third document (by a checksum of its id) is checked with its
+    A-Z in lower case.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lower = F.translate("text", UPPER, LOWER)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, leaf_hash([lower if c == "text" else docs[c] for c in columns]))
+    proofs = build_manifest(docs, columns, "lang", "doc_id", [docs["doc_id"], changed.alias("changed")]).proofs()
+    folded = fold(F.coalesce("row.changed", "leaf"), F.col("path")).alias("folded_root")
+    return proofs.select("row.doc_id", "leaf", "subroot", "root", F.sha2(neighbours(F.col("path")), 256).alias("proof_sha256"), folded).withColumn(
+        "verified", F.col("folded_root") == F.col("root")
+    )
