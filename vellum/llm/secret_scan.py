@@ -20,6 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.llm.storage import stored
 from vellum.llm.words import fold_texts, map_texts, split_words
 
 #: Secrets of known shape, the part that must be long, and its least length.
@@ -87,7 +88,8 @@ class Novelty:
         return Novelty, (self.identifiers,)
 
     def size(self, text: str) -> int:
-        return len(self.compressor.compress(text.encode("utf-8", "replace")))
+        # Without the blanks, a text that hardly shrinks would be stored as it is, and sizes would jump.
+        return len(self.compressor.compress(text.encode() + b" " * 256))
 
     def __call__(self, text: str, start: int, end: int) -> float:
         """The marginal compressed bytes of ``text[start:end]`` among its surroundings, for each character."""
@@ -144,7 +146,8 @@ def common_identifiers(docs: DataFrame, text: str = "text", limit: int = DICTION
         return counts.combine_chunks().to_batches()[0] if len(counts) else pa.RecordBatch.from_pylist([], counts.schema)
 
     totals = fold_texts(docs, count, "part string, n long", text).groupBy("part").agg(F.sum("n").alias("n"))
-    return [r.part for r in totals.orderBy(F.desc("n"), "part").limit(limit).collect()]
+    # Stored first, so that the best of every partition meet in a task and only the chosen ones reach the driver.
+    return [r.part for r in stored(totals.orderBy(F.desc("n"), "part").limit(limit)).orderBy(F.desc("n"), "part").collect()]
 
 
 def find_secrets(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
