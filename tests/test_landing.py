@@ -11,7 +11,7 @@ from vellum.functions.json_fields import parse_json_or_null
 from vellum.functions.text import clean_numeric
 from vellum.plans import events, laureates, prices, soil
 from vellum.sources.price_store import PriceStore, mean_half_up
-from vellum.streaming.ingest import LANDED_SCHEMA
+from vellum.streaming.ingest import LANDED_SCHEMA, in_batch_order
 
 
 def landed_file(spark, folder, name, batch, price, coins=("alpha", "beta")):
@@ -49,6 +49,42 @@ def test_store_follows_a_folder_of_files(spark, scratch, monkeypatch):
     assert got == [("alpha", 1, 1.5), ("alpha", 2, 9.25), ("alpha", 3, 3.5), ("beta", 1, 1.5), ("beta", 3, 3.5)]
 
 
+def test_stream_reads_only_new_files_and_starts_again_when_one_changed(spark, scratch, monkeypatch):
+    table, read = f"{scratch}/coin_snapshots.parquet", []
+    upsert = PriceStore.upsert
+    monkeypatch.setattr(PriceStore, "upsert", lambda self, rows: read.append(sorted({r.batch_id for r in rows.collect()})) or upsert(self, rows))
+    for batch in (1, 2):
+        landed_file(spark, table, f"part-{batch}", batch, batch + 0.5)
+    assert len(stored_prices(prices.stream_price_ingest(spark, scratch))) == 4
+    landed_file(spark, table, "part-3", 3, 3.5)
+    assert len(stored_prices(prices.stream_price_ingest(spark, scratch))) == 6
+    prices.stream_price_ingest(spark, scratch)
+    assert read == [[1, 2], [3]]
+
+    landed_file(spark, table, "part-2", 2, 9.25, coins=("alpha",))
+    assert ("alpha", 2, 9.25) in stored_prices(prices.stream_price_ingest(spark, scratch))
+    os.remove(f"{table}/part-3.parquet")
+    want = [("alpha", 1, 1.5), ("alpha", 2, 9.25), ("beta", 1, 1.5)]
+    assert stored_prices(prices.stream_price_ingest(spark, scratch)) == stored_prices(prices.ingest_price_snapshots(spark, scratch)) == want
+
+
+def test_landed_files_may_have_any_name(spark, scratch):
+    table = f"{scratch}/coin_snapshots.parquet"
+    landed_file(spark, table, "part-0", 1, 1.5)
+    for name in ("delivery 7%.snappy", "part-1"):
+        landed_file(spark, table, "new", 2 + len(name) % 2, 2.5, coins=(name[:4],))
+        os.rename(f"{table}/new.parquet", f"{table}/{name}")
+    want = spark.read.parquet(table).count()
+    assert prices.ingest_price_snapshots(spark, scratch).count() == prices.stream_price_ingest(spark, scratch).count() == want == 4
+
+
+def test_pieces_of_a_stream_follow_batch_ids(spark):
+    rows = spark.createDataFrame([(b, i) for b, n in ((3, 4), (1, 2), (None, 1), (2, 2), (9, 1)) for i in range(n)], "batch_id long, i int")
+    pieces = [sorted((r.batch_id or 0 for r in piece.collect())) for piece in in_batch_order(rows, most=3)]
+    assert pieces == [[0, 1, 1], [2, 2], [3, 3, 3, 3], [9]]
+    assert [piece.count() for piece in in_batch_order(rows)] == [10] and list(in_batch_order(rows.limit(0))) == []
+
+
 def test_an_interrupted_merge_is_repaired(spark, scratch, monkeypatch):
     landed_file(spark, f"{scratch}/coin_snapshots.parquet", "part-0", 1, 1.5)
     with monkeypatch.context() as stopped:

@@ -4,6 +4,7 @@ The landed documents here are made up for the test, including a truncated
 document, a string price and a correction that lands in a later batch.
 """
 
+import base64
 import datetime as dt
 import json
 import os
@@ -106,6 +107,39 @@ def test_batches_in_any_order_give_the_same_store(spark, scratch):
     assert rows_of(a.daily()) == rows_of(b.daily())
 
 
+def bytes_under(folder):
+    return sum(os.path.getsize(os.path.join(place, name)) for place, _, names in os.walk(folder) for name in names)
+
+
+def test_many_batches_write_about_as_much_as_one(spark, scratch):
+    """Ten batches that each touch every month, with documents that do not compress."""
+    batches = []
+    for batch in range(10):
+        days = [(coin, month, 1 + batch + 10 * (coin % 2)) for month in range(1, 7) for coin in range(20)]
+        text = lambda price: doc("x", price)[:-1] + ', "note": "' + base64.b64encode(os.urandom(6000)).decode() + '"}'
+        batches.append([(f"l/c{c}_{day:02d}-{month:02d}-2024.json", batch, ts(1 + batch, month=7), text(c + 0.5)) for c, month, day in days])
+    one, many = PriceStore(spark, f"{scratch}/one"), PriceStore(spark, f"{scratch}/many")
+    one.upsert(landed(spark, [row for rows in batches for row in rows]))
+    for rows in batches:
+        many.upsert(landed(spark, rows))
+    assert rows_of(many.daily()) == rows_of(one.daily()) and one.daily().count() == 1200
+    assert sorted(map(tuple, many.rollup().collect())) == sorted(map(tuple, one.rollup().collect()))
+    assert bytes_under(many.root) < 1.5 * bytes_under(one.root)
+    assert all(len(segments) <= 4 for segments in many.daily_table.segments().values())
+
+
+def test_documents_belong_to_the_rows_that_won(spark, scratch):
+    store = PriceStore(spark, f"{scratch}/store")
+    assert store.with_documents(store.daily()).count() == 0
+    for batch in (batch_one(), batch_two(), batch_one()):
+        store.upsert(landed(spark, batch))
+    rows = store.with_documents(store.daily()).collect()
+    texts = {row[0].split("/")[-1]: row[3] for row in batch_one() + batch_two()}
+    assert len(rows) == 5
+    for r in rows:
+        assert r.raw_json == texts[f"{r.coin_id}_{r.price_date:%d-%m-%Y}.json"]
+
+
 def test_stream_restart_matches_batch_ingest(spark, scratch):
     landing = os.path.join(scratch, "landing")
     landed(spark, batch_one()).coalesce(1).write.parquet(os.path.join(landing, "part1"))

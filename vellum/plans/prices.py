@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from vellum.operators import relational as R
 from vellum.operators import series
 from vellum.operators.profile import constraint_violations
 from vellum.session import checkpoint_root, source_fingerprint
-from vellum.sources.price_store import PriceStore
+from vellum.sources.price_store import ChangedLandingError, PriceStore
 from vellum.sources.snapshots import key_from_path, parse_landed
 from vellum.sources.tables import read_table
 from vellum.sources.versioned import ConcurrentWriteError
@@ -28,7 +29,7 @@ SNAPSHOTS = "coin_snapshots"
 FLAGSHIP = "aurelian-coin"
 _BUILD_LOCK = threading.RLock()
 # Folder layout version of the derived tables; a new layout never reads older folders.
-LAYOUT = "layout9"
+LAYOUT = "layout11"
 
 
 def snapshots_path(data_dir: str) -> str:
@@ -49,23 +50,35 @@ def lasting_root(spark: SparkSession, data_dir: str, kind: str) -> str:
     return f"{checkpoint_root(spark)}/vellum/{LAYOUT}/{kind}/{name}"
 
 
-def price_store(spark: SparkSession, data_dir: str) -> PriceStore:
-    """The daily store of every landed document of ``data_dir``, brought up to date.
+def up_to_date(root: str, refresh: Callable[[str], PriceStore]) -> PriceStore:
+    """The store that ``refresh`` brings up to date below ``root``.
 
-    Only files that landed since the last call are merged. Rows of a file that was changed or
-    removed cannot be told apart in the store, so then a new one is built from all files.
+    Rows of a landed file that was changed or removed cannot be told apart in a store, so then
+    a new one is built from all files.
     """
-    landing, root = snapshots_path(data_dir), lasting_root(spark, data_dir, "price_store")
-    with _BUILD_LOCK:
-        build = 0
-        while (store := PriceStore(spark, f"{root}/build={build}")).lost_files(landing):
+    build = 0
+    while True:
+        try:
+            return refresh(f"{root}/build={build}")
+        except ChangedLandingError:
             build += 1
+
+
+def price_store(spark: SparkSession, data_dir: str) -> PriceStore:
+    """The daily store of every landed document of ``data_dir``; only files that landed since the last call are merged."""
+    landing = snapshots_path(data_dir)
+
+    def refresh(root: str) -> PriceStore:
+        store = PriceStore(spark, root)
         try:
             store.ingest(landing)
         except ConcurrentWriteError:
             # Another process merged the same files first; what it left is merged here.
             store.ingest(landing)
-    return store
+        return store
+
+    with _BUILD_LOCK:
+        return up_to_date(lasting_root(spark, data_dir, "price_store"), refresh)
 
 
 DAILY_COLUMNS = [
@@ -105,7 +118,8 @@ def ingest_price_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     File names give coin and date; invalid JSON is quarantined; per coin and date
     the valid document landed last wins (ties: larger batch id).
     """
-    return daily(spark, data_dir).select(*DAILY_COLUMNS)
+    store = price_store(spark, data_dir)
+    return store.with_documents(store.daily()).select(*DAILY_COLUMNS)
 
 
 def refresh_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +303,9 @@ def flagship_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
         & (F.col("coin_id") == FLAGSHIP)
         & F.col("price_date").between(F.lit(lo), F.lit(hi))
     )
-    months = store.rollup().filter(F.col("period").between(F.lit(lo), F.lit(hi)) & (F.col("coin_id") == FLAGSHIP))
+    months = store.rollup().filter(
+        F.col("year").between(lo.year, hi.year) & F.col("period").between(F.lit(lo), F.lit(hi)) & (F.col("coin_id") == FLAGSHIP)
+    )
     return (
         days.join(months, (days.coin_id == months.coin_id) & (days.month == months.period), "left")
         .select(
@@ -322,7 +338,7 @@ def daily_store_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the uniqueness, presence and range rules of the two stored tables."""
     store = price_store(spark, data_dir)
     d = constraint_violations(
-        store.daily(),
+        store.with_documents(store.daily()),
         unique={"daily_unique_key": ["coin_id", "price_date"]},
         not_null={"daily_not_null": ["coin_id", "price_date", "raw_json"]},
     )
@@ -342,26 +358,24 @@ def export_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     export = SnapshotExport(spark, f"{store_root(spark, data_dir, 'snapshot_export')}")
     with _BUILD_LOCK:
         if export.is_empty():
-            export.write(daily(spark, data_dir).select("coin_id", "price_date", "raw_json"))
+            store = price_store(spark, data_dir)
+            export.write(store.with_documents(store.daily()).select("coin_id", "price_date", "raw_json"))
     return export.read()
 
 
 def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily store as built by the incremental stream over the landing table.
 
-    The stream reads the landed table's files with a checkpoint of its own, so
-    running it again resumes where it stopped and only new files are merged.
+    The stream and its checkpoint outlive changes of the landing table: running it again resumes
+    where it stopped, and only files that landed since are read.
     """
     from vellum.streaming.ingest import run_ingest
 
-    root = store_root(spark, data_dir, "price_stream")
+    landing = snapshots_path(data_dir)
     with _BUILD_LOCK:
-        store = run_ingest(
-            spark,
-            snapshots_path(data_dir),
-            f"{root}/store",
-            f"{root}/checkpoint",
-            files_per_trigger=200,
+        store = up_to_date(
+            lasting_root(spark, data_dir, "price_stream"),
+            lambda root: run_ingest(spark, landing, f"{root}/store", f"{root}/checkpoint", files_per_trigger=200),
         )
     return store.daily().select("coin_id", "price_date", "price_usd", "volume_usd", "market_cap_usd")
 

@@ -64,9 +64,12 @@ def hadoop_fs(spark: SparkSession, path: str):
 
 
 def stored_files(spark: SparkSession, path: str) -> DataFrame:
-    """``path, length, modified`` of every file of a stored table, at any depth, listed without reading them."""
+    """``path, name, length, modified`` of every file of a stored table, at any depth, listed without reading them.
+
+    ``name`` is the path as a scan of the table gives it in ``_metadata.file_path``.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select("path", "length", F.col("modificationTime").alias("modified"))
+    return files.select("path", F.col("_metadata.file_path").alias("name"), "length", F.col("modificationTime").alias("modified"))
 
 
 def source_fingerprint(spark: SparkSession, *paths: str) -> str:

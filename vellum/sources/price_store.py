@@ -1,83 +1,68 @@
 """The daily price store and its monthly roll-up.
 
-Versioned tables (see ``vellum.sources.versioned``) under one root:
-
-- ``daily``   one row per ``(coin_id, price_date)``, partitioned by ``month``
-              (first day of the month of ``price_date``).
-- ``rollup``  one row per ``(coin_id, year, month)`` with max, min and mean of
-              the non-NULL prices and their count, partitioned by ``period``.
+Tables under one root:
+
+- ``documents`` every valid delivery as it was parsed, one folder for each batch. Documents are written
+              here once and never moved again.
+- ``daily``   one row per ``(coin_id, price_date)``, partitioned by ``month`` (first day of the month
+              of ``price_date``), which names its document by ``batch_folder`` and ``delivery``.
+- ``rollup``  one row per ``(coin_id, year, month)`` with max, min and mean of the non-NULL prices and
+              their count, partitioned by year.
 - ``quarantine`` every delivery that yielded no row, with its path and reason.
-- ``files``   the landed files that the store holds. A file is entered last, after
-              the other tables, so a merge that was interrupted is done again.
-
-``upsert`` merges a batch of landed deliveries: it re-reads only the months the
-batch touches, keeps the latest valid landing per key, rewrites those months, and
-recomputes the roll-up of exactly the touched coin-months. The merge keeps the
-candidate with the latest landing (ties: larger batch id) and the earliest
-creation time, so replaying any batch, or applying batches in any order, gives
-the same store.
+- ``files``   the landed files that the store holds. A file is entered last, after the other tables, so
+              a merge that was interrupted is done again.
+
+All but the documents are ``MergedTable``s: ``upsert`` adds a batch's rows to them and writes about as much
+as the batch holds, however large the store is. The delivery that landed last wins (ties: larger batch id, then
+content) and the earliest creation time stays, so replaying any batch, or applying batches in any order, gives the same store.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vellum.session import stored_files
-from vellum.sources.snapshots import merge_candidates, parse_landed, quarantined
-from vellum.sources.versioned import VersionedTable
-
-DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("coin_id", T.StringType()),
-        T.StructField("price_date", T.DateType()),
-        T.StructField("price_usd", T.DecimalType(20, 8)),
-        T.StructField("volume_usd", T.DoubleType()),
-        T.StructField("market_cap_usd", T.DoubleType()),
-        T.StructField("raw_json", T.StringType()),
-        T.StructField("created_at", T.TimestampType()),
-        T.StructField("updated_at", T.TimestampType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("month", T.DateType()),
-    ]
-)
+from vellum.session import hadoop_fs, stored_files
+from vellum.sources.merged import MergedTable
+from vellum.sources.snapshots import parse_landed, quarantined
+from vellum.sources.tables import table_schema
 
-ROLLUP_SCHEMA = T.StructType(
-    [
-        T.StructField("coin_id", T.StringType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("max_price", T.DecimalType(20, 8)),
-        T.StructField("min_price", T.DecimalType(20, 8)),
-        T.StructField("avg_price", T.DecimalType(20, 8)),
-        T.StructField("num_records", T.IntegerType()),
-        T.StructField("period", T.DateType()),
-    ]
+DAILY_SCHEMA = table_schema(
+    "coin_id string, price_date date, price_usd decimal(20,8), volume_usd double, market_cap_usd double, created_at timestamp, "
+    "updated_at timestamp, batch_id long, checksum long, batch_folder string, delivery long, month date"
 )
-
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("landed_at", T.TimestampType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("landed_month", T.DateType()),
-    ]
+ROLLUP_SCHEMA = table_schema(
+    "coin_id string, year integer, month integer, max_price decimal(20,8), min_price decimal(20,8), avg_price decimal(20,8), "
+    "num_records integer, revision long, period date"
 )
+QUARANTINE_SCHEMA = table_schema("path string, batch_id long, landed_at timestamp, reason string, landed_year integer")
+FILES_SCHEMA = table_schema("name string, length long, modified timestamp, part string")
+DOCUMENTS_SCHEMA = table_schema("delivery long, raw_json string, batch_folder string")
 
+#: How Spark names the folder of rows without a partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+FILE = FILES_SCHEMA.fieldNames()[:3]
 
-FILES_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("length", T.LongType()),
-        T.StructField("modified", T.TimestampType()),
-        T.StructField("taken", T.StringType()),
-    ]
-)
+
+class ChangedLandingError(RuntimeError):
+    """A landed file that the store holds was changed or removed, and its rows cannot be told apart in the store."""
+
+
+def latest_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per coin and day: the delivery that landed last, with the earliest creation time."""
+    values = [c for c in DAILY_SCHEMA.fieldNames() if c not in ("coin_id", "price_date", "month", "created_at")]
+    latest = F.max_by(F.struct(*values), F.struct("updated_at", "batch_id", "checksum")).alias("latest")
+    return rows.groupBy("month", "coin_id", "price_date").agg(latest, F.min("created_at").alias("created_at")).select("*", "latest.*").drop("latest")
+
+
+def latest_rollups(rows: DataFrame) -> DataFrame:
+    """One row per coin and month: the one computed last."""
+    keys = ["period", "coin_id", "year", "month"]
+    values = [c for c in ROLLUP_SCHEMA.fieldNames() if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "revision").alias("latest")).select(*keys, "latest.*")
 
 
 def mean_half_up(total: F.Column, count: F.Column, scale: int = 8) -> F.Column:
@@ -125,60 +110,74 @@ class PriceStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.daily_table = VersionedTable(
-            spark, f"{self.root}/daily", "month", DAILY_SCHEMA, cluster_by=("coin_id", "price_date")
-        )
-        self.rollup_table = VersionedTable(spark, f"{self.root}/rollup", "period", ROLLUP_SCHEMA, cluster_by=("coin_id",))
-        self.quarantine_table = VersionedTable(
-            spark, f"{self.root}/quarantine", "landed_month", QUARANTINE_SCHEMA, cluster_by=("path",)
-        )
-        self.files_table = VersionedTable(spark, f"{self.root}/files", "taken", FILES_SCHEMA, cluster_by=("path",))
+        table = lambda name, *rest: MergedTable(spark, f"{self.root}/{name}", *rest)
+        self.daily_table = table("daily", "month", DAILY_SCHEMA, latest_deliveries, ("coin_id", "price_date"))
+        self.rollup_table = table("rollup", "year", ROLLUP_SCHEMA, latest_rollups, ("coin_id",))
+        self.quarantine_table = table("quarantine", "landed_year", QUARANTINE_SCHEMA, lambda rows: rows.dropDuplicates(["path", "landed_at", "batch_id"]), ("path",))
+        self.files_table = table("files", "part", FILES_SCHEMA, DataFrame.distinct, ("name",))
 
     # -- reading ----------------------------------------------------------------------
     def daily(self) -> DataFrame:
-        """Stored daily rows (with ``month`` and ``batch_id`` housekeeping columns)."""
+        """Stored daily rows without their documents, and the housekeeping columns."""
         return self.daily_table.read()
 
+    def with_documents(self, daily: DataFrame) -> DataFrame:
+        """``daily`` rows with the text they were read from, ``raw_json``."""
+        path = f"{self.root}/documents"
+        fs, folder = hadoop_fs(self.spark, path)
+        if not fs.exists(folder):
+            return daily.withColumn("raw_json", F.lit(None).cast("string"))
+        documents = self.spark.read.schema(DOCUMENTS_SCHEMA).parquet(path)
+        # Daily rows are narrow, so they are the side to hash; documents stream past and are not sorted.
+        return documents.join(daily.hint("shuffle_hash"), ["batch_folder", "delivery"], "right")
+
     def rollup(self) -> DataFrame:
-        return self.rollup_table.read()
+        return self.rollup_table.read().drop("revision")
 
     def quarantine(self) -> DataFrame:
         return self.quarantine_table.read()
 
     def months(self) -> list[str]:
-        return sorted(self.daily_table.partitions())
+        return sorted(self.daily_table.segments())
 
     def is_empty(self) -> bool:
-        return not self.daily_table.partitions()
+        return not self.months()
 
     def is_built(self) -> bool:
         """True once an upsert has published the roll-up, its last table, even if it holds no rows."""
         return self.rollup_table.manifest()["version"] > 0
 
-    def lost_files(self, landing: str) -> bool:
-        """Whether a file that the store holds was changed or removed since."""
-        held = self.files_table.read().drop("taken")
-        return not held.join(stored_files(self.spark, landing), held.columns, "left_anti").isEmpty()
-
     # -- writing ----------------------------------------------------------------------
+    def changed_files(self, landing: str, limit: int) -> DataFrame:
+        """Up to ``limit`` files that are new in ``landing`` or gone from it, those that are gone first, then by age.
+
+        A changed file counts as gone and new.
+        """
+        sides = stored_files(self.spark, landing).withColumn("side", F.lit(1)).unionByName(
+            self.files_table.read().select(*FILE, F.lit(-1).alias("side")), allowMissingColumns=True
+        )
+        changed = sides.groupBy(*FILE).agg(F.sum("side").alias("side"), F.max("path").alias("path")).filter("side <> 0")
+        return changed.orderBy("side", "modified", "name").limit(limit)
+
     def ingest(self, landing: str, files_per_batch: int = 200) -> int:
         """Merge the files of a landing table that the store does not hold yet, and return their number.
 
-        Files may lie at any depth. They are taken oldest first, in batches that bound what
-        one merge rewrites and holds.
+        Files may lie at any depth and have any name. They are taken oldest first, in batches that bound what one
+        merge holds. A file that was changed or removed since it was merged is an error: start a new store then.
         """
-        columns = FILES_SCHEMA.fieldNames()[:3]
         done = 0
-        while True:
-            files = stored_files(self.spark, landing).filter("path like '%.parquet'")
-            new = files.join(self.files_table.read(), columns, "left_anti").orderBy("modified", "path").limit(files_per_batch).collect()
-            if not new:
-                return done
+        while new := self.changed_files(landing, files_per_batch).collect():
+            if new[0].side < 0:
+                raise ChangedLandingError(new[0].name)
             self.upsert(self.spark.read.parquet(*[f.path for f in new]).select("path", "batch_id", "landed_at", "content"))
-            taken = uuid.uuid4().hex
-            rows = self.spark.createDataFrame([(*f, taken) for f in new], FILES_SCHEMA)
-            self.files_table.replace_partitions(rows, [taken])
+            self.enter_files(self.spark.createDataFrame([tuple(f[c] for c in FILE) for f in new], T.StructType(FILES_SCHEMA.fields[:3])))
             done += len(new)
+        return done
+
+    def enter_files(self, files: DataFrame) -> None:
+        """Record landed files (``name, length, modified``) as held."""
+        if count := files.count():
+            self.files_table.add(files.withColumn("part", F.lit("all")), {"all": count})
 
     def upsert(self, landed: DataFrame) -> dict:
         """Merge landed deliveries ``(path, batch_id, landed_at, content)`` into the store.
@@ -186,58 +185,37 @@ class PriceStore:
         Returns ``{"batches": [...], "months": [...]}``. Safe to repeat: a replayed
         batch yields the same winners and creation times, so the rows do not change.
         """
-        # Cached for the length of the upsert: the touched months, the quarantine and
-        # the merge all read it, and each range-partitioned write runs its input twice
-        # (boundary sampling, then the write). Batches are bounded by ``ingest`` and the stream.
-        parsed = parse_landed(landed).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return self._upsert_parsed(parsed)
-        finally:
-            parsed.unpersist()
-
-    def _upsert_parsed(self, parsed: DataFrame) -> dict:
-        month = F.trunc("price_date", "month")
-        # Small aggregates only: the distinct batch ids and touched months of the batch.
-        keys = parsed.groupBy().agg(
-            F.collect_set("batch_id").alias("batches"),
-            F.collect_set(F.when(F.col("valid"), month)).alias("months"),
-            F.collect_set(F.when(~F.col("valid"), F.trunc(F.to_date("landed_at"), "month"))).alias("bad_months"),
-        ).first()
-        batch_ids = sorted(int(b) for b in keys["batches"])
-        if not batch_ids:
-            return {"batches": [], "months": []}
-        months = sorted(m.isoformat() for m in keys["months"])
-        bad_months = sorted(d.isoformat() for d in keys["bad_months"])
-
-        if bad_months:
-            bad = quarantined(parsed).withColumn("landed_month", F.trunc(F.to_date(F.col("landed_at")), "month"))
-            merged_bad = self.quarantine_table.read(bad_months).unionByName(bad).dropDuplicates(
-                ["path", "landed_at", "batch_id"]
-            )
-            self.quarantine_table.replace_partitions(merged_bad, bad_months)
-
-        new = parsed.filter("valid").select(
-            "coin_id",
-            "price_date",
-            "price_usd",
-            "volume_usd",
-            "market_cap_usd",
-            "raw_json",
-            F.col("landed_at").alias("created_at"),
-            F.col("landed_at").alias("updated_at"),
-            "batch_id",
+        # Parsed and written once. Whatever follows reads the few narrow columns that it needs from there.
+        folder = uuid.uuid4().hex
+        path = f"{self.root}/documents/batch_folder={folder}"
+        parsed = parse_landed(landed).withColumns(
+            {"month": F.trunc("price_date", "month"), "landed_year": F.year("landed_at"), "checksum": F.xxhash64("raw_json"), "delivery": F.monotonically_increasing_id()}
         )
-        existing = self.daily_table.read(months).drop("month")
-        merged = merge_candidates(existing.unionByName(new)).withColumn("month", month)
-        self.daily_table.replace_partitions(merged, months)
-
-        # Recompute the roll-up of exactly the coin-months the batch touched, from the
-        # daily months just written (a stored table, so no lineage back to the merge).
-        touched = new.select("coin_id", month.alias("period")).distinct()
-        daily_now = self.daily_table.read(months)
-        fresh = monthly_rollup(
-            daily_now.join(touched, (daily_now.coin_id == touched.coin_id) & (daily_now.month == touched.period), "left_semi")
+        parsed.write.parquet(path)
+        parsed = self.spark.read.schema(parsed.schema).parquet(path)
+
+        # A row for each month of valid deliveries, and for each landing year of the others.
+        part = F.when(F.col("valid"), F.col("month").cast("string")).otherwise(F.col("landed_year").cast("string")).alias("part")
+        held = parsed.groupBy("valid", part).agg(F.count("*").alias("n"), F.collect_set("batch_id").alias("batches")).collect()
+        if not held:
+            return {"batches": [], "months": []}
+        sizes = {valid: {r.part or NO_VALUE: r.n for r in held if r.valid == valid} for valid in (True, False)}
+        months = sorted(sizes[True])
+
+        if sizes[False]:
+            self.quarantine_table.add(quarantined(parsed).withColumn("landed_year", F.year("landed_at")), sizes[False])
+
+        new = parsed.filter("valid").withColumns(
+            {"created_at": F.col("landed_at"), "updated_at": F.col("landed_at"), "batch_folder": F.lit(folder)}
         )
-        kept = self.rollup_table.read(months).join(touched, ["coin_id", "period"], "left_anti")
-        self.rollup_table.replace_partitions(kept.unionByName(fresh), months)
-        return {"batches": batch_ids, "months": months}
+        self.daily_table.add(new, sizes[True])
+
+        # The roll-up of exactly the coin-months that the batch touched, from the months as they are now.
+        touched = new.groupBy(F.col("coin_id").alias("_coin"), F.col("month").alias("_month")).count()
+        now = self.daily_table.read(months)
+        here = (F.col("coin_id") == F.col("_coin")) & (F.col("month") == F.col("_month"))
+        fresh = monthly_rollup(now.join(touched, here, "left_semi"))
+        years = {str(r[0]): r[1] for r in touched.groupBy(F.year("_month")).count().collect()}
+        revision = self.rollup_table.manifest()["version"] + 1
+        self.rollup_table.add(fresh.withColumn("revision", F.lit(revision).cast("long")), years)
+        return {"batches": sorted({b for r in held for b in r.batches}), "months": months}

@@ -133,54 +133,3 @@ def quarantined(parsed: DataFrame) -> DataFrame:
         "landed_at",
         F.when(F.col("invalid_json"), F.lit("invalid_json")).otherwise(F.lit("bad_file_name")).alias("reason"),
     )
-
-
-def winning_documents(parsed: DataFrame) -> DataFrame:
-    """One row per ``(coin_id, price_date)``: the valid delivery landed last.
-
-    Ties on landing time go to the larger batch id. ``created_at`` is the first
-    valid landing of the key, ``updated_at`` the winner's. Exact repeated
-    deliveries change neither. This is a single hash aggregate with map-side
-    partial aggregation, so a coin re-fetched many times a day collapses to one
-    row per task before the shuffle.
-    """
-    cand = parsed.filter("valid").select(
-        "coin_id",
-        "price_date",
-        "price_usd",
-        "volume_usd",
-        "market_cap_usd",
-        "raw_json",
-        F.col("landed_at").alias("created_at"),
-        F.col("landed_at").alias("updated_at"),
-        "batch_id",
-    )
-    return merge_candidates(cand)
-
-
-DAILY_VALUE_COLUMNS = ["price_usd", "volume_usd", "market_cap_usd", "raw_json", "updated_at", "batch_id"]
-
-
-def merge_candidates(cand: DataFrame) -> DataFrame:
-    """Reduce candidate daily rows (new deliveries and stored rows) to one per key.
-
-    The candidate with the latest ``(updated_at, batch_id)`` wins; ``created_at``
-    is the earliest over all candidates. Applying it twice gives the same rows,
-    which makes an upsert replay-safe.
-    """
-    win = F.max_by(F.struct(*DAILY_VALUE_COLUMNS), F.struct("updated_at", "batch_id"))
-    return (
-        cand.groupBy("coin_id", "price_date")
-        .agg(win.alias("_w"), F.min("created_at").alias("created_at"))
-        .select(
-            "coin_id",
-            "price_date",
-            "_w.price_usd",
-            "_w.volume_usd",
-            "_w.market_cap_usd",
-            "_w.raw_json",
-            "created_at",
-            "_w.updated_at",
-            "_w.batch_id",
-        )
-    )

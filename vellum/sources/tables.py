@@ -5,6 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def table_schema(columns: str) -> T.StructType:
+    """A schema from ``name type`` pairs separated by commas; unlike a DDL string it needs no running session."""
+    schema = T.StructType()
+    for column in columns.split(", "):
+        schema.add(*column.split(" "))
+    return schema
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -112,9 +112,13 @@ class VersionedTable:
         if only is not None:
             keep = set(only)
             parts = {k: v for k, v in parts.items() if k in keep}
-        if not parts:
+        return self._read_versions(list(parts.items()))
+
+    def _read_versions(self, versions: list[tuple[str, str]]) -> DataFrame:
+        """Rows of the given versions, each named by its partition value and token."""
+        if not versions:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/data/{self.partition_col}={k}/v={v}" for k, v in sorted(parts.items())]
+        paths = [f"{self.root}/data/{self.partition_col}={k}/v={v}" for k, v in sorted(versions)]
         fields = [f for f in self.schema.fields if f.name not in self.nested]
         fields.append(T.StructField("v", T.StringType()))
         fields += [f for f in self.schema.fields if f.name in self.nested]
@@ -133,20 +137,8 @@ class VersionedTable:
         with _LOCK:
             current = self.manifest()
             version = current["version"] + 1
-            token = f"{version:08d}-{uuid.uuid4().hex[:12]}"
-            out = rows.select(*self.schema.fieldNames()).withColumn("v", F.lit(token))
-            # Range partitioning keeps each task to a few neighbouring partitions, so a
-            # partition is written as a handful of files while a large partition still
-            # spreads over many tasks; sorting by ``cluster_by`` tightens row-group
-            # statistics for filters on those columns.
-            order = [self.partition_col, *self.nested, *self.cluster_by]
-            (
-                out.repartitionByRange(*order)
-                .sortWithinPartitions(*order)
-                .write.mode("append")
-                .partitionBy(self.partition_col, "v", *self.nested)
-                .parquet(f"{self.root}/data")
-            )
+            token = self._token(version)
+            self._write_version(rows, token)
             written = self._written_partitions(token)
             parts = dict(current["partitions"])
             for value in touched:
@@ -159,6 +151,25 @@ class VersionedTable:
             self._publish(manifest)
             return manifest
 
+    @staticmethod
+    def _token(version: int) -> str:
+        return f"{version:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _write_version(self, rows: DataFrame, token: str) -> None:
+        # Range partitioning keeps each task to a few neighbouring partitions, so a
+        # partition is written as a handful of files while a large partition still
+        # spreads over many tasks; sorting by ``cluster_by`` tightens row-group
+        # statistics for filters on those columns.
+        order = [self.partition_col, *self.nested, *self.cluster_by]
+        (
+            rows.select(*self.schema.fieldNames()).withColumn("v", F.lit(token))
+            .repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .write.mode("append")
+            .partitionBy(self.partition_col, "v", *self.nested)
+            .parquet(f"{self.root}/data")
+        )
+
     def _written_partitions(self, token: str) -> list[str]:
         fs, path = hadoop_fs(self.spark, f"{self.root}/data")
         if not fs.exists(path):
