@@ -18,11 +18,12 @@ from hashlib import sha256
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vellum.llm.storage import stored
+from vellum.operators.relational import numbered
 
 #: Neighbours that share a parent.
 WIDTH = 8
@@ -94,24 +95,6 @@ def log_path(log: list[str], index: int, leaves: int, levels: int) -> list[dict]
     return path
 
 
-def numbered(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``nodes`` with their ``index`` within ``tree`` by ``order`` and the ``size`` of the tree.
-
-    Ranges of the sorted rows are counted, so a tree that holds most rows spreads over many tasks.
-    """
-    # Equal rows may stand in any order; their place in the input keeps a mass of them from one task.
-    spread = nodes.withColumn("_tie", F.monotonically_increasing_id())
-    keys = ["tree", *order, "_tie"]
-    rows = stored(spread.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_tie")).withColumn("_at", F.monotonically_increasing_id())
-    part = F.shiftright("_at", 33).alias("_part")
-    counts = rows.groupBy("tree", part).agg(F.min("_at").alias("_first"), F.count("*").alias("n"))
-    tree = Window.partitionBy("tree")
-    before = F.coalesce(F.sum("n").over(tree.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = counts.select(F.col("tree").alias("_tree"), "_part", (before - F.col("_first")).alias("_shift"), F.sum("n").over(tree).alias("size"))
-    same = F.col("tree").eqNullSafe(F.col("_tree")) & (F.shiftright("_at", 33) == F.col("_part"))
-    return rows.join(starts, same).withColumn("index", F.col("_at") + F.col("_shift")).drop("_at", "_shift", "_tree", "_part")
-
-
 def build_blocks(nodes: DataFrame) -> DataFrame:
     """``tree, block, size, leaves, log, top`` for every block of ``nodes`` (``tree, index, size, node`` and others).
 
@@ -197,8 +180,8 @@ def build_manifest(docs: DataFrame, columns: Sequence[str], group: str, order: s
     """
     leaf = leaf_hash([docs[c] for c in columns])
     nodes = docs.select(docs[group].alias("tree"), docs[order].alias("order"), leaf.alias("node"), F.struct(*keep).alias("row"))
-    groups = grow(numbered(nodes, ["order", "node"]).drop("order"))
+    groups = grow(numbered(nodes, ["tree"], ["order", "node"]).drop("order"))
     subroots = groups[-1].select(F.lit(0).alias("tree"), F.col("tree").alias("order"), F.col("top").alias("node"))
-    dataset = grow(numbered(subroots, ["order"]))
+    dataset = grow(numbered(subroots, ["tree"], ["order"]))
     root = dataset[-1].first()
     return Manifest(groups, dataset, root and root.top)
