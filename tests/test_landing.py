@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from vellum.functions.json_fields import parse_json_or_null
 from vellum.functions.text import clean_numeric
-from vellum.plans import events, laureates, prices, soil
+from vellum.plans import applications, businesses, events, laureates, prices, soil
 from vellum.sources.price_store import PriceStore, mean_half_up
+from vellum.sources.tables import write_csv
 from vellum.streaming.ingest import LANDED_SCHEMA, in_batch_order
 
 
@@ -123,6 +124,28 @@ def write(df, folder, name):
     df.write.parquet(f"{folder}/{name}.parquet")
 
 
+def test_text_that_only_looks_like_a_number_is_missing(spark, scratch):
+    texts = ["1.5", " 2.5\t", "nan", "10d", "NaN", "Infinity", "?", None]
+    rows = [(i, "a", text, 1.0, "u", "g", "c", "bb", 1.0, "t", "t", 1, "f", "g", "00001", 0, "+") for i, text in enumerate(texts)]
+    names = ["application_id", *(f"c{i}" for i in range(16))]
+    kinds = {"application_id": "long", "c2": "double", "c7": "double", "c10": "long", "c14": "long"}
+    write(spark.createDataFrame(rows, ", ".join(f"{n} {kinds.get(n, 'string')}" for n in names)), scratch, "card_applications")
+    summary = {r[0]: r for r in applications.application_numeric_summary(spark, scratch).collect()}["c1"].asDict()
+    assert [v for v in summary.values() if isinstance(v, int)] == [2] and summary["mean"] == 2.0 and summary["max"] == 2.5
+
+
+def test_businesses_of_any_number_of_lists(spark, scratch):
+    """Each list is a CSV file of its own."""
+    lists = [[("Inn é, old", 1200, "CAT1", "AAA")], [("Inn é, old", 1200, "CAT1", "AAA"), ("Mill", 1300, "CAT9", "AAA")], [("Forge", 1400, None, "ZZ9")]]
+    for k, rows in enumerate(lists):
+        write_csv(spark.createDataFrame(rows, "business string, year_founded long, category_code string, country_code string"), f"{scratch}/{k}")
+    write_csv(spark.createDataFrame([("AAA", "Arland, North", "Asia"), ("BBB", "Borland", "Asia")], "country_code string, country string, continent string"), f"{scratch}/countries")
+    write_csv(spark.createDataFrame([("CAT1", "Hotels")], "category_code string, category string"), f"{scratch}/categories")
+    out = businesses.business_directory(spark, [f"{scratch}/{k}" for k in range(3)], f"{scratch}/countries", f"{scratch}/categories")
+    found = sorted((r.country_code, r.business or "", r.category or "", r.match) for r in out.collect())
+    assert found == [("AAA", "Inn é, old", "Hotels", "both"), ("AAA", "Mill", "", "both"), ("BBB", "", "", "right_only")]
+
+
 def test_birth_countries_lose_white_space_of_any_kind(spark, scratch):
     write(spark.createDataFrame([("\tNorland\n",), ("Norland ",), (" Norland",), (None,)], "birth_country string"), scratch, "laureates")
     assert [tuple(r) for r in laureates.top_birth_countries(spark, scratch).collect()] == [(1, "Norland", 3)]

@@ -313,6 +313,21 @@ def test_lowess_without_robustness_matches_direct_fit(spark):
         assert out[x0] == pytest.approx(beta[0], rel=1e-6)
 
 
+def test_lowess_of_many_distinct_values(spark):
+    """More values than are fitted: the trend between fits is interpolated, and no two values are paired."""
+    n = 100_000
+    rows = spark.range(n).select(F.sqrt("id").alias("x"), (F.sin(F.sqrt("id") / 60) * 10 + F.pmod(F.xxhash64("id"), F.lit(3)) - 1).alias("y"))
+    got = {r["x"]: r["fitted"] for r in charts.lowess(rows, "x", "y", frac=0.2, iters=0).collect()}
+    assert len(got) == n
+    data = np.array([(r["x"], r["y"]) for r in rows.collect()])
+    for x0 in data[[0, 7, 5_000, 50_001, 99_999], 0]:
+        dist = np.abs(data[:, 0] - x0)
+        h = np.sort(dist)[math.ceil(0.2 * n) - 1]
+        w = np.sqrt(np.where(dist < h, (1 - (dist / h) ** 3) ** 3, 0.0))
+        line = np.linalg.lstsq(np.vstack([np.ones(n), data[:, 0] - x0]).T * w[:, None], data[:, 1] * w, rcond=None)[0]
+        assert got[x0] == pytest.approx(line[0], abs=0.07)  # what the curve bends by within the widest cell
+
+
 def test_no_python_udfs_in_feature_plans(spark):
     df = series_df(spark, range(1, 40), volumes=list(range(1, 40)))
     out = series.rolling_stats(series.volume_features(series.returns(df, "k", "t", "p"), "k", "t", "v"), "k", "t", "p")

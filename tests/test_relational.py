@@ -47,3 +47,18 @@ def test_dedupe_by_key_keeps_first_by_order(spark):
     df = spark.createDataFrame([("k", 2, "late"), ("k", 1, "early"), ("m", 5, "only")], "k string, t int, v string")
     out = {r["k"]: r["v"] for r in R.dedupe_by_key(df, ["k"], [F.col("t")]).collect()}
     assert out == {"k": "early", "m": "only"}
+
+
+def test_rows_are_numbered_across_ranges(spark):
+    """Values that all begin alike, copies and nulls, in many ranges."""
+    names = [f"https://example.org/{i * 7919 % 5000:05d}" for i in range(5000)]
+    rows = [("big", n) for n in names] + [("big", names[0])] * 300 + [(None, n) for n in names[:50]] + [("small", None), ("small", "a")]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = R.numbered(spark.createDataFrame(rows, "g string, name string"), ["g"], ["name"]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for group in ("big", None, "small"):
+        members = sorted((name is not None, name or "") for g, name in rows if g == group)
+        found = sorted((r["index"], r["size"], r.name is not None, r.name or "") for r in got if r.g == group)
+        assert found == [(i, len(members), *member) for i, member in enumerate(members)]

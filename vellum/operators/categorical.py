@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.operators.relational import numbered
+
 
 def recode(col: Column, mapping: Mapping[str, str | None], others: str = "keep") -> Column:
     """Map values by ``mapping``; unmapped values pass through (``others='keep'``) or become NULL."""
@@ -72,16 +74,11 @@ def level_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column_name, level, code)``: each column's distinct non-NULL values with their
     0-based position in ascending binary string order.
 
-    Levels are numbered within their first two characters, after those of all earlier
-    beginnings, so that no task sorts a whole column of free text.
+    Levels are numbered in ranges of their order, so that no task sorts a whole column of free text.
     """
     long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], list(cols), "column_name", "level")
-    levels = long.filter(F.col("level").isNotNull()).distinct().withColumn("_start", F.substring("level", 1, 2))
-    before = Window.partitionBy("column_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = levels.groupBy("column_name", "_start").agg(F.count("*").alias("_n")).withColumn("_earlier", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    place = F.row_number().over(Window.partitionBy("column_name", "_start").orderBy("level")) - 1
-    numbered = levels.join(earlier, ["column_name", "_start"]).withColumn("code", (F.col("_earlier") + place).cast("int"))
-    return numbered.select("column_name", "level", "code")
+    levels = long.filter(F.col("level").isNotNull()).distinct()
+    return numbered(levels, ["column_name"], ["level"]).select("column_name", "level", F.col("index").cast("int").alias("code"))
 
 
 def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -97,9 +94,9 @@ def label_encode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     A missing value is a level of its own, written ``nan``. Codes are joined to the rows, so
     a column may have any number of levels.
     """
-    out = df
-    for c in cols:
-        filled = F.coalesce(F.col(c).cast("string"), F.lit(MISSING_LEVEL))
-        codes = level_dictionary(df.select(filled.alias(c)), [c]).select(F.col("level").alias("_level"), F.col("code").alias(f"{c}_encoded"))
-        out = out.join(codes, filled == F.col("_level")).drop("_level")
+    filled = {c: F.coalesce(F.col(c).cast("string"), F.lit(MISSING_LEVEL)) for c in cols}
+    levels, out = level_dictionary(df.select(*(value.alias(c) for c, value in filled.items())), cols), df
+    for c, value in filled.items():
+        codes = levels.filter(F.col("column_name") == c).select(F.col("level").alias("_level"), F.col("code").alias(f"{c}_encoded"))
+        out = out.join(codes, value == F.col("_level")).drop("_level")
     return out

@@ -169,78 +169,75 @@ def mosaic_shares(cells: DataFrame, row: str, col: str, count: str) -> DataFrame
 # -- LOWESS ---------------------------------------------------------------------------------------
 
 
+#: Places at most where a group's trend is fitted; between them it is interpolated.
+ANCHORS = 500
+
+
 def lowess(df: DataFrame, x: str, y: str, by: Sequence[str] = (), frac: float = 2.0 / 3.0, iters: int = 3) -> DataFrame:
-    """Robust locally weighted linear trend of ``y`` on ``x`` per group.
-
-    Fitted at every distinct ``x`` of a group (x should be discrete, e.g. a
-    year). For a grid point ``x0`` the bandwidth ``h`` is the distance to its
-    ``ceil(frac * n)``-th nearest row; rows get tricube weights ``(1 - |d/h|^3)^3``
-    and a weighted least-squares line is evaluated at ``x0``. Each robustness
-    step reweights rows by the bisquare of their residual over six times the
-    median absolute residual (approximate median).
-
-    Rows are reduced to weighted sums per ``(group, x)`` before the grid join, so
-    that join pairs distinct x values of a group, never rows. The rows are
-    checkpointed once; each robustness step reads them with the previous fit (a
-    small checkpointed table), so the plan does not grow with the iterations.
-    Returns ``by..., x, fitted, n``.
+    """Robust locally weighted linear trend of ``y`` on ``x`` per group, at every distinct ``x``.
+
+    For a place ``x0`` the bandwidth ``h`` is the distance to its ``ceil(frac * n)``-th nearest row; rows
+    get tricube weights ``(1 - |d/h|^3)^3`` and a weighted least-squares line is evaluated at ``x0``. Each
+    robustness step reweights rows by the bisquare of their residual over six times the median absolute
+    residual (approximate median).
+
+    The distinct ``x`` of a group are cut into up to ``ANCHORS`` cells. Rows are reduced to weighted sums
+    per cell, and the line is fitted at the cells' upper ends, so the work per row stays the same
+    however many values ``x`` has. With no more values than ``ANCHORS``, such as years, each has a cell of its own and
+    nothing is interpolated. The rows are checkpointed once; each robustness step reads them with the
+    previous fit, so the plan does not grow with the steps. Returns ``by..., x, fitted, n``.
     """
     by = list(by)
     checkpoint_root(df.sparkSession)
-    base = (
-        df.select(*by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
-        .dropna(subset=["_x", "_y"])
-        .checkpoint(eager=True)
-    )
-    fitted = _lowess_pass(_weighted_sums(base.withColumn("_rw", F.lit(1.0)), by), by, frac)
+    rows = df.select(*by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).dropna(subset=["_x", "_y"])
+    base = _with_cells(rows, by).checkpoint(eager=True)
+    fitted = _lowess_pass(base.withColumn("_rw", F.lit(1.0)), by, frac)
     for _ in range(iters):
         fitted = fitted.checkpoint(eager=True)
-        res = base.join(fitted.select(*by, "_x", "fitted"), [*by, "_x"]).withColumn(
-            "_r", F.abs(F.col("_y") - F.col("fitted"))
-        )
-        g = res.groupBy(*by) if by else res.groupBy()
-        med = g.agg(F.percentile_approx("_r", 0.5, 10000).alias("_mad"))
+        res = base.join(fitted, [*by, "_cell"]).withColumn("_r", F.abs(F.col("_y") - _between()))
+        med = res.groupBy(*by).agg(F.percentile_approx("_r", 0.5, 10000).alias("_mad"))
         res = res.join(med, by) if by else res.join(med)
         u = F.try_divide(F.col("_r"), F.lit(6.0) * F.col("_mad"))
         bisq = F.when(F.col("_mad") == 0, F.lit(1.0)).when(F.abs(u) < 1, F.pow(F.lit(1.0) - u * u, 2)).otherwise(0.0)
-        fitted = _lowess_pass(_weighted_sums(res.withColumn("_rw", bisq), by), by, frac)
-    return fitted.select(*by, F.col("_x").alias(x), "fitted", "n")
+        fitted = _lowess_pass(res.select(*base.columns, bisq.alias("_rw")), by, frac)
+    places = base.select(*by, "_cell", "_x").distinct()
+    return places.join(fitted, [*by, "_cell"]).select(*by, F.col("_x").alias(x), _between().alias("fitted"), "n")
 
 
-def _weighted_sums(rows: DataFrame, by: list[str]) -> DataFrame:
-    """Per ``(group, x)``: row count, sum of robustness weights and of weighted y."""
-    return rows.groupBy(*by, "_x").agg(
-        F.count(F.lit(1)).alias("_c"),
-        F.sum("_rw").alias("_w0"),
-        F.sum(F.col("_rw") * F.col("_y")).alias("_wy"),
-    )
+def _with_cells(rows: DataFrame, by: list[str]) -> DataFrame:
+    """``rows`` with the cell that holds ``_x``: cells end at quantiles of the group's distinct values, the first at the lowest."""
+    quantiles = F.percentile_approx("_x", [i / ANCHORS for i in range(1, ANCHORS + 1)], 100 * ANCHORS)
+    ends = rows.select(*by, "_x").distinct().groupBy(*by).agg(F.array_distinct(F.concat(F.array(F.min("_x")), quantiles)).alias("_ends"))
+    joined = rows.join(ends, by) if by else rows.join(ends)
+    return joined.withColumn("_cell", F.size(F.filter("_ends", lambda end: end < F.col("_x")))).withColumn("_end", F.get("_ends", "_cell")).drop("_ends")
 
 
-def _lowess_pass(stats: DataFrame, by: list[str], frac: float) -> DataFrame:
-    n = F.sum("_c").over(Window.partitionBy(*by))
-    stats = stats.withColumn("n", n)
-    grid = stats.select(*by, F.col("_x").alias("_x0"), "n")
-    pairs = grid.join(stats.drop("n"), by) if by else grid.join(stats.drop("n"))
+def _between() -> Column:
+    """The trend at ``_x``, from the fits at the end of its cell and of the one before."""
+    share = (F.col("_x0") - F.col("_x")) / (F.col("_x0") - F.col("_before"))
+    return F.when(F.col("_x") == F.col("_x0"), F.col("_fit")).otherwise(F.col("_fit") + share * (F.col("_fit_before") - F.col("_fit")))
+
+
+def _lowess_pass(rows: DataFrame, by: list[str], frac: float) -> DataFrame:
+    """``_cell, _x0, _fit, _before, _fit_before, n`` for every cell: the trend at its end and at the end before."""
+    x, y, weight = F.col("_x"), F.col("_y"), F.col("_rw")
+    sums = {"_w": weight, "_wx": weight * x, "_wxx": weight * x * x, "_wy": weight * y, "_wxy": weight * x * y}
+    cells = rows.groupBy(*by, "_cell", "_end").agg(
+        F.count(F.lit(1)).alias("_c"), ((F.min(x) + F.max(x)) / 2).alias("_middle"), *(F.sum(value).alias(name) for name, value in sums.items())
+    )
+    cells = cells.withColumn("n", F.sum("_c").over(Window.partitionBy(*by)))
+    places = cells.select(*by, F.col("_cell").alias("_at"), F.col("_end").alias("_x0"))
+    pairs = (places.join(cells, by) if by else places.join(cells)).withColumn("_d", F.abs(F.col("_middle") - F.col("_x0")))
     # Bandwidth: the distance at which the running row count reaches ceil(frac * n).
-    pairs = pairs.withColumn("_d", F.abs(F.col("_x") - F.col("_x0")))
-    w_d = Window.partitionBy(*by, "_x0").orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
-    pairs = pairs.withColumn("_cum", F.sum("_c").over(w_d))
-    k = F.ceil(F.lit(frac) * F.col("n"))
-    h = pairs.groupBy(*by, "_x0").agg(F.min(F.when(F.col("_cum") >= k, F.col("_d"))).alias("_h"))
-    pairs = pairs.join(h, [*by, "_x0"])
+    place = Window.partitionBy(*by, "_at")
+    pairs = pairs.withColumn("_cum", F.sum("_c").over(place.orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)))
+    pairs = pairs.withColumn("_h", F.min(F.when(F.col("_cum") >= F.ceil(F.lit(frac) * F.col("n")), F.col("_d"))).over(place))
     u = F.when(F.col("_h") > 0, F.col("_d") / F.col("_h")).otherwise(F.when(F.col("_d") == 0, 0.0).otherwise(1.0))
-    tri = F.when(u < 1, F.pow(F.lit(1.0) - F.pow(u, 3), 3)).otherwise(0.0)
-    pairs = pairs.withColumn("_t", tri)
-    sw = F.sum(F.col("_t") * F.col("_w0"))
-    swx = F.sum(F.col("_t") * F.col("_w0") * F.col("_x"))
-    swxx = F.sum(F.col("_t") * F.col("_w0") * F.col("_x") * F.col("_x"))
-    swy = F.sum(F.col("_t") * F.col("_wy"))
-    swxy = F.sum(F.col("_t") * F.col("_wy") * F.col("_x"))
-    fit = pairs.groupBy(*by, "_x0", "n").agg(sw.alias("sw"), swx.alias("swx"), swxx.alias("swxx"), swy.alias("swy"), swxy.alias("swxy"))
-    mx = F.col("swx") / F.col("sw")
-    my = F.col("swy") / F.col("sw")
-    var = F.col("swxx") / F.col("sw") - mx * mx
-    cov = F.col("swxy") / F.col("sw") - mx * my
-    slope = F.when(var > 1e-12, cov / var).otherwise(0.0)
-    value = my + slope * (F.col("_x0") - mx)
-    return fit.select(*by, F.col("_x0").alias("_x"), F.when(F.col("sw") > 0, value).alias("fitted"), "n")
+    near = F.when(u < 1, F.pow(F.lit(1.0) - F.pow(u, 3), 3)).otherwise(0.0)
+    fit = pairs.groupBy(*by, "_at", "_x0", "n").agg(*(F.sum(near * F.col(name)).alias(name) for name in sums))
+    mean_x, mean_y = F.try_divide("_wx", "_w"), F.try_divide("_wy", "_w")
+    spread = F.try_divide("_wxx", "_w") - mean_x * mean_x
+    slope = F.when(spread > 1e-12, (F.try_divide("_wxy", "_w") - mean_x * mean_y) / spread).otherwise(0.0)
+    fit = fit.select(*by, F.col("_at").alias("_cell"), "_x0", (mean_y + slope * (F.col("_x0") - mean_x)).alias("_fit"), "n")
+    earlier = Window.partitionBy(*by).orderBy("_cell")
+    return fit.withColumns({"_before": F.lag("_x0").over(earlier), "_fit_before": F.lag("_fit").over(earlier)})

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vellum.session import checkpoint_root
+
 
 def rows_at_group_extreme(df: DataFrame, by: Sequence[str], col: str, how: str = "min") -> DataFrame:
     """Whole rows holding each group's minimum (or maximum) of ``col``, ties kept."""
@@ -71,3 +73,28 @@ def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     order_struct = F.struct(*[o for o in order])
     first = F.min_by(F.struct(*cols), order_struct)
     return df.groupBy(*keys).agg(first.alias("_first")).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in cols])
+
+
+def numbered(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``df`` with the ``index`` (from 0) of each row within its group by ``order``, and the group's ``size``.
+
+    Rows are sorted in sampled ranges and only the ranges are counted, so a group that holds most rows, or
+    whose values begin alike, spreads over many tasks. Nulls come first and form a group. The sorted rows are checkpointed.
+    """
+    checkpoint_root(df.sparkSession)
+    # Equal rows may stand in any order; their place in the input keeps a mass of them from one task.
+    keys = [*by, *order, "_tie"]
+    spread = df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(*keys).sortWithinPartitions(*keys)
+    rows = spread.drop("_tie").checkpoint().withColumn("_at", F.monotonically_increasing_id())
+    # The id of a row is the number of its partition, then its place in there.
+    part = F.shiftright("_at", 33)
+    counts = rows.groupBy(*by, part.alias("_part")).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    group = Window.partitionBy(*by)
+    before = F.coalesce(F.sum("_n").over(group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = counts.select(
+        *(F.col(c).alias(f"_by_{c}") for c in by), "_part", (before - F.col("_first")).alias("_shift"), F.sum("_n").over(group).alias("size")
+    )
+    same = part == F.col("_part")
+    for c in by:
+        same &= F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    return rows.join(starts, same).select(*df.columns, (F.col("_at") + F.col("_shift")).alias("index"), "size")

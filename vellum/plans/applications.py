@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vellum.operators import models as M
@@ -37,7 +37,13 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     df = applications(spark, data_dir)
     text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string" and f.name != LABEL]
     df = prep.sentinel_to_null(df, text_cols)
-    return df.withColumns({c: F.col(c).try_cast("double") for c in TEXT_NUMBERS})
+    return df.withColumns({c: plain_number(F.col(c)) for c in TEXT_NUMBERS})
+
+
+def plain_number(text: Column) -> Column:
+    """A plain decimal number with or without blanks around it; NULL for anything else, such as ``nan`` or ``10d``."""
+    bare = F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.when(bare.rlike(r"^[+-]?[0-9]+([.][0-9]+)?$"), bare.try_cast("double"))
 
 
 def application_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +90,7 @@ def application_file(spark: SparkSession, path: str) -> DataFrame:
     rows = read_headerless(spark, path, schema=FILE_SCHEMA, names=[ID, *(f"c{i}" for i in range(16))])
     text = [f.name for f in rows.schema.fields if f.dataType.simpleString() == "string"]
     rows = prep.sentinel_to_null(rows, text)
-    for c in TEXT_NUMBERS:
-        bare = F.regexp_replace(c, r"^\s+|\s+$", "")
-        rows = rows.withColumn(c, F.when(bare.rlike(r"^[+-]?[0-9]+([.][0-9]+)?$"), bare.try_cast("double")))
+    rows = rows.withColumns({c: plain_number(F.col(c)) for c in TEXT_NUMBERS})
     coded = [c for c in text if c not in TEXT_NUMBERS]
     order = [ID, *(f"c{i}_encoded" if f"c{i}" in coded else f"c{i}" for i in range(16))]
     return label_encode(rows, coded).select(*order)
