@@ -7,9 +7,11 @@ from joins against generated grids.
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.operators.relational import numbered
@@ -100,3 +102,44 @@ def label_encode(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         codes = levels.filter(F.col("column_name") == c).select(F.col("level").alias("_level"), F.col("code").alias(f"{c}_encoded"))
         out = out.join(codes, value == F.col("_level")).drop("_level")
     return out
+
+
+def chance_of(chi_square: float, freedom: int) -> float:
+    """The probability that unrelated counts give a chi-square at least this large."""
+    half = chi_square / 2
+    if half <= 0:
+        return 1.0
+    # For whole degrees of freedom the upper tail is a finite sum.
+    first = freedom % 2 / 2
+    tail = math.erfc(math.sqrt(half)) if freedom % 2 else 0.0
+    return tail + sum(math.exp((k + first) * math.log(half) - half - math.lgamma(k + first + 1)) for k in range(freedom // 2))
+
+
+def associations(df: DataFrame, cols: Sequence[str], level: float = 0.05) -> DataFrame:
+    """How strongly every two of ``cols`` go together: Pearson's chi-square of their two-way counts and Cramer's V.
+
+    Rows with a NULL in either column of a pair don't count for it. All pairs are counted in one pass. A pair
+    with fewer than two levels on a side has no statistic.
+    """
+    pairs = list(itertools.combinations(sorted(cols, key=str.encode), 2))
+    cell = F.explode(F.array(*(F.struct(F.lit(a).alias("question_a"), F.lit(b).alias("question_b"), F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs)))
+    names = ["question_a", "question_b"]
+    cells = df.select(cell.alias("_")).select("_.*").dropna().groupBy(*names, "a", "b").agg(F.count("*").alias("n"))
+    share = F.pow("n", F.lit(2)) / F.sum("n").over(Window.partitionBy(*names, "a")) / F.sum("n").over(Window.partitionBy(*names, "b"))
+    found = cells.withColumn("_share", share).groupBy(*names).agg(
+        F.sum("n").alias("respondents"), F.count_distinct("a").alias("a"), F.count_distinct("b").alias("b"), F.sum("_share").alias("_share")
+    )
+    table = df.sparkSession.createDataFrame(pairs, names).join(found, names, "left").fillna(0, ["respondents", "a", "b"])
+    fewer = F.least("a", "b")
+    chi_square = F.when(fewer > 1, F.greatest(F.col("respondents") * (F.col("_share") - 1), F.lit(0.0)))
+    freedom = F.when(fewer > 1, (F.col("a") - 1) * (F.col("b") - 1)).otherwise(0).cast("int")
+    # One row for each pair of columns is left here.
+    significant = F.udf(lambda value, df: value is not None and chance_of(value, df) < level, "boolean")
+    return table.select(*names, "respondents", freedom.alias("degrees_of_freedom"), chi_square.alias("chi_square"), fewer.alias("_fewer")).select(
+        *names,
+        "respondents",
+        "degrees_of_freedom",
+        "chi_square",
+        F.when(F.col("_fewer") > 1, F.sqrt(F.col("chi_square") / (F.col("respondents") * (F.col("_fewer") - 1)))).alias("cramers_v"),
+        significant("chi_square", "degrees_of_freedom").alias("significant"),
+    )

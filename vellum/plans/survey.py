@@ -29,6 +29,7 @@ DEGREE_LEVELS = ["HIGH SCHOOL", "COLLEGE/UNIVERSITY"]
 # Spending opinions in order; DK and IAP are non-answers.
 OPINION_LEVELS = ["TOO LITTLE", "ABOUT RIGHT", "TOO MUCH"]
 OPINION_COLUMNS = ["environment", "law_enforcement", "drugs"]
+NON_ANSWERS = ["DK", "IAP"]
 # Survey decades as (lo, hi] intervals of the year.
 DECADE_BINS = [
     (1970, 1979, "1970s"),
@@ -60,6 +61,13 @@ def survey_level_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.level_dictionary(df, C.string_columns(df))
 
 
+def survey_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly the answers to every two questions go together; non-answers don't count."""
+    df = survey(spark, data_dir)
+    questions = C.string_columns(df)
+    return C.associations(df.select(*(F.when(~F.col(c).isin(*NON_ANSWERS), F.col(c)).alias(c) for c in questions)), questions)
+
+
 def labor(col: str = "labor_status") -> F.Column:
     return C.recode(F.col(col), LABOR_RECODE)
 

@@ -40,7 +40,10 @@ ROLLUP_SCHEMA = table_schema(
 )
 QUARANTINE_SCHEMA = table_schema("path string, batch_id long, landed_at timestamp, reason string, landed_year integer")
 FILES_SCHEMA = table_schema("name string, length long, modified timestamp, part string")
-DOCUMENTS_SCHEMA = table_schema("delivery long, raw_json string, batch_folder string")
+DELIVERIES_SCHEMA = table_schema(
+    "coin_id string, price_date date, landed_at timestamp, batch_id long, valid boolean, price_usd decimal(20,8), volume_usd double, "
+    "market_cap_usd double, checksum long, delivery long, raw_json string, batch_folder string"
+)
 
 #: How Spark names the folder of rows without a partition value.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -123,13 +126,17 @@ class PriceStore:
 
     def with_documents(self, daily: DataFrame) -> DataFrame:
         """``daily`` rows with the text they were read from, ``raw_json``."""
+        documents = self.deliveries().select("batch_folder", "delivery", "raw_json")
+        # Daily rows are narrow, so they are the side to hash; documents stream past and are not sorted.
+        return documents.join(daily.hint("shuffle_hash"), ["batch_folder", "delivery"], "right")
+
+    def deliveries(self) -> DataFrame:
+        """Every valid delivery that was ever merged, also those that others replaced. Some may be there twice."""
         path = f"{self.root}/documents"
         fs, folder = hadoop_fs(self.spark, path)
         if not fs.exists(folder):
-            return daily.withColumn("raw_json", F.lit(None).cast("string"))
-        documents = self.spark.read.schema(DOCUMENTS_SCHEMA).parquet(path)
-        # Daily rows are narrow, so they are the side to hash; documents stream past and are not sorted.
-        return documents.join(daily.hint("shuffle_hash"), ["batch_folder", "delivery"], "right")
+            return self.spark.createDataFrame([], DELIVERIES_SCHEMA)
+        return self.spark.read.schema(DELIVERIES_SCHEMA).parquet(path).filter("valid")
 
     def rollup(self) -> DataFrame:
         return self.rollup_table.read().drop("revision")
