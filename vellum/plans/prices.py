@@ -20,7 +20,8 @@ from vellum.operators import relational as R
 from vellum.operators import series
 from vellum.operators.profile import constraint_violations
 from vellum.session import checkpoint_root, source_fingerprint
-from vellum.sources.price_store import ChangedLandingError, PriceStore
+from vellum.sources.landed_files import ChangedLandingError
+from vellum.sources.price_store import PriceStore
 from vellum.sources.snapshots import key_from_path, parse_landed
 from vellum.sources.tables import read_table
 from vellum.sources.versioned import ConcurrentWriteError
@@ -50,7 +51,7 @@ def lasting_root(spark: SparkSession, data_dir: str, kind: str) -> str:
     return f"{checkpoint_root(spark)}/vellum/{LAYOUT}/{kind}/{name}"
 
 
-def up_to_date(root: str, refresh: Callable[[str], PriceStore]) -> PriceStore:
+def up_to_date[T](root: str, refresh: Callable[[str], T]) -> T:
     """The store that ``refresh`` brings up to date below ``root``.
 
     Rows of a landed file that was changed or removed cannot be told apart in a store, so then
@@ -380,6 +381,18 @@ def stream_price_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.daily().select("coin_id", "price_date", "price_usd", "volume_usd", "market_cap_usd")
 
 
+def stream_crash_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Falls of a fifth or more within two rows, as they were known after each landing batch.
+
+    The watching stream outlives changes of the landing table; only files that landed since are read.
+    """
+    from vellum.streaming.crash_alerts import warnings, watch_crashes
+
+    landing = snapshots_path(data_dir)
+    with _BUILD_LOCK:
+        return warnings(up_to_date(lasting_root(spark, data_dir, "crash_alerts"), lambda root: watch_crashes(spark, landing, root)))
+
+
 # -- reference SQL (DuckDB dialect) over the raw tables, used to test the jobs above -------
 
 # The daily store: file-name parsing, valid JSON only, latest landing wins.

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vellum.session import hadoop_fs, stored_files
+from vellum.session import hadoop_fs
+from vellum.sources.landed_files import LandedFiles
 from vellum.sources.merged import MergedTable
 from vellum.sources.snapshots import parse_landed, quarantined
 from vellum.sources.tables import table_schema
@@ -39,7 +40,6 @@ ROLLUP_SCHEMA = table_schema(
     "num_records integer, revision long, period date"
 )
 QUARANTINE_SCHEMA = table_schema("path string, batch_id long, landed_at timestamp, reason string, landed_year integer")
-FILES_SCHEMA = table_schema("name string, length long, modified timestamp, part string")
 DELIVERIES_SCHEMA = table_schema(
     "coin_id string, price_date date, landed_at timestamp, batch_id long, valid boolean, price_usd decimal(20,8), volume_usd double, "
     "market_cap_usd double, checksum long, delivery long, raw_json string, batch_folder string"
@@ -47,11 +47,6 @@ DELIVERIES_SCHEMA = table_schema(
 
 #: How Spark names the folder of rows without a partition value.
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-FILE = FILES_SCHEMA.fieldNames()[:3]
-
-
-class ChangedLandingError(RuntimeError):
-    """A landed file that the store holds was changed or removed, and its rows cannot be told apart in the store."""
 
 
 def latest_deliveries(rows: DataFrame) -> DataFrame:
@@ -117,7 +112,7 @@ class PriceStore:
         self.daily_table = table("daily", "month", DAILY_SCHEMA, latest_deliveries, ("coin_id", "price_date"))
         self.rollup_table = table("rollup", "year", ROLLUP_SCHEMA, latest_rollups, ("coin_id",))
         self.quarantine_table = table("quarantine", "landed_year", QUARANTINE_SCHEMA, lambda rows: rows.dropDuplicates(["path", "landed_at", "batch_id"]), ("path",))
-        self.files_table = table("files", "part", FILES_SCHEMA, DataFrame.distinct, ("name",))
+        self.files = LandedFiles(spark, f"{self.root}/files")
 
     # -- reading ----------------------------------------------------------------------
     def daily(self) -> DataFrame:
@@ -155,17 +150,6 @@ class PriceStore:
         return self.rollup_table.manifest()["version"] > 0
 
     # -- writing ----------------------------------------------------------------------
-    def changed_files(self, landing: str, limit: int) -> DataFrame:
-        """Up to ``limit`` files that are new in ``landing`` or gone from it, those that are gone first, then by age.
-
-        A changed file counts as gone and new.
-        """
-        sides = stored_files(self.spark, landing).withColumn("side", F.lit(1)).unionByName(
-            self.files_table.read().select(*FILE, F.lit(-1).alias("side")), allowMissingColumns=True
-        )
-        changed = sides.groupBy(*FILE).agg(F.sum("side").alias("side"), F.max("path").alias("path")).filter("side <> 0")
-        return changed.orderBy("side", "modified", "name").limit(limit)
-
     def ingest(self, landing: str, files_per_batch: int = 200) -> int:
         """Merge the files of a landing table that the store does not hold yet, and return their number.
 
@@ -173,19 +157,12 @@ class PriceStore:
         merge holds. A file that was changed or removed since it was merged is an error: start a new store then.
         """
         done = 0
-        while new := self.changed_files(landing, files_per_batch).collect():
-            if new[0].side < 0:
-                raise ChangedLandingError(new[0].name)
+        while new := self.files.next(landing, files_per_batch):
             self.upsert(self.spark.read.parquet(*[f.path for f in new]).select("path", "batch_id", "landed_at", "content"))
-            self.enter_files(self.spark.createDataFrame([tuple(f[c] for c in FILE) for f in new], T.StructType(FILES_SCHEMA.fields[:3])))
+            self.files.enter(self.spark.createDataFrame(new, "name string, length long, modified timestamp, side long, path string"))
             done += len(new)
         return done
 
-    def enter_files(self, files: DataFrame) -> None:
-        """Record landed files (``name, length, modified``) as held."""
-        if count := files.count():
-            self.files_table.add(files.withColumn("part", F.lit("all")), {"all": count})
-
     def upsert(self, landed: DataFrame) -> dict:
         """Merge landed deliveries ``(path, batch_id, landed_at, content)`` into the store.
 

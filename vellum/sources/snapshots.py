@@ -70,8 +70,10 @@ def spread(df: DataFrame) -> DataFrame:
     A landing table stored as one large file is read by one task, and JSON
     parsing is the costly step; a round-robin shuffle of those rows first lets
     every core parse. A scan that already has enough partitions is left as is,
-    so large inputs never pay for the shuffle.
+    so large inputs never pay for the shuffle, and so is a stream.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.sources.price_store import ChangedLandingError, PriceStore
+from vellum.sources.price_store import PriceStore
 from vellum.sources.tables import table_schema
 
 LANDED_SCHEMA = table_schema("path string, batch_id long, landed_at timestamp, content string")
@@ -99,16 +99,13 @@ def run_ingest(
     """
     store = PriceStore(spark, store_root)
     if source == "parquet":
-        first = store.changed_files(landing_dir, 1).first()
-        if first is None:
+        if not store.files.next(landing_dir, 1):
             return store
-        if first.side < 0:
-            raise ChangedLandingError(first.name)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         for rows in in_batch_order(batch):
             store.upsert(rows.select(*LANDED_SCHEMA.fieldNames()))
-        store.enter_files(batch.select("name", "length", "modified").distinct())
+        store.files.enter(batch.select("name", "length", "modified").distinct())
 
     stream = landed_json_stream if source == "json" else landed_stream
     query = (
