@@ -11,6 +11,7 @@ import datetime as dt
 import hashlib
 import threading
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ def lasting_root(spark: SparkSession, data_dir: str, kind: str) -> str:
     return f"{checkpoint_root(spark)}/vellum/{LAYOUT}/{kind}/{name}"
 
 
-def up_to_date[T](root: str, refresh: Callable[[str], T]) -> T:
+def up_to_date(root: str, refresh: Callable[[str], Any]) -> Any:
     """The store that ``refresh`` brings up to date below ``root``.
 
     Rows of a landed file that was changed or removed cannot be told apart in a store, so then

@@ -86,7 +86,8 @@ def follow(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iter
         changed = {day for day, price, landed, checksum in deliveries if series.deliver(day, price, [int(landed), int(batch), int(checksum)])}
         events += [(*key, pd.Timestamp(day).date(), batch, series.step, fall) for day, fall in series.judge(changed)]
     state.update((series.dump(),))
-    yield pd.DataFrame(events, columns=["coin_id", "price_date", "batch_id", "step", "fall"]).astype({"fall": "float64"})
+    if events:
+        yield pd.DataFrame(events, columns=["coin_id", "price_date", "batch_id", "step", "fall"]).astype({"fall": "float64"})
 
 
 def watch_crashes(spark: SparkSession, landing: str, root: str, files_per_trigger: int | None = None) -> DataFrame:
