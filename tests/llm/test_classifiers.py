@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +69,16 @@ def test_filter_keeps_columns_and_clean_documents(corpus):
     assert sum(r.doc_id % 5 == 0 for r in left.collect()) < 10 and left.count() > 470
 
 
+def test_segments_of_a_very_long_text():
+    """A score now and then while the sum falls, which leaves all candidates apart."""
+    scores = np.full(400_000, -0.1)
+    scores[::20] = 1.5
+    began = time.monotonic()
+    assert len(maximal_segments(scores)) == 20_000 and time.monotonic() - began < 5
+    rising = maximal_segments(np.where(np.arange(400_000) % 20 == 0, 2.5, -0.1))
+    assert [(p.first, p.last) for p in rising] == [(0, 399_980)] and time.monotonic() - began < 10
+
+
 def test_maximal_segments_match_the_definition():
     def by_definition(scores):
         """Split at the best segment (the shortest, first one), and do the same on either side."""

@@ -25,6 +25,14 @@ def test_shards_are_even_and_hold_the_same_mixture(docs):
         assert all(abs(counts[k] - sum(counts.values()) / 7) <= 2 + 5 for k in range(7))
 
 
+def test_rows_without_an_id_are_spread(spark):
+    """Most have a text of their own, many have the same."""
+    docs = spark.createDataFrame([document(None, f"text {i % 1500}") for i in range(3000)] + [document(i, "x") for i in range(10)], SCHEMA)
+    rows = shard_evenly(docs, 4).select("doc_id", "text", "shard", "slot").collect()
+    assert sorted(Counter(r.shard for r in rows).values()) == [752, 752, 753, 753] and len({(r.shard, r.slot) for r in rows}) == 3010
+    assert Counter(r.text for r in rows) == Counter(r.text for r in docs.collect())
+
+
 def test_sharding_odd_rows(spark):
     docs = odd_documents(spark)
     out = shard_evenly(docs, 4)

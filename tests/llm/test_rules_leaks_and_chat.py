@@ -1,13 +1,16 @@
+import itertools
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.llm.rows import SCHEMA, document, no_documents, odd_documents, odd_rows, words
-from vellum.llm.chat_format import END, START, fit_roles, format_transcripts
+from vellum.llm.chat_format import END, START, fit_roles, format_transcripts, look_of, marked_role, marker_chances, parse_transcript
 from vellum.llm.decontamination import drop_leaks, leaked_items
-from vellum.llm.quality_rules import judge_quality, measure
+from vellum.llm.quality_rules import MEASURED, judge_quality, measure, sketch_place, sketch_value, thresholds
+from vellum.llm.words import map_texts
 
 ITEMS = "item_id long, text string"
 
@@ -46,6 +49,19 @@ def test_a_small_source_keeps_its_usual_texts(spark):
     assert {r.doc_id: r["count"] for r in kept.collect()} == {"few": 20, "some": 60, "most": 99, "many": 100, "prose": 1200}
 
 
+def test_thresholds_do_not_depend_on_partitions(spark):
+    rows = [document(i, words(i, 10 + i % 90) + " $" * (i % 7) + "\nx" * (i % 3), ["en", "de", None][i % 3], f"s{i % 5}") for i in range(3000)]
+    measured = map_texts(spark.createDataFrame(rows, SCHEMA), ["doc_id", "lang", "source"], measure, MEASURED)
+    found = [sorted(map(repr, thresholds(measured.repartition(n)).collect())) for n in (1, 3, 16)]
+    assert found[0] == found[1] == found[2] and len(found[0]) == 15
+
+
+def test_sketched_quartiles_are_close(spark):
+    values = [0.0] * 10 + [1.001**k / 50 for k in range(4000)]
+    places = spark.createDataFrame([(v,) for v in values], "v double").select(sketch_value(sketch_place(F.col("v"))).alias("found"), "v").collect()
+    assert all(r.found == r.v == 0 or abs(r.found / r.v - 1) <= 0.0101 for r in places)
+
+
 def test_rules_on_odd_rows(spark):
     rows = judge_quality(odd_documents(spark)).collect()
     assert len(rows) == len(odd_rows()) and all(r.base_failed and not r.kept for r in rows if r.doc_id in (1, 2, 3, 4))
@@ -93,7 +109,27 @@ def test_roles_are_recovered_where_markers_are_missing(spark):
         (4, ""),
     ]
     rows = {r.conv_id: r for r in format_transcripts(spark.createDataFrame(texts, "conv_id long, text string"), model, ["conv_id"]).collect()}
-    assert [t["role"] for t in rows[1].turns] == ["user", "assistant", "user", "assistant"] or [t["role"] for t in rows[1].turns][:2] == ["user", "assistant"]
+    assert [t["role"] for t in rows[1].turns][:2] == ["user", "assistant"]
     assert rows[1].turns[0]["text"] == "what is it?" and rows[2].turns[0]["text"].startswith("Note: this")
     assert rows[3].turns == [] and rows[4].chat == ""
     assert rows[2].chat == "".join(f"{START}{t['role']}\n{t['text']}{END}\n" for t in rows[2].turns)
+
+
+def test_a_turn_of_very_many_lines(spark):
+    """The transcript is made up for the test."""
+    turns = [(1, 0, "user", "why?"), (1, 1, "assistant", "so\nand\nso"), (2, 0, "user", "who?"), (2, 1, "assistant", "he\nor\nshe")]
+    model = fit_roles(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    began = time.monotonic()
+    (question, answer) = parse_transcript(model, "User: why?\nAI: so" + "\nand so on" * 80_000)
+    assert answer["text"].count("\n") == 80_000 and question["text"] == "why?" and time.monotonic() - began < 20
+
+
+def test_roles_are_the_likeliest_of_all_ways(spark):
+    """Viterbi's path against every sequence of states."""
+    turns = [(c, t, ["user", "assistant"][t % 2] if t else "system", words(c + t, 3 + 9 * (t % 2)) + ("?" if t % 2 else "\nyes")) for c in range(9) for t in range(5)]
+    model = fit_roles(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    for lines in (["User: a?", "b", "AI: c"], ["hm?", words(1, 40), "Q: x", "y?"], ["System: be kind", "", "what?", "A: no"]):
+        shown = [model.looks[:, look_of(line)] + marker_chances(marked_role(line)) for line in lines]
+        chance = lambda way: model.first[way[0]] + sum(s[k] for s, k in zip(shown, way)) + sum(model.moves[a, b] for a, b in zip(way, way[1:]))
+        best = max(chance(way) for way in itertools.product(range(6), repeat=len(lines)))
+        assert abs(chance(model.roles(lines)) - best) < 1e-9

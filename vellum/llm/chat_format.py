@@ -113,10 +113,10 @@ def parse_transcript(model: RoleModel, text: str | None) -> list[dict]:
     for line, state in zip(lines, model.roles(lines) if text else []):
         role = ROLES[state % len(ROLES)]
         if state < len(ROLES):
-            turns.append({"role": role, "text": line[MARKER.match(line).end() :] if marked_role(line) is not None else line})
+            turns.append({"role": role, "text": [line[MARKER.match(line).end() :] if marked_role(line) is not None else line]})
         else:
-            turns[-1]["text"] += "\n" + line
-    return turns
+            turns[-1]["text"].append(line)
+    return [turn | {"text": "\n".join(turn["text"])} for turn in turns]
 
 
 def render(turns: list[dict]) -> str:

@@ -2,7 +2,7 @@
 
 What is unusual differs between languages and sources, so fixed cut-offs drop good text of one and
 keep junk of another. Here every (language, source) pair has quantile sketches of a few measures of
-its documents. Their quartiles are blended with those of the language, and a language's with those of
+its documents: counts of values in places of fixed relative width, which add up to the same sketch in any order. Their quartiles are blended with those of the language, and a language's with those of
 the whole corpus, by the number of documents: the fewer a group has, the less it decides itself. A
 document fails when a measure lies far outside the middle half of its group.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.llm.storage import stored
@@ -20,6 +20,10 @@ from vellum.llm.words import map_texts, shingles, split_words, word_hashes
 
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
+#: Neighbouring places of a quantile sketch differ by this factor, so a quantile is off by one percent at most.
+RATIO = 1.02
+#: The place of zero, below all others.
+ZERO = -(2**31)
 #: Documents of a group that weigh as much as all that is known from the larger group around it.
 PRIOR_DOCUMENTS = 10
 #: How many interquartile ranges a measure may lie outside the quartiles.
@@ -33,6 +37,9 @@ MEASURES = {
 }
 
 
+MEASURED = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+
+
 def measure(texts: pa.Array) -> list[np.ndarray]:
     """Per text: words, their code points, symbols, repeated lines, and words in runs of five that recur."""
     words = split_words(texts)
@@ -77,25 +84,45 @@ def repeated_words(words) -> np.ndarray:
     return np.bincount(words.owners()[np.cumsum(covered)[:-1] > 0], minlength=len(lengths))
 
 
+def sketch_place(value: Column) -> Column:
+    """The place of a value in a sketch: places grow by a fixed ratio, and zero has one of its own."""
+    return F.when(value > 0, F.ceil(F.log(value) / F.log(F.lit(RATIO)))).otherwise(F.lit(ZERO)).cast("int")
+
+
+def sketch_value(place: Column) -> Column:
+    """The value that stands for all of a place; none of them is further off than ``RATIO`` allows."""
+    return F.when(place == ZERO, 0.0).otherwise(F.pow(F.lit(RATIO), place) * 2 / (1 + RATIO))
+
+
+def group_quartiles(sketches: DataFrame, by: list[str], name: str) -> DataFrame:
+    """The columns ``by`` with ``name``: the number of documents and the quartiles of every measure.
+
+    Sketches of parts are merged by adding up the counts of equal places.
+    """
+    merged = sketches.groupBy(*by, "measure", "place").agg(F.sum("n").alias("n"))
+    measure = Window.partitionBy(*by, "measure")
+    below = F.sum("n").over(measure.orderBy("place")) / F.sum("n").over(measure)
+    ranked = merged.withColumns({"below": below, "all": F.sum("n").over(measure)})
+    quartile = lambda m, q: F.min(F.when((F.col("measure") == m) & (F.col("below") >= q), sketch_value(F.col("place"))))
+    found = ranked.groupBy(*by).agg(F.max("all").alias("n"), *(F.array(quartile(m, 0.25), quartile(m, 0.75)).alias(m) for m in MEASURES))
+    return found.select(*by, F.struct("n", *MEASURES).alias(name))
+
+
 def thresholds(measured: DataFrame) -> DataFrame:
     """``lang, source`` with the ``lowest`` and ``highest`` value allowed for each measure."""
-    sketch = [F.kll_sketch_agg_double(F.expr(value)).alias(name) for name, (value, _) in MEASURES.items()]
-    merged = [F.kll_merge_agg_double(name).alias(name) for name in MEASURES]
-    by_pair = stored(measured.filter("n_words > 0").groupBy("lang", "source").agg(F.count("*").alias("n"), *sketch))
-    by_lang = by_pair.groupBy("lang").agg(F.sum("n").alias("n"), *merged)
-    overall = by_lang.agg(F.sum("n").alias("n"), *merged)
-    level = lambda df, name: df.select(*([] if name == "overall" else ["lang"]), F.struct("n", *MEASURES).alias(name))
-    pairs = by_pair.select("lang", "source", F.struct("n", *MEASURES).alias("pair"))
-    languages = level(by_lang, "language").withColumnRenamed("lang", "of_lang")
-    joined = pairs.join(languages, F.col("lang").eqNullSafe(F.col("of_lang"))).crossJoin(level(overall, "overall"))
-    return joined.select("lang", "source", *[
+    values = F.array(*(F.struct(F.lit(name).alias("measure"), sketch_place(F.expr(value)).alias("place")) for name, (value, _) in MEASURES.items()))
+    places = measured.filter("n_words > 0").select("lang", "source", F.explode(values).alias("_")).select("lang", "source", "_.*")
+    sketches = stored(places.groupBy("lang", "source", "measure", "place").agg(F.count("*").alias("n")))
+    languages = group_quartiles(sketches, ["lang"], "language").withColumnRenamed("lang", "of_lang")
+    joined = group_quartiles(sketches, ["lang", "source"], "pair").join(languages, F.col("lang").eqNullSafe(F.col("of_lang")))
+    return joined.crossJoin(group_quartiles(sketches, [], "overall")).select("lang", "source", *[  # the last is one row
         bound.alias(f"{name}_{side}") for name, (_, least) in MEASURES.items() for side, bound in fences(name, least).items()
     ])
 
 
 def fences(name: str, least: float) -> dict[str, Column]:
     """The lowest and highest allowed value of a measure, from the blended quartiles of its group."""
-    quartiles = lambda group: [F.kll_sketch_get_quantile_double(F.col(f"{group}.{name}"), F.lit(q)) for q in (0.25, 0.75)]
+    quartiles = lambda group: [F.col(f"{group}.{name}")[k] for k in (0, 1)]
     weight = lambda group: F.col(f"{group}.n") / (F.col(f"{group}.n") + PRIOR_DOCUMENTS)
     blend = lambda group, around: [weight(group) * own + (1 - weight(group)) * other for own, other in zip(quartiles(group), around)]
     lower, upper = blend("pair", blend("language", quartiles("overall")))
@@ -112,8 +139,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     The others are kept if every measure lies within the thresholds of their language and source. A null
     text has no words; null languages and sources form groups of their own.
     """
-    added = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    measured = stored(map_texts(docs, ["doc_id", "lang", "source"], measure, added))
+    measured = stored(map_texts(docs, ["doc_id", "lang", "source"], measure, MEASURED))
     limits = thresholds(measured).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     usual = F.lit(True)

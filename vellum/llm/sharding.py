@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vellum.llm.mixing import source_name, told_apart
+
 #: Ranks are counted within this many ranges of the order, so that no task sorts a whole source.
 RANGES = 4096
 
@@ -18,13 +20,13 @@ def shard_evenly(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "so
     """``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (0, 1, 2, ... within a shard).
 
     Shards differ by one row at most. Their rows of a stratum are off its even share by no more than two
-    plus the number of strata, however large it is. Null strata form a stratum. Rows with the same ``doc_id`` stand together; which of them comes first is
-    open only where they are equal. Columns of ``docs`` that are called ``shard`` or ``slot`` are replaced.
+    plus the number of strata, however large it is. Null strata form a stratum. Rows with the same ``doc_id`` stand together, those without one anywhere;
+    which of equal rows comes first is open. An empty table gives an empty result. Columns of ``docs`` that are called ``shard`` or ``slot`` are replaced.
     """
     columns = [c for c in docs.columns if c not in ("shard", "slot")]
-    key = F.xxhash64(F.lit(seed), "doc_id")
-    name = F.coalesce(F.concat(F.lit("="), F.col(stratum).cast("string")), F.lit(""))  # null stays apart from any value
-    keyed = docs.select(F.struct(*columns).alias("row"), name.alias("stratum"), key.alias("key"), F.shiftright(key, 52).alias("range"))
+    # A hash passes over nulls, so of doc_id and own it takes the one that a row has.
+    key = F.xxhash64(F.lit(seed), "row.doc_id", "own")
+    keyed = told_apart(docs, columns).select("row", source_name(f"row.{stratum}").alias("stratum"), key.alias("key"), F.shiftright(key, 52).alias("range"))
 
     counts = keyed.groupBy("stratum", "range").agg(F.count("*").alias("n"))
     source = Window.partitionBy("stratum")

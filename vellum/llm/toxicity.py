@@ -106,24 +106,25 @@ def word_tokens(vocabulary: pa.Array) -> list[np.ndarray]:
 def maximal_segments(scores: np.ndarray) -> list[Passage]:
     """All maximal scoring segments of a sequence: no extension or part of one scores more.
 
-    A single pass keeps a list of candidates, each with the sum before it and the sum at its end, and
-    merges those that a new positive score joins.
+    A single pass keeps a list of candidates, each with the sum before it, the sum at its end and a link to the
+    nearest earlier candidate that starts from a lower sum. It merges those that a new positive score joins. The
+    links skip candidates that can join nothing any more, so the time is in proportion to the length.
     """
-    sums = np.concatenate([[0.0], np.cumsum(scores)])
-    candidates: list[tuple[int, int, float, float]] = []
-    for at in np.flatnonzero(scores > 0):
-        first, before, end = int(at), sums[at], sums[at + 1]
-        while candidates:
-            # Candidates that start from a sum no lower than this one can never join it.
-            k = len(candidates) - 1
-            while k >= 0 and candidates[k][2] >= before:
-                k -= 1
-            if k < 0 or candidates[k][3] >= end:
+    sums = np.concatenate([[0.0], np.cumsum(scores)]).tolist()
+    candidates: list[tuple[int, int, float, float, int]] = []
+    for at in np.flatnonzero(scores > 0).tolist():
+        first, before, end = at, sums[at], sums[at + 1]
+        lower = len(candidates) - 1
+        while True:
+            while lower >= 0 and candidates[lower][2] >= before:
+                lower = candidates[lower][4]
+            if lower < 0 or candidates[lower][3] >= end:
                 break
-            first, before = candidates[k][0], candidates[k][2]
-            del candidates[k:]
-        candidates.append((first, int(at), before, end))
-    return [Passage(first, last, float(end - before)) for first, last, before, end in candidates]
+            joined = lower
+            first, _, before, _, lower = candidates[joined]
+            del candidates[joined:]
+        candidates.append((first, at, before, end, lower))
+    return [Passage(first, last, end - before) for first, last, before, end, _ in candidates]
 
 
 def token_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
