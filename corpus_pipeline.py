@@ -1,7 +1,12 @@
 """A training corpus from raw documents, stage by stage.
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents it keeps. Between stages the
-documents are written as Parquet and read again, so a stage can be repeated without those before it.
+documents are written as Parquet and read again, so a run that was stopped can go on after the last finished stage.
+
+Rows may hold nulls in any column, repeat, or have no id; every stage keeps them unless it finds a reason in their
+text, and of rows with the same id and text the near-duplicate stage keeps one. Empty tables stay empty.
+Further columns of the documents are kept. Those called ``shard`` or ``slot`` are called ``document_shard`` and
+``document_slot`` in the result.
 """
 
 from __future__ import annotations
@@ -16,33 +21,34 @@ from vellum.llm.mixing import mix_sources, tempered_rates
 from vellum.llm.near_duplicates import drop_near_duplicates
 from vellum.llm.sharding import shard_evenly
 from vellum.llm.toxicity import drop_toxic
-from vellum.session import checkpoint_root
+from vellum.session import checkpoint_root, hadoop_fs
 from vellum.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without toxic passages."""
+    """Documents without toxic passages; those without text have none."""
     return drop_toxic(docs, read_table(spark, data_dir, "labels"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
+    """One document of every group of near duplicates; those without words or without an id form no group."""
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item; an item without text is in none."""
     return drop_leaks(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents repeated so that sources reach their target weights."""
-    return mix_sources(docs, tempered_rates(docs, MIXTURE_EXPONENT)).select(*docs.columns)
+    """Documents repeated so that sources reach their target weights; null is a source too."""
+    apart = docs.withColumnRenamed("copy", "_copy")  # the mixture numbers its copies in a column of that name
+    return mix_sources(apart, tempered_rates(docs, MIXTURE_EXPONENT)).select(*apart.columns).toDF(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their shard and their slot in it."""
-    return shard_evenly(docs, SHARDS)
+    return shard_evenly(docs.withColumnsRenamed({"shard": "document_shard", "slot": "document_slot"}), SHARDS)
 
 
 STAGES = [
@@ -54,11 +60,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training corpus of ``documents``: every stage applied in order."""
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The training corpus of ``documents``: every stage applied in order.
+
+    Results of the stages go to ``folder``, by default a new one under the checkpoint folder. Stages that an
+    earlier run finished there are not repeated.
+    """
     docs = read_table(spark, data_dir, "documents")
-    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4()}"
+    folder = folder or f"{checkpoint_root(spark)}/corpus-{uuid.uuid4()}"
     for name, stage in STAGES:
-        stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        fs, finished = hadoop_fs(spark, f"{folder}/{name}/*/_SUCCESS")
+        found = list(fs.globStatus(finished) or [])
+        # Every attempt has a folder of its own; one that was stopped has no such mark and is passed over.
+        path = found[0].getPath().getParent().toString() if found else f"{folder}/{name}/{uuid.uuid4()}"
+        if not found:
+            stage(spark, docs, data_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
