@@ -1,8 +1,11 @@
 """Relational operators on small hand-built tables, with repeated keys and NULLs."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from vellum.operators import relational as R
+from vellum.plans import pulls
 
 
 def test_group_extreme_keeps_ties(spark):
@@ -62,3 +65,27 @@ def test_rows_are_numbered_across_ranges(spark):
         members = sorted((name is not None, name or "") for g, name in rows if g == group)
         found = sorted((r["index"], r["size"], r.name is not None, r.name or "") for r in got if r.g == group)
         assert found == [(i, len(members), *member) for i, member in enumerate(members)]
+
+
+def test_large_requests_are_paired_in_blocks(spark):
+    sizes = {1: 57, 2: 3, 3: 1, 4: 10}
+    changes = spark.createDataFrame([(pid, f"f{k:02d}") for pid, n in sizes.items() for k in range(n)], "pid long, file string")
+    pairs = [(pid, f"f{a:02d}", f"f{b:02d}") for pid, n in sizes.items() for b in range(n) for a in range(b)]
+    for block in (1, 10, 1000):
+        assert sorted(map(tuple, pulls.file_pairs(changes, block).collect())) == sorted(pairs)
+
+
+def test_a_change_counts_for_exactly_365_days(spark):
+    """Against every change of a person before each moment; instants on a year's first microsecond are among them."""
+    year = dt.timedelta(days=365)
+    start = dt.datetime(1970, 1, 1) + 40 * year
+    tick = dt.timedelta(microseconds=1)
+    moments = [start - tick, start, start + tick, start + year / 2, start + year - tick, start + year, start + year + tick]
+    rows = [("a", user, at) for user, made in (("x", moments[:4]), ("y", moments[1::2]), (None, moments)) for at in made]
+    spans = pulls.recent_changes_over_time(spark.createDataFrame(rows, "file string, user string, created_at timestamp_ntz").withColumn("created_at", F.col("created_at").cast("timestamp"))).collect()
+    micros = lambda at: (at - dt.datetime(1970, 1, 1)) // tick
+    for at in [*moments, *(m + year for m in moments), *(m + year + tick for m in moments)]:
+        for user in ("x", "y"):
+            made = [m for _, u, m in rows if u == user and at - year <= m < at]
+            held = [(r.recent, r["last"]) for r in spans if r.reviewer == user and r.since <= micros(at) < r.until]
+            assert held == ([(len(made), micros(max(made)))] if made else [])
