@@ -2,11 +2,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import SCHEMA, document, no_documents, odd_documents, odd_rows, words
 from vellum.llm import near_duplicates as nd
 from vellum.llm.components import connected_components
-from vellum.llm.line_dedup import drop_shared_lines
+from vellum.llm.line_dedup import drop_shared_lines, ranged_lines
 
 BLANK = re.compile(r"[\x20\x09-\x0D]+")
 
@@ -108,3 +109,14 @@ def test_texts_with_the_same_id_lose_their_own_lines(spark):
     rows = [document(1, f"{shared}\n{own[0]}"), document(1, f"{own[1]}\n{shared}")] + [document(i, shared) for i in range(2, 7)]
     got = drop_shared_lines(spark.createDataFrame(rows, SCHEMA)).filter("doc_id = 1").collect()
     assert sorted((r.n_dropped, r.kept_text) for r in got) == sorted((1, text) for text in own)
+
+
+def test_a_common_line_spreads_over_ranges(spark):
+    """A third of all lines are the same one; its ranges follow each other and none holds much more than the others."""
+    common = words(1, 12)
+    docs = spark.range(20_000).selectExpr("id as doc_id", f"concat('{common}', '\n', sha2(cast(id as string), 256), '\n', sha2(concat('x', id), 256)) as text")
+    ranges = ranged_lines(docs).groupBy("range").agg(F.count("*").alias("n"), F.count_if(F.col("hash") == F.xxhash64(F.lit(common))).alias("same")).collect()
+    holding = sorted(r.range for r in ranges if r.same)
+    assert sum(r.n for r in ranges) == 60_000 and sum(r.same for r in ranges) == 20_000
+    assert len(holding) > 1 and holding == list(range(holding[0], holding[-1] + 1))
+    assert max(r.n for r in ranges) < 2 * 60_000 / len(ranges)

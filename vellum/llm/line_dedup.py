@@ -1,14 +1,16 @@
 """Removing lines that many documents share.
 
 Lines are compared by hashes of their keys: trimmed, with A-Z in lower case. Hashes are partitioned by
-range together with the document, so one very common line spreads over many tasks; each task counts
-its distinct documents, and the counts of a line are added up. The result is a compressed bitmap of
-dropped lines for each document, not text. Every shared line stays in the last document that holds it.
+range together with the document, so one very common line spreads over many ranges. Within a range
+they are sorted by document and position, and a line's first occurrence in each document is marked as
+the rows stream by; these are counted over all ranges. What a shared line loses is then looked up range
+by range, so its copies never meet in one task. The result is a compressed bitmap of dropped lines for
+each document, not text. Every shared line stays in the last document that holds it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.llm.storage import stored
@@ -36,20 +38,33 @@ def text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
-def shared_line_bitmaps(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, dropped`` for texts that lose a line: a map from n to 64 bits for lines 64n to 64n + 63.
+def ranged_lines(docs: DataFrame) -> DataFrame:
+    """``hash, check, doc_id, text_hash, line, first, range`` for every long line.
 
-    Blocks of lines that are all kept are left out of the map.
+    ``first`` marks a line's first occurrence in its document. Ranges are numbered in the order of
+    ``hash, check, doc_id``, so a line's ranges follow each other.
     """
     lines = docs.filter("doc_id is not null").select("doc_id", text_hash(), F.posexplode(text_lines()).alias("line", "text"))
     long = lines.filter(F.length(F.btrim("text", F.lit(BLANKS))) >= LEAST_LENGTH).withColumn("key", line_key(F.col("text")))
     # Two hashes make 128 bits: different lines never meet in practice.
-    hashed = stored(long.select("doc_id", "text_hash", "line", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check")))
+    hashed = stored(long.select(F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check"), "doc_id", "text_hash", "line"))
+    ranged = hashed.repartitionByRange("hash", "check", "doc_id").withColumn("range", F.spark_partition_id())
+    # The ranges already hold whole documents of a line, so this window sorts them but moves nothing.
+    position = Window.partitionBy("hash", "check", "doc_id").orderBy("line")
+    return stored(ranged.withColumn("first", F.row_number().over(position) == 1))
 
-    spread = hashed.select("hash", "check", "doc_id").repartitionByRange("hash", "check", "doc_id").distinct()
-    holders = spread.groupBy("hash", "check").agg(F.count("*").alias("holders"), F.max("doc_id").alias("last"))
-    shared = holders.filter(F.col("holders") >= LEAST_DOCUMENTS).drop("holders")
-    dropped = hashed.join(shared, ["hash", "check"]).filter("doc_id < last")
+
+def shared_line_bitmaps(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, dropped`` for texts that lose a line: a map from n to 64 bits for lines 64n to 64n + 63.
+
+    Blocks of lines that are all kept are left out of the map.
+    """
+    lines = ranged_lines(docs)
+    holders = lines.groupBy("hash", "check").agg(
+        F.count_if("first").alias("holders"), F.max("doc_id").alias("last"), F.min("range").alias("from"), F.max("range").alias("to")
+    )
+    shared = holders.filter(F.col("holders") >= LEAST_DOCUMENTS).select("hash", "check", "last", F.explode(F.sequence("from", "to")).alias("range"))
+    dropped = lines.join(shared, ["hash", "check", "range"]).filter("doc_id < last")
     bit = F.expr("shiftleft(1L, line % 64)")
     blocks = dropped.groupBy("doc_id", "text_hash", F.expr("cast(line div 64 as int)").alias("block")).agg(F.bit_or(bit).alias("bits"))
     return blocks.groupBy("doc_id", "text_hash").agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("dropped"))
