@@ -115,7 +115,13 @@ def test_a_common_line_spreads_over_ranges(spark):
     """A third of all lines are the same one; its ranges follow each other and none holds much more than the others."""
     common = words(1, 12)
     docs = spark.range(20_000).selectExpr("id as doc_id", f"concat('{common}', '\n', sha2(cast(id as string), 256), '\n', sha2(concat('x', id), 256)) as text")
-    ranges = ranged_lines(docs).groupBy("range").agg(F.count("*").alias("n"), F.count_if(F.col("hash") == F.xxhash64(F.lit(common))).alias("same")).collect()
+    # Spark joins small ranges otherwise.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        lines = ranged_lines(docs)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    ranges = lines.groupBy("range").agg(F.count("*").alias("n"), F.count_if(F.col("hash") == F.xxhash64(F.lit(common))).alias("same")).collect()
     holding = sorted(r.range for r in ranges if r.same)
     assert sum(r.n for r in ranges) == 60_000 and sum(r.same for r in ranges) == 20_000
     assert len(holding) > 1 and holding == list(range(holding[0], holding[-1] + 1))
