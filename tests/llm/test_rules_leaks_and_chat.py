@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import SCHEMA, document, no_documents, odd_documents, odd_rows, words
 from vellum.llm.chat_format import END, START, fit_roles, format_transcripts, look_of, marked_role, marker_chances, parse_transcript
-from vellum.llm.decontamination import drop_leaks, leaked_items
+from vellum.llm.decontamination import LEAST_OVERLAP, LEAST_SCORE, PASSAGE, build_index, drop_leaks, find_leaks, leaked_items
 from vellum.llm.quality_rules import MEASURED, judge_quality, measure, sketch_place, sketch_value, thresholds
 from vellum.llm.words import map_texts
 
@@ -90,6 +90,40 @@ def test_a_piece_of_a_long_item_is_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(k, 1) for k in range(5)]
 
 
+def test_search_finds_what_scoring_every_passage_finds():
+    """Texts hold between none and all of an item's words, so scores lie on both sides of the threshold."""
+    items = [words(i, 20 + 7 * (i % 15)) for i in range(40)]
+    index = build_index(list(range(40)), items)
+    quote = lambda i, share: items[i].split()[: int(share * len(items[i].split()))]
+    texts = [f"{words(100 + i, 13 * i)} {' '.join(quote(i, k / 10))} {words(200 + i, 90)}" for i in range(40) for k in range(0, 11, 2)]
+    number = {term: t for t, term in enumerate(index.terms.to_pylist())}
+    want, near = set(), 0
+    for d, text in enumerate(texts):
+        found = text.split()
+        own = {tuple(found[k : k + 3]) for k in range(len(found) - 2)}
+        for start in range(0, len(found), PASSAGE // 2):
+            present = {number.get(word) for word in found[start : start + PASSAGE]}
+            for piece, weights in index.weights.items():
+                score = sum(w for t, w in weights.items() if t in present)
+                near += 0.3 < score < LEAST_SCORE
+                item = items[index.item_of[piece]].split()
+                # A piece of a long item may be held alone.
+                wholes = [item] + ([] if len(item) <= PASSAGE // 2 else [item[p : p + PASSAGE // 2] for p in [min(PASSAGE // 2 * sum(index.item_of[:piece] == index.item_of[piece]), len(item) - PASSAGE // 2)]])
+                shares = [sum(run in own for run in runs) / len(runs) for runs in ({tuple(w[k : k + 3]) for k in range(len(w) - 2)} for w in wholes)]
+                if score >= LEAST_SCORE and max(shares) >= LEAST_OVERLAP:
+                    want.add((d, int(index.item_of[piece])))
+    got = {(d, leak["item_id"]) for d, leaks in enumerate(find_leaks(index, pa.array(texts))) for leak in leaks}
+    assert got == want and len(want) >= 80 and near > 20
+
+
+def test_a_benchmark_in_many_indexes(spark):
+    items = spark.createDataFrame([(i, words(i, 50)) for i in range(40)], ITEMS)
+    docs = spark.createDataFrame([document(i, f"{words(100 + i, 70)} {words(i, 50)}") for i in range(60)], SCHEMA)
+    found = leaked_items(docs.filter("doc_id < 60"), items, index_bytes=2000)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(40)]
+    assert sorted(r.doc_id for r in drop_leaks(docs, items, index_bytes=4000).collect() if r.doc_id >= 0) == list(range(40, 60))
+
+
 def test_leaks_of_odd_and_empty_tables(spark):
     nothing = spark.createDataFrame([], ITEMS)
     one = spark.createDataFrame([(1, words(2, 60))], ITEMS)

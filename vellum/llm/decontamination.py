@@ -6,18 +6,26 @@ highest weight of each term in a block, and a block is scored only where those b
 threshold. Terms that most items share are left out of the first bound and allowed for by a constant.
 Every item found is then verified: its question and its answer must both overlap the document, or, of
 an item of several pieces, what a piece that was found holds of them.
+
+A large benchmark is cut into several indexes. Tasks build them, and each reaches the searching tasks as a
+broadcast of bounded size.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vellum.llm.storage import stored
 from vellum.llm.words import map_texts, shingles, split_words, word_hashes
 
 #: Words of a passage; passages start every half of that, so a piece of half a passage lies within one.
@@ -26,8 +34,8 @@ PASSAGE = 128
 LEAST_SCORE, LEAST_OVERLAP = 0.6, 0.5
 #: Share of an item's score that may come from terms left out of the first bound.
 COMMON_SHARE = 0.2
-#: Items of one index; a larger benchmark takes several passes over the documents.
-INDEX_ITEMS = 50_000
+#: Bytes of item texts in one index, about; a larger benchmark takes several passes over the documents.
+INDEX_BYTES = 8 << 20
 BLOCK = 4
 
 
@@ -199,22 +207,41 @@ def find_leaks(index: Index, texts: pa.Array) -> list[list[dict]]:
     return leaks
 
 
-def indexes(benchmark: DataFrame) -> list[Index]:
-    """The benchmark's items with a word, in indexes of about INDEX_ITEMS each."""
+def packed_index(items: pa.Table) -> pa.Table:
+    """The index of one part of the items, as bytes."""
+    items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
+    index = build_index(items["item_id"].to_pylist(), items["text"].to_pylist())
+    return pa.table({"index": pa.array([pickle.dumps(tuple(index))], pa.binary())})
+
+
+@lru_cache(maxsize=1)
+def unpacked(index: Broadcast) -> Index:
+    """The index of a broadcast, unpacked once in each worker process."""
+    return Index(*pickle.loads(index.value))
+
+
+def indexes(benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> Iterator[Broadcast]:
+    """The benchmark's items with a word, in indexes of about ``index_bytes`` of text each.
+
+    Tasks build the indexes. They pass through the driver one after the other, which keeps none of them in memory.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).filter(r"item_id is not null and text rlike '[\\pL\\pN]'").distinct()
-    parts = -(-items.count() // INDEX_ITEMS)
-    read = lambda k: items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == k).orderBy("item_id", "text").toArrow()
-    return [build_index(t["item_id"].to_pylist(), t["text"].to_pylist()) for t in map(read, range(parts)) if len(t)]
+    parts = -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // index_bytes)
+    if parts:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+        built = stored(items.groupBy(part.alias("part")).applyInArrow(packed_index, "index binary"))
+        for row in built.toLocalIterator():
+            yield benchmark.sparkSession.sparkContext.broadcast(bytes(row["index"]))
 
 
-def with_leaks(docs: DataFrame, index: Index, keep: list[str], text: str = "text") -> DataFrame:
+def with_leaks(docs: DataFrame, index: Broadcast, keep: list[str], text: str = "text") -> DataFrame:
     """Columns ``keep`` of every row with ``leaks``, the items of one index that its text holds."""
     leak = pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())])
     added = "leaks array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
-    return map_texts(docs, keep, lambda texts: [pa.array(find_leaks(index, texts), pa.list_(leak))], added, text)
+    return map_texts(docs, keep, lambda texts: [pa.array(find_leaks(unpacked(index), texts), pa.list_(leak))], added, text)
 
 
-def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def leaked_items(docs: DataFrame, benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """``doc_id, item_id, score, question_overlap, answer_overlap`` for every document that holds an item.
 
     An item's question is its text up to the last line break and its answer the rest; without a line
@@ -223,15 +250,18 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     results; other columns are ignored. An empty benchmark gives no rows.
     """
     found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
-    for index in indexes(benchmark):
+    for index in indexes(benchmark, index_bytes):
         found = found.union(with_leaks(docs, index, ["doc_id"]).select("doc_id", F.inline("leaks")))
     return found
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item, with all their columns and no others."""
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item, with all their columns and no others.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty benchmark drops nothing.
+    """
     places = [f"_{i}" for i in range(len(docs.columns))]  # keeps any column apart from the one added
     kept = docs.toDF(*places)
-    for index in indexes(benchmark):
+    for index in indexes(benchmark, index_bytes):
         kept = with_leaks(kept, index, places, places[docs.columns.index("text")]).filter(F.size("leaks") == 0).select(*places)
     return kept.toDF(*docs.columns)
