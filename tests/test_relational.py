@@ -89,3 +89,13 @@ def test_a_change_counts_for_exactly_365_days(spark):
             made = [m for _, u, m in rows if u == user and at - year <= m < at]
             held = [(r.recent, r["last"]) for r in spans if r.reviewer == user and r.since <= micros(at) < r.until]
             assert held == ([(len(made), micros(max(made)))] if made else [])
+
+
+def test_pairs_are_made_where_they_are_counted(spark):
+    """A large request travels as lists of its files, a few per block, and no pair is moved to be counted."""
+    changes = spark.range(400).selectExpr("id % 2 pid", "id div 2 file")
+    pairs = pulls.file_pairs(changes, 4, placed=True)
+    counted = pairs.groupBy("row", "column", "file", "companion").count()
+    assert counted.count() == 200 * 199 // 2 and {r["count"] for r in counted.select("count").distinct().collect()} == {2}
+    moved = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert moved(counted) == moved(pairs)
