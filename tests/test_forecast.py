@@ -5,6 +5,7 @@ import math
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from vellum.plans import forecast
@@ -47,6 +48,22 @@ def test_leaving_features_out_never_fits_better(spark, tables):
         assert row.train_rmse == pytest.approx(minmax[name].train_rmse, rel=1e-3)
 
 
+def test_coins_may_outnumber_the_columns_of_a_fit(spark, monkeypatch):
+    """5,300 coins with a price level of their own; the latest 400 have no day to learn from."""
+    columns = [c for g in ("lags", "trend", "volume", "statistics", "calendar", "holidays") for c in PF.FEATURE_GROUPS[g]]
+    noise = [f"cast(pmod(xxhash64(id, {i}), 1000) as double) / 1000 {c}" for i, c in enumerate(columns)]
+    rows = spark.range(20_000).selectExpr("id", "pmod(id, 4900) coin", "id div 4900 day", "0d price", *noise)
+    rows = rows.withColumns({"coin": F.expr("if(day = 4, 4900 + coin, coin)"), forecast.TIME: F.expr("date_add(date'2024-01-01', int(day))")})
+    rows = rows.withColumns({forecast.KEY: F.expr("format_string('coin-%05d', coin)"), "target": F.expr("if(day = 4, 0, coin) + 3 * lag_1")})
+    monkeypatch.setattr(forecast, "stored_rows", lambda *_: rows.drop("id", "coin", "day"))
+    found = {r.left_out: r for r in forecast.forecast_feature_groups(spark, "").collect()}
+    coins = rows.select(forecast.KEY).distinct().count()
+    assert coins == 5300 and found["none"].features == len(columns) + coins - 1 and found["coin"].features == len(columns)
+    # The first coin's level is 0, and so is that of coins without a day to learn from.
+    assert found["none"].train_rmse < 1e-6 and found["none"].test_rmse < 1e-6
+    assert found["coin"].train_rmse > 1000 and 0.5 < found["lags"].train_rmse < 1
+
+
 def test_scaling_needs_a_row(spark):
     empty = spark.createDataFrame([], "x double, split string")
     with pytest.raises(ValueError):
