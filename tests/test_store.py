@@ -73,6 +73,13 @@ def test_upsert_parses_names_quarantines_and_keeps_latest(spark, scratch):
     assert daily[("beta_x_coin", dt.date(2024, 1, 1))]["volume_usd"] is None
     assert [r["path"] for r in store.quarantine().collect()] == ["landing/batch=000001/gamma_01-01-2024.json"]
 
+
+def test_documents_are_stored_without_the_flags_of_the_quality_report(spark, scratch):
+    store = PriceStore(spark, os.path.join(scratch, "store"))
+    store.upsert(landed(spark, batch_one()))
+    kept = set(spark.read.parquet(f"{store.root}/documents").columns)
+    assert not kept & {"has_market_data", "price_present", "price_numeric", "volume_numeric"} and {"raw_json", "price_usd"} <= kept
+
     store.upsert(landed(spark, batch_two()))
     daily = {(r["coin_id"], r["price_date"]): r for r in store.daily().collect()}
     corrected = daily[("alpha-coin", dt.date(2024, 1, 1))]

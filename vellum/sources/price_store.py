@@ -172,7 +172,9 @@ class PriceStore:
         # Parsed and written once. Whatever follows reads the few narrow columns that it needs from there.
         folder = uuid.uuid4().hex
         path = f"{self.root}/documents/batch_folder={folder}"
-        parsed = parse_landed(landed).withColumns(
+        # The flags of the quality report are not needed here, and costly to find.
+        rows = parse_landed(landed).drop("has_market_data", "price_present", "price_numeric", "volume_numeric")
+        parsed = rows.withColumns(
             {"month": F.trunc("price_date", "month"), "landed_year": F.year("landed_at"), "checksum": F.xxhash64("raw_json"), "delivery": F.monotonically_increasing_id()}
         )
         parsed.write.parquet(path)
