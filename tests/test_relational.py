@@ -1,6 +1,7 @@
 """Relational operators on small hand-built tables, with repeated keys and NULLs."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -99,3 +100,37 @@ def test_pairs_are_made_where_they_are_counted(spark):
     assert counted.count() == 200 * 199 // 2 and {r["count"] for r in counted.select("count").distinct().collect()} == {2}
     moved = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
     assert moved(counted) == moved(pairs)
+
+
+def test_people_who_rarely_change_a_popular_file_are_not_met_by_its_requests(spark, scratch):
+    """Suggestions equal a count over every earlier change, though only regular contributors are considered."""
+    draw = random.Random(5)
+    start, year = dt.datetime(2015, 1, 1), dt.timedelta(days=365)
+    requests = []
+    for pid in range(600):
+        user = draw.choice([f"regular{draw.randrange(5)}"] * 3 + [f"guest{pid}", None])
+        files = ["popular", *{f"f{draw.randrange(40)}" for _ in range(draw.randrange(4))}][draw.random() < 0.2 :]
+        requests.append((pid, user, start + dt.timedelta(hours=draw.randrange(24 * 900)), files))
+    dates = [(pid, user, at.strftime("%Y-%m-%dT%H:%M:%SZ")) for pid, user, at, _ in requests]
+    changes = [(pid, file) for pid, _, _, files in requests for file in files]
+    spark.createDataFrame(dates, "pid long, user string, date string").write.parquet(f"{scratch}/pull_requests.parquet")
+    spark.createDataFrame(changes, "pid long, file string").write.parquet(f"{scratch}/pull_files.parquet")
+
+    expected = []
+    for pid, user, at, files in requests:
+        known = {}
+        for _, other, made, theirs in requests:
+            if other not in (None, user) and at - year <= made < at and (shared := len({*files} & {*theirs})):
+                n, last = known.get(other, (0, made))
+                known[other] = (n + shared, max(last, made))
+        best = sorted(known.items(), key=lambda x: (-x[1][0], start - x[1][1], x[0]))[:3]
+        expected += [(pid, rank, other, n, last) for rank, (other, (n, last)) in enumerate(best, 1)]
+    got = pulls.reviewer_suggestions(spark, scratch).withColumn("last_change", F.col("last_change").cast("timestamp_ntz"))
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+    at = F.unix_micros("created_at")
+    rows = pulls.pull_request_files(spark, scratch).filter("file = 'popular'")
+    asked = rows.select("pid", "user", "file", at.alias("at"), F.floor(at / pulls.SPAN).alias("span"))
+    late = asked.filter("at >= unix_micros(timestamp '2016-06-01')")
+    met = pulls.possible_reviewers(late, pulls.activity_bounds(pulls.recent_changes_over_time(rows)), 3)
+    assert met.filter("reviewer like 'regular%'").count() >= 3 * late.count() and met.filter("reviewer like 'guest%'").isEmpty()
