@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 import numpy as np
 import pytest
@@ -11,7 +12,10 @@ from vellum.operators import categorical as C
 from vellum.operators import charts, prep, series
 from vellum.operators import models as M
 from vellum.operators.profile import column_profile, correlation_matrix, describe_categorical, skew_report
+from vellum.plans import price_features
 from vellum.sources.price_store import mean_half_up
+from vellum.sources.snapshots import key_from_path
+from tests.conftest import data_root
 
 
 def d(day, month=1, year=2024):
@@ -328,6 +332,37 @@ def test_lowess_of_many_distinct_values(spark):
         assert got[x0] == pytest.approx(line[0], abs=0.07)  # what the curve bends by within the widest cell
 
 
+def test_rolling_corr_matches_numpy(spark):
+    rng = np.random.default_rng(3)
+    x = 1000 + rng.normal(size=40)
+    y = x + rng.normal(size=40)
+    y[20:28] = 5.0
+    df = series.rolling_corr(series_df(spark, x, volumes=list(y)), "k", "t", "p", "v", 7)
+    for i, (got,) in enumerate(by_time(df, "corr")):
+        a, b = x[max(0, i - 6) : i + 1], y[max(0, i - 6) : i + 1]
+        if len(a) < 7 or b.min() == b.max():
+            assert got is None
+        else:
+            assert got == pytest.approx(np.corrcoef(a, b)[0, 1], abs=1e-9)
+    itself = by_time(series.rolling_corr(series_df(spark, x), "k", "t", "p", "p", 7), "corr")
+    assert itself == [(None,)] * 6 + [(1.0,)] * 34
+
+
+def test_market_features_do_not_take_the_last_rows_again_for_every_row(spark):
+    market = price_features.market_context_features(spark, os.path.join(data_root(), "sf0.001"))
+    plan = market._jdf.queryExecution().optimizedPlan().toString()
+    assert "specifiedwindowframe(RowFrame, unboundedpreceding" in plan and "specifiedwindowframe(RowFrame, -29, currentrow" not in plan
+
+
+def test_names_of_landed_files(spark):
+    names = {
+        "a/b_c_05-01-2024.json": ("b_c", d(5)), "x_05-01-2024": ("x", d(5)), "05-01-2024.json": (None, None), "a/_05-01-2024.json": (None, d(5)),
+        "x_2024-01-05.json": ("x", None), "x.json_05-01-2024.json": ("x.json", d(5)), "x\ny_05-01-2024.json": (None, d(5)), "": (None, None), None: (None, None),
+    }
+    rows = spark.createDataFrame([(name,) for name in names], "path string")
+    assert [tuple(r) for r in rows.select(*key_from_path(F.col("path"))).collect()] == list(names.values())
+
+
 def test_no_python_udfs_in_feature_plans(spark):
     df = series_df(spark, range(1, 40), volumes=list(range(1, 40)))
     out = series.rolling_stats(series.volume_features(series.returns(df, "k", "t", "p"), "k", "t", "v"), "k", "t", "p")

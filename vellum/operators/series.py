@@ -78,6 +78,39 @@ def rolling_stats(df: DataFrame, key: str, time: str, value: str, windows: Seque
     return df.withColumns(cols)
 
 
+def rolling_corr(df: DataFrame, key: str | Sequence[str], time: str, x: str, y: str, n: int, out: str = "corr") -> DataFrame:
+    """Pearson correlation of ``x`` and ``y``, which have no NULL, over the last ``n`` rows.
+
+    NULL with fewer rows and while either is constant. A series is cut into blocks of ``n`` rows, so the last ``n``
+    rows are the end of one block and the start of the next. The moments of both are running ones and are put
+    together, so a row costs the same however long the frame is.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    block = Window.partitionBy(*keys, "_block").rowsBetween(Window.unboundedPreceding, 0)
+
+    def moments(w: Window) -> Column:
+        stats = {
+            "x": F.avg(x), "y": F.avg(y), "xx": F.covar_pop(x, x), "yy": F.covar_pop(y, y), "xy": F.covar_pop(x, y),
+            "x_min": F.min(x), "x_max": F.max(x), "y_min": F.min(y), "y_max": F.max(y),
+        }
+        return F.struct(*[stat.over(w).alias(name) for name, stat in stats.items()])
+
+    rows = df.withColumn("_row", F.row_number().over(_w(key, time)) - 1).withColumn("_block", F.floor(F.col("_row") / n))
+    rows = rows.withColumn("_end", moments(block.orderBy(F.col(time).desc()))).withColumn("_start", moments(block.orderBy(time)))
+    rows = rows.withColumn("_end", F.lag("_end", n - 1).over(_w(key, time)))
+    started = F.col("_row") % n + 1
+    ended = n - started
+
+    def products(a: str, b: str) -> Column:
+        apart = (F.col(f"_start.{a}") - F.col(f"_end.{a}")) * (F.col(f"_start.{b}") - F.col(f"_end.{b}"))
+        return started * F.col(f"_start.{a}{b}") + ended * F.col(f"_end.{a}{b}") + apart * started * ended / n
+
+    varies = [F.least(f"_start.{c}_min", f"_end.{c}_min") < F.greatest(f"_start.{c}_max", f"_end.{c}_max") for c in "xy"]
+    corr = F.try_divide(products("x", "y"), F.sqrt(products("x", "x") * products("y", "y")))
+    known = F.col("_end").isNotNull() & varies[0] & varies[1] & corr.isNotNull()
+    return rows.withColumn(out, F.when(known, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr)))).drop("_row", "_block", "_start", "_end")
+
+
 def rolling_variance(df: DataFrame, key: str, time: str, value: str, window: int = 8, out: str | None = None) -> DataFrame:
     """Sample variance of the last ``window`` rows."""
     return df.withColumn(out or f"var_{window}", guarded(F.var_samp(value), value, key, time, window))

@@ -8,7 +8,7 @@ the busiest coin.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,14 +42,9 @@ def market_context_features(spark: SparkSession, data_dir: str, dates: int = 30)
     )
     both = F.col("daily_return").isNotNull() & F.col("_flagship_return").isNotNull()
     joined = rows.join(market, TIME).withColumn("_both", both)
-    recent = Window.partitionBy(KEY, "_both").orderBy(TIME).rowsBetween(1 - dates, 0)
-    varies = (F.min("daily_return").over(recent) < F.max("daily_return").over(recent)) & (
-        F.min("_flagship_return").over(recent) < F.max("_flagship_return").over(recent)
-    )
-    close = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("daily_return", "_flagship_return").over(recent)))
-    known = F.when((F.count("*").over(recent) == dates) & varies, close)
+    close = series.rolling_corr(joined, [KEY, "_both"], TIME, "daily_return", "_flagship_return", dates, out="_known")
     # A struct carries an undefined correlation forward too.
-    latest = joined.withColumn("_corr", F.when(F.col("_both"), F.struct(known.alias("value"))))
+    latest = close.withColumn("_corr", F.when(F.col("_both"), F.struct(F.col("_known").alias("value"))))
     return latest.select(
         KEY, TIME, "market_cap_total", F.try_divide("_flagship_cap", "market_cap_total").alias("flagship_share"),
         series.forward_filled("_corr", KEY, TIME)["value"].alias("flagship_corr_30"),
@@ -186,12 +181,24 @@ def feature_columns(groups: Iterable[str]) -> list[str]:
     return [c for g in groups for c in FEATURE_GROUPS[g]]
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+#: No feature of a day looks back over more rows than this.
+LOOK_BACK = 30
+
+
+def recent_rows(rows: DataFrame) -> DataFrame:
+    """The end of each coin's series: all that the features of its newest priced day are made of."""
+    newest = Window.partitionBy(KEY).orderBy(F.col(TIME).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    # Each priced day is a row, so this many priced days before the newest one are at least as many rows.
+    return rows.withColumn("_priced", F.count("price").over(newest)).filter(F.col("_priced") <= LOOK_BACK + 2).drop("_priced")
+
+
+def feature_table(spark: SparkSession, data_dir: str, part: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Every coin-day with the columns of all feature groups, its month's risk label and the next price as ``target``.
 
     All windows run over one exchange on ``coin_id``. Spark leaves out those whose columns are not selected.
+    ``part`` may choose the rows of the series to work on.
     """
-    out = series.returns(series_rows(spark, data_dir), KEY, TIME, "price")
+    out = series.returns(part(series_rows(spark, data_dir)), KEY, TIME, "price")
     out = series.risk_label(out.withColumn("_month", F.trunc(TIME, "month")), KEY, TIME, "daily_return", "_month")
     out = series.rolling_variance(out, KEY, TIME, "price", 8, out="var_8")
     out = series.trend_slope(out, KEY, TIME, "price", 8, out="slope_8")

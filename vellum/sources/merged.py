@@ -17,7 +17,10 @@ from vellum.sources.versioned import _LOCK, VersionedTable
 
 
 class MergedTable(VersionedTable):
-    """``merge`` reduces rows of several batches to the current ones; doing so again or in another order changes nothing."""
+    """``merge`` reduces rows of several batches to the current ones; doing so again or in another order changes nothing.
+
+    It should group by ``partition_col`` and ``cluster_by`` among others: rows to merge then lie together when they are written.
+    """
 
     def __init__(self, spark: SparkSession, root: str, partition_col: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame], cluster_by: tuple[str, ...]):
         super().__init__(spark, root, partition_col, schema, cluster_by=cluster_by)
@@ -53,6 +56,6 @@ class MergedTable(VersionedTable):
                 parts[value] = [*kept, [token, size]]
             if sizes:
                 rows = changes.select(*self.schema.fieldNames())
-                self._write_version(self.merge(rows.unionByName(self._read_versions(taken_in)) if taken_in else rows), token)
+                self._write_version(rows.unionByName(self._read_versions(taken_in)) if taken_in else rows, token, self.merge)
             self._publish({"version": version, "partitions": parts, "meta": {}})
             return version

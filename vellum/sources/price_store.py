@@ -111,7 +111,7 @@ class PriceStore:
         table = lambda name, *rest: MergedTable(spark, f"{self.root}/{name}", *rest)
         self.daily_table = table("daily", "month", DAILY_SCHEMA, latest_deliveries, ("coin_id", "price_date"))
         self.rollup_table = table("rollup", "year", ROLLUP_SCHEMA, latest_rollups, ("coin_id",))
-        self.quarantine_table = table("quarantine", "landed_year", QUARANTINE_SCHEMA, lambda rows: rows.dropDuplicates(["path", "landed_at", "batch_id"]), ("path",))
+        self.quarantine_table = table("quarantine", "landed_year", QUARANTINE_SCHEMA, lambda rows: rows.dropDuplicates(["landed_year", "path", "landed_at", "batch_id"]), ("path",))
         self.files = LandedFiles(spark, f"{self.root}/files")
 
     # -- reading ----------------------------------------------------------------------
@@ -177,6 +177,8 @@ class PriceStore:
         parsed = rows.withColumns(
             {"month": F.trunc("price_date", "month"), "landed_year": F.year("landed_at"), "checksum": F.xxhash64("raw_json"), "delivery": F.monotonically_increasing_id()}
         )
+        # Only the quarantine needs the path; coin and day tell the others.
+        parsed = parsed.withColumn("path", F.when(~F.col("valid"), F.col("path")))
         parsed.write.parquet(path)
         parsed = self.spark.read.schema(parsed.schema).parquet(path)
 
@@ -197,11 +199,14 @@ class PriceStore:
         self.daily_table.add(new, sizes[True])
 
         # The roll-up of exactly the coin-months that the batch touched, from the months as they are now.
-        touched = new.groupBy(F.col("coin_id").alias("_coin"), F.col("month").alias("_month")).count()
-        now = self.daily_table.read(months)
-        here = (F.col("coin_id") == F.col("_coin")) & (F.col("month") == F.col("_month"))
-        fresh = monthly_rollup(now.join(touched, here, "left_semi"))
-        years = {str(r[0]): r[1] for r in touched.groupBy(F.year("_month")).count().collect()}
-        revision = self.rollup_table.manifest()["version"] + 1
-        self.rollup_table.add(fresh.withColumn("revision", F.lit(revision).cast("long")), years)
+        touched = new.select(F.col("coin_id").alias("_coin"), F.col("month").alias("_month")).distinct().persist()
+        try:
+            years = {str(r[0]): r[1] for r in touched.groupBy(F.year("_month")).count().collect()}
+            # Summed up per coin and month before the join, which then has few rows.
+            here = (F.col("coin_id") == F.col("_coin")) & (F.col("period") == F.col("_month"))
+            fresh = monthly_rollup(self.daily_table.read(months)).join(touched, here, "left_semi")
+            revision = self.rollup_table.manifest()["version"] + 1
+            self.rollup_table.add(fresh.withColumn("revision", F.lit(revision).cast("long")), years)
+        finally:
+            touched.unpersist()
         return {"batches": sorted({b for r in held for b in r.batches}), "months": months}

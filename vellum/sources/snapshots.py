@@ -18,22 +18,22 @@ PRICE_PATH = "$.market_data.current_price.usd"
 VOLUME_PATH = "$.market_data.total_volume.usd"
 MARKET_CAP_PATH = "$.market_data.market_cap.usd"
 
-# ``name_YYYY`` split at the last underscore: group 1 is the coin id, group 2 the date text.
-_NAME_PATTERN = r"^(.*)_([^_]*)$"
+_LINE_BREAK = r"[\n\r\u0085\u2028\u2029]"
 
 
 def file_stem(path: Column) -> Column:
     """Last path segment without a trailing ``.json``."""
-    return F.regexp_replace(F.element_at(F.split(path, "/"), -1), r"\.json$", "")
+    name = F.substring_index(path, "/", -1)
+    return F.when(name.endswith(".json"), F.left(name, F.length(name) - 5)).otherwise(name)
 
 
 def key_from_path(path: Column) -> tuple[Column, Column]:
-    """(coin_id, price_date) taken from a landed file's name."""
+    """(coin_id, price_date) taken from a landed file's name; a name with a line break has no coin."""
     stem = file_stem(path)
-    coin = F.regexp_extract(stem, _NAME_PATTERN, 1)
-    date_text = F.regexp_extract(stem, _NAME_PATTERN, 2)
+    date_text = F.when(stem.contains("_"), F.substring_index(stem, "_", -1))
+    coin = F.left(stem, F.length(stem) - F.length(date_text) - 1)
     return (
-        F.when(coin != "", coin),
+        F.when((coin != "") & ~coin.rlike(_LINE_BREAK), coin),
         F.try_to_date(date_text, "dd-MM-yyyy"),
     )
 

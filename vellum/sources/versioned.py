@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,15 +156,16 @@ class VersionedTable:
     def _token(version: int) -> str:
         return f"{version:08d}-{uuid.uuid4().hex[:12]}"
 
-    def _write_version(self, rows: DataFrame, token: str) -> None:
+    def _write_version(self, rows: DataFrame, token: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         # Range partitioning keeps each task to a few neighbouring partitions, so a
         # partition is written as a handful of files while a large partition still
         # spreads over many tasks; sorting by ``cluster_by`` tightens row-group
-        # statistics for filters on those columns.
+        # statistics for filters on those columns. Rows are merged within these ranges, so
+        # they move once, and finding the ranges does not merge them a first time.
         order = [self.partition_col, *self.nested, *self.cluster_by]
         (
-            rows.select(*self.schema.fieldNames()).withColumn("v", F.lit(token))
-            .repartitionByRange(*order)
+            merge(rows.select(*self.schema.fieldNames()).repartitionByRange(*order))
+            .select(*self.schema.fieldNames(), F.lit(token).alias("v"))
             .sortWithinPartitions(*order)
             .write.mode("append")
             .partitionBy(self.partition_col, "v", *self.nested)
