@@ -40,6 +40,12 @@ def test_newest_features_need_the_end_of_a_series_only(spark, monkeypatch):
     assert list(newest(PF.feature_table(spark, tables, PF.recent_rows))) == pytest.approx(list(newest(PF.feature_table(spark, tables))))
 
 
+def test_walk_forward_scales_each_period_once(spark, tables, monkeypatch):
+    scaled, scale = [], forecast.scale
+    monkeypatch.setattr(forecast, "scale", lambda *a: scaled.append(a) or scale(*a))
+    assert forecast.forecast_walk_forward(spark, tables, folds=1).count() == 2 and len(scaled) == 1
+
+
 def test_walk_forward_periods_follow_each_other(spark, tables):
     rows = forecast.forecast_walk_forward(spark, tables).collect()
     n = PF.forecast_rows(spark, tables, forecast.WATCHED_GROUPS).count()
