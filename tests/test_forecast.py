@@ -40,6 +40,15 @@ def test_newest_features_need_the_end_of_a_series_only(spark, monkeypatch):
     assert list(newest(PF.feature_table(spark, tables, PF.recent_rows))) == pytest.approx(list(newest(PF.feature_table(spark, tables))))
 
 
+def test_matrix_unpacks_each_vector_once(spark, tables):
+    matrix = forecast.prepare_forecast_dataset(spark, tables)
+    data, meta = forecast.stored_dataset(spark, tables)
+    keys = [forecast.KEY, forecast.TIME]
+    want = {(r.coin_id, r.price_date): list(r.features) for r in data.collect()}
+    assert {(r.coin_id, r.price_date): [r[c] for c in meta["features"]] for r in matrix.select(*keys, *meta["features"]).collect()} == want != {}
+    assert matrix._jdf.queryExecution().optimizedPlan().toString().count("UDF(") == 1
+
+
 def test_walk_forward_scales_each_period_once(spark, tables, monkeypatch):
     scaled, scale = [], forecast.scale
     monkeypatch.setattr(forecast, "scale", lambda *a: scaled.append(a) or scale(*a))
